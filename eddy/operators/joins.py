@@ -66,7 +66,7 @@ def control_ranges(control: DataFrame, ts: str, order: str, value: str, initial:
     ``order``, the later one winning); the last holds forever (``to_us`` null).
     A leading range from the beginning of time carries ``initial``.
     """
-    w = Window.orderBy(ts, order)
+    w = Window.orderBy("from_us", order)
     msgs = control.select(epoch_us(ts).alias("from_us"), F.col(order), F.col(value).alias("value"))
     msgs = msgs.withColumn("to_us", F.lead("from_us").over(w)).drop(order)
     first = control.agg(F.min(epoch_us(ts)).alias("to_us")).select(
