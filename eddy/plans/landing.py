@@ -24,7 +24,7 @@ def tokenize(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Lines of the prose feed split the same way in SQL (trailing spaces dropped first).
-_TEXT_WORDS_SQL = """
+TEXT_WORDS_SQL = """
 t AS (SELECT path, line_no,
              CASE WHEN line <> '' AND rtrim(line, ' ') = '' THEN CAST([] AS VARCHAR[])
                   ELSE string_split(rtrim(line, ' '), ' ') END AS w
@@ -32,7 +32,7 @@ t AS (SELECT path, line_no,
 """
 
 TOKENIZE_SQL = f"""
-WITH {_TEXT_WORDS_SQL}
+WITH {TEXT_WORDS_SQL}
 SELECT path, line_no, CAST(generate_subscripts(w, 1) AS INTEGER) AS pos, unnest(w) AS token FROM t
 """
 
@@ -50,7 +50,7 @@ def ingest_behavior_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Valid behaviour lines in SQL: five comma fields (trailing empties dropped), digits-only time.
-_BEHAVIOR_FIELDS_SQL = """
+BEHAVIOR_FIELDS_SQL = """
 f AS (SELECT path, line_no, line, string_split(regexp_replace(line, ',+$', ''), ',') AS f
       FROM landing_lines WHERE starts_with(path, 'landing/behavior/')),
 v AS (SELECT *, len(f) = 5 AND regexp_full_match(f[5], '[0-9]+')
@@ -59,7 +59,7 @@ v AS (SELECT *, len(f) = 5 AND regexp_full_match(f[5], '[0-9]+')
 """
 
 INGEST_BEHAVIOR_CSV_SQL = f"""
-WITH {_BEHAVIOR_FIELDS_SQL}
+WITH {BEHAVIOR_FIELDS_SQL}
 SELECT path, line_no, f[1] AS user_id, f[2] AS product_id, f[3] AS category_id, f[4] AS type,
        make_timestamp(CAST(CASE WHEN ltrim(f[5], '0') = '' THEN '0' ELSE ltrim(f[5], '0') END AS BIGINT) * 1000000) AS ts
 FROM v WHERE ok
@@ -75,7 +75,7 @@ def ingest_keyed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Valid keyed lines in SQL: at least two space-separated fields, the second digits-only.
-_KEYED_FIELDS_SQL = """
+KEYED_FIELDS_SQL = """
 f AS (SELECT path, line_no, line,
              CASE WHEN line <> '' AND rtrim(line, ' ') = '' THEN CAST([] AS VARCHAR[])
                   ELSE string_split(rtrim(line, ' '), ' ') END AS f
@@ -87,7 +87,7 @@ v AS (SELECT path, line_no, f[1] AS key,
 """
 
 INGEST_KEYED_LINES_SQL = f"""
-WITH {_KEYED_FIELDS_SQL}
+WITH {KEYED_FIELDS_SQL}
 SELECT path, line_no, key, make_timestamp(secs * 1000000) AS ts FROM v
 """
 
@@ -100,7 +100,7 @@ def window_fire_each_row(spark: SparkSession, folder: str) -> DataFrame:
 
 
 WINDOW_FIRE_EACH_ROW_SQL = f"""
-WITH {_KEYED_FIELDS_SQL},
+WITH {KEYED_FIELDS_SQL},
 w AS (SELECT key, path, line_no, (secs // 10) * 10000000 AS ws FROM v)
 SELECT key, make_timestamp(ws) AS window_start, make_timestamp(ws + 10000000) AS window_end, path, line_no,
        count(*) OVER (PARTITION BY key, ws ORDER BY path, line_no ROWS UNBOUNDED PRECEDING) AS cnt, false AS is_final
@@ -117,7 +117,7 @@ def delayed_followups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 DELAYED_FOLLOWUPS_SQL = f"""
-WITH {_KEYED_FIELDS_SQL}
+WITH {KEYED_FIELDS_SQL}
 SELECT DISTINCT key, make_timestamp(secs * 1000000 + 9999000) AS fire_ts FROM v
 """
 
@@ -130,6 +130,6 @@ def word_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 WORD_COUNTS_SQL = f"""
-WITH {_TEXT_WORDS_SQL}
+WITH {TEXT_WORDS_SQL}
 SELECT word, count(*) AS cnt FROM (SELECT unnest(w) AS word FROM t) GROUP BY word
 """

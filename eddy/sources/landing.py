@@ -31,7 +31,23 @@ def _behavior_fields() -> Column:
 
 
 def behavior_valid(fields: Column) -> Column:
-    return (F.size(fields) == F.lit(5)) & is_epoch_seconds(F.element_at(fields, 5))
+    return (F.size(fields) == F.lit(5)) & is_epoch_seconds(F.try_element_at(fields, F.lit(5)))
+
+
+def classify_behavior(lines: DataFrame) -> DataFrame:
+    """Lines with their parsed fields and a validity flag ``valid`` (one projection, no filter).
+
+    Keeps ``path, line_no, line``; adds ``user_id, product_id, category_id,
+    type`` (exact strings) and ``ts`` (null when invalid).
+    """
+    f = lines.select("path", "line_no", "line", _behavior_fields().alias("_f"))
+    ok = F.coalesce(behavior_valid(F.col("_f")), F.lit(False))
+    return f.select(
+        "path", "line_no", "line",
+        *[F.when(ok, F.try_element_at("_f", F.lit(i + 1))).alias(name) for i, name in enumerate(BEHAVIOR_FIELDS)],
+        F.when(ok, epoch_seconds_ts(F.try_element_at("_f", F.lit(5)))).alias("ts"),
+        ok.alias("valid"),
+    )
 
 
 def parse_behavior(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -42,16 +58,17 @@ def parse_behavior(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     timestamp range.  The four text fields are kept exactly as written.
     Returns ``(rows, quarantine)``; rows carry ``path`` and ``line_no``.
     """
-    f = lines.select("path", "line_no", "line", _behavior_fields().alias("_f"))
-    ok = behavior_valid(F.col("_f"))
-    rows = f.where(ok).select(
-        "path",
-        "line_no",
-        *[F.element_at("_f", i + 1).alias(name) for i, name in enumerate(BEHAVIOR_FIELDS)],
-        epoch_seconds_ts(F.element_at("_f", 5)).alias("ts"),
+    return split_valid(classify_behavior(lines), ["path", "line_no", *BEHAVIOR_FIELDS, "ts"])
+
+
+def classify_keyed(lines: DataFrame) -> DataFrame:
+    """Keyed lines with ``key``, ``ts`` and a validity flag ``valid``."""
+    f = lines.select("path", "line_no", "line", split_dropping_trailing(F.col("line"), " ").alias("_f"))
+    ok = F.coalesce((F.size("_f") >= F.lit(2)) & is_epoch_seconds(F.try_element_at("_f", F.lit(2))), F.lit(False))
+    return f.select(
+        "path", "line_no", "line", F.when(ok, F.try_element_at("_f", F.lit(1))).alias("key"),
+        F.when(ok, epoch_seconds_ts(F.try_element_at("_f", F.lit(2)))).alias("ts"), ok.alias("valid"),
     )
-    bad = f.where(~ok).select("path", "line_no", "line")
-    return rows, bad
 
 
 def parse_keyed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -61,13 +78,13 @@ def parse_keyed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     first field exactly and further fields are ignored.  Returns
     ``(rows(path, line_no, key, ts), quarantine(path, line_no, line))``.
     """
-    f = lines.select("path", "line_no", "line", split_dropping_trailing(F.col("line"), " ").alias("_f"))
-    ok = (F.size("_f") >= F.lit(2)) & is_epoch_seconds(F.element_at("_f", 2))
-    ok = F.coalesce(ok, F.lit(False))
-    rows = f.where(ok).select(
-        "path", "line_no", F.element_at("_f", 1).alias("key"), epoch_seconds_ts(F.element_at("_f", 2)).alias("ts")
-    )
-    bad = f.where(~ok).select("path", "line_no", "line")
+    return split_valid(classify_keyed(lines), ["path", "line_no", "key", "ts"])
+
+
+def split_valid(classified: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Split classified lines into typed rows and the quarantine ``(path, line_no, line)``."""
+    rows = classified.where(F.col("valid")).select(*columns)
+    bad = classified.where(~F.col("valid")).select("path", "line_no", "line")
     return rows, bad
 
 

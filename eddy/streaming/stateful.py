@@ -1,0 +1,217 @@
+"""Per-key state across micro-batches with ``applyInPandasWithState``.
+
+Ordered detectors (login state machine, order deadlines) must see each key's
+events in ``(ts, seq)`` order even when rows arrive out of order across
+batches.  Each key buffers its new events; events at or below the watermark
+can no longer be preceded by a new arrival, so they are released in order,
+together with any deadline that has passed, and the key's small machine state
+advances.  An event-time timeout on the earliest pending time drains keys that
+receive no new rows.  The position of the last released event is kept, so a
+copy of an already released event (same ``seq``) is ignored.
+
+At the end of a bounded input the pending events are released by
+``flush_pending``, which reads the remaining state through Spark's state data
+source and runs the same transition code as a batch job.
+
+State is one JSON string per key (buffer, machine state, position).
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from eddy.streaming.runner import BatchLog, with_trigger
+
+NEVER = 2 ** 62
+
+
+class OrderedMachine:
+    """Transition logic shared by the streaming and end-of-input paths.
+
+    ``release(state, events, upto)`` consumes buffered ``[t, seq, value]``
+    events (sorted) with ``t <= upto`` and returns output tuples.
+    """
+
+    def initial(self) -> dict:
+        return {"pos": None}
+
+    def release(self, key, state: dict, events: list, upto: int) -> list[tuple]:
+        raise NotImplementedError
+
+    def pending_time(self, state: dict) -> int | None:
+        """Earliest time something is still waiting for (besides buffered events)."""
+        return None
+
+
+class FailureStreak(OrderedMachine):
+    """INITIAL -> S1 -> S2 on ``fail``; alert at S2 on each further ``fail``; ``success`` resets."""
+
+    def initial(self):
+        return {"pos": None, "s": 0}
+
+    def release(self, key, state, events, upto):
+        out = []
+        for t, seq, value in events:
+            if value == "fail":
+                if state["s"] >= 2:
+                    out.append((key, seq, t))
+                state["s"] = min(state["s"] + 1, 2)
+            elif value == "success":
+                state["s"] = 0
+        return out
+
+
+class Deadlines(OrderedMachine):
+    """Every ``pay-order`` reports ``paid``; each ``create-order`` sets a deadline 5 s later that
+    reports ``timeout`` when the latest create-or-pay at that time is a create."""
+
+    def __init__(self, after_us: int = 5_000_000, opener: str = "create-order", closer: str = "pay-order"):
+        self.after = after_us
+        self.opener, self.closer = opener, closer
+
+    def initial(self):
+        return {"pos": None, "latest": None, "due": []}
+
+    def release(self, key, state, events, upto):
+        out = []
+        due = sorted(set(state["due"]))
+        for t, seq, value in events:
+            while due and due[0] < t:
+                d = due.pop(0)
+                if state["latest"] == self.opener:
+                    out.append((key, "timeout", d))
+            if value == self.closer:
+                out.append((key, "paid", t))
+            if value == self.opener:
+                due.append(t + self.after)
+                due = sorted(set(due))
+            if value in (self.opener, self.closer):
+                state["latest"] = value
+        while due and due[0] <= upto:
+            d = due.pop(0)
+            if state["latest"] == self.opener:
+                out.append((key, "timeout", d))
+        state["due"] = due
+        return out
+
+    def pending_time(self, state):
+        return min(state["due"]) if state["due"] else None
+
+
+def _after(pos, ev) -> bool:
+    return pos is None or (ev[0], ev[1]) > (pos[0], pos[1])
+
+
+def _step(machine: OrderedMachine, key, state: dict, new_events: list, upto: int) -> list[tuple]:
+    buf = state.setdefault("buf", [])
+    buf.extend(e for e in new_events if _after(state.get("pos"), e))
+    buf.sort(key=lambda e: (e[0], e[1]))
+    ready, rest, seen = [], [], set()
+    for e in buf:
+        if e[0] <= upto:
+            if e[1] not in seen:
+                ready.append(e)
+                seen.add(e[1])
+        else:
+            rest.append(e)
+    state["buf"] = rest
+    out = machine.release(key, state, ready, upto)
+    if ready:
+        state["pos"] = [ready[-1][0], ready[-1][1]]
+    return out
+
+
+def ordered_stream(events: DataFrame, key: str, value: str, machine: OrderedMachine, out_schema: str, out: str,
+                   checkpoint: str, delay: str = "5 minutes", trigger: str | None = None) -> StreamingQuery:
+    """Run ``machine`` per ``key`` over a stream of ``(key, ts, seq, value)`` events.
+
+    ``delay`` is the tolerated disorder: an event more than ``delay`` behind the
+    largest time seen is late.  Output rows follow ``out_schema`` and are written
+    to ``out/rows`` batch by batch.
+    """
+    ev = events.select(F.col(key).alias("k"), F.unix_micros("ts").alias("t"), F.col("seq"), F.col(value).alias("v"), "ts")
+    ev = ev.withWatermark("ts", delay)
+    names = [f.split()[0] for f in out_schema.split(",")]
+
+    def fn(k, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        st = json.loads(state.get[0]) if state.exists else dict(machine.initial(), buf=[])
+        new = []
+        if not state.hasTimedOut:
+            for pdf in pdfs:
+                new.extend([int(t), int(s), v] for t, s, v in zip(pdf["t"], pdf["seq"], pdf["v"]))
+        wm = state.getCurrentWatermarkMs()
+        upto = wm * 1000 if wm and wm > 0 else -NEVER
+        rows = _step(machine, k[0], st, new, upto)
+        waits = [e[0] for e in st["buf"]]
+        p = machine.pending_time(st)
+        if p is not None:
+            waits.append(p)
+        state.update((json.dumps(st),))
+        if waits:
+            state.setTimeoutTimestamp(max(min(waits) // 1000, (wm or 0) + 1))
+        if rows:
+            yield pd.DataFrame(rows, columns=names)
+
+    stateful = ev.groupBy("k").applyInPandasWithState(
+        fn, out_schema, "payload string", "append", GroupStateTimeout.EventTimeTimeout
+    )
+    w = stateful.writeStream.outputMode("append").foreachBatch(BatchLog(out, lambda b, _i: {"rows": b})).option(
+        "checkpointLocation", checkpoint)
+    return with_trigger(w, trigger).start()
+
+
+def flush_pending(spark: SparkSession, checkpoint: str, machine: OrderedMachine, out_schema: str, out: str) -> None:
+    """End of input: release every key's pending events and deadlines from the
+    saved state, as a last part ``out/rows/batch_id=999999999``."""
+    state = spark.read.format("statestore").load(checkpoint)
+    names = [f.split()[0] for f in out_schema.split(",")]
+    payload = state.select(F.col("key.k").alias("k"), F.col("value.groupState.payload").alias("payload")).where(
+        "payload IS NOT NULL")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = []
+            for k, p in zip(pdf["k"], pdf["payload"]):
+                rows.extend(_step(machine, k, json.loads(p), [], NEVER))
+            if rows:
+                yield pd.DataFrame(rows, columns=names)
+
+    payload.mapInPandas(run, out_schema).write.mode("overwrite").parquet(f"{out}/rows/batch_id=999999999")
+
+
+def count_changelog(stream: DataFrame, key: str, order: str, out: str, checkpoint: str,
+                    trigger: str | None = None) -> StreamingQuery:
+    """Per-row changelog of a running count per ``key``: ``+I`` with 1 for a key's
+    first row, otherwise ``-U`` with the old and ``+U`` with the new count.
+    Within a batch a key's rows are taken in ``order``; the count is the state."""
+    key_type = stream.schema[key].dataType.simpleString()
+    schema = f"seq long, op string, {key} {key_type}, cnt long"
+
+    def fn(k, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        n = state.get[0] if state.exists else 0
+        seqs = sorted(int(s) for pdf in pdfs for s in pdf[order])
+        rows = []
+        for s in seqs:
+            if n == 0:
+                rows.append((s, "+I", k[0], 1))
+            else:
+                rows.append((s, "-U", k[0], n))
+                rows.append((s, "+U", k[0], n + 1))
+            n += 1
+        state.update((n,))
+        if rows:
+            yield pd.DataFrame(rows, columns=["seq", "op", key, "cnt"])
+
+    out_df = stream.select(key, order).groupBy(key).applyInPandasWithState(
+        fn, schema, "cnt long", "append", GroupStateTimeout.NoTimeout
+    )
+    w = out_df.writeStream.outputMode("append").foreachBatch(BatchLog(out, lambda b, _i: {"rows": b})).option(
+        "checkpointLocation", checkpoint)
+    return with_trigger(w, trigger).start()
