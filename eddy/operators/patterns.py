@@ -1,11 +1,15 @@
 """Sequence detection over keyed event streams, in event-time order.
 
-All four detectors are window functions over ``partitionBy(key)`` ordered by
-``(ts, seq)``: adjacent-event patterns use ``lead``; the state machine and the
-deadline checker reduce to running sums and running "latest value" maxima.
-Rows sharing ``seq`` are copies of one event and are collapsed first, inside
-the same window pass (copies are adjacent in ``(ts, seq)`` order), so no extra
-shuffle on ``seq`` is needed.
+Each key's events are cut into time buckets, and all work is partitioned by
+(key, bucket), so a key holding a large share of the rows is still spread over
+many tasks:
+
+* copies of one event (rows sharing ``seq``) are adjacent in ``(ts, seq)``
+  order and are collapsed with ``lag`` inside the bucket;
+* "the next events" (``lead``) are taken inside the bucket and completed at the
+  bucket's end from a small summary holding the first rows of every bucket;
+* running counts and "latest value" states use the bucketed prefix scan of
+  ``eddy.operators.running``.
 """
 
 from __future__ import annotations
@@ -14,39 +18,74 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eddy.functions.time import epoch_us, from_us, micros
+from eddy.operators.running import Running, running
 
+DEFAULT_BUCKET = "1 hour"
 
-def distinct_events(df: DataFrame, key: str, ts: str = "ts", seq: str = "seq") -> DataFrame:
-    """Collapse rows that share ``seq`` (copies of one event) within each key."""
-    w = Window.partitionBy(key).orderBy(ts, seq)
-    prev = F.lag(seq).over(w)
-    return df.withColumn("_prev_seq", prev).where(
+
+def _bucketed(df: DataFrame, ts: str, bucket) -> DataFrame:
+    return df.withColumn("_b", F.floor(epoch_us(ts) / F.lit(micros(bucket))).cast("long"))
+
+
+def distinct_events(df: DataFrame, key: str, ts: str = "ts", seq: str = "seq", bucket=DEFAULT_BUCKET) -> DataFrame:
+    """Collapse rows that share ``seq`` (copies of one event); adds the bucket column ``_b``."""
+    d = _bucketed(df, ts, bucket)
+    w = Window.partitionBy(key, "_b").orderBy(ts, seq)
+    return d.withColumn("_prev_seq", F.lag(seq).over(w)).where(
         F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col(seq))
     ).drop("_prev_seq")
 
 
-def adjacent_matches(df: DataFrame, key: str, steps: list[Column], ts: str = "ts", seq: str = "seq") -> DataFrame:
+def with_next(events: DataFrame, key: str, cols: list[str], m: int, ts: str = "ts", seq: str = "seq") -> DataFrame:
+    """Add ``_next{i}_{col}``: the value of ``col`` in the key's i-th next event (i = 1..m), or null.
+
+    ``events`` carries the bucket column ``_b`` (see ``distinct_events``).
+    Inside a bucket this is ``lead``; past the bucket's end the value comes from
+    the first ``m`` events of the following buckets, gathered in a summary with
+    one row per (key, bucket).
+    """
+    w = Window.partitionBy(key, "_b").orderBy(ts, seq)
+    whole = Window.partitionBy(key, "_b")
+    d = events.withColumn("_i", F.row_number().over(w)).withColumn("_cnt", F.count(F.lit(1)).over(whole))
+    heads = d.where(F.col("_i") <= m).groupBy(key, "_b").agg(
+        F.array_sort(F.collect_list(F.struct(F.col(ts).alias("_st"), F.col(seq).alias("_sq"),
+                                             *[F.col(c).alias(c) for c in cols]))).alias("_h"))
+    after = Window.partitionBy(key).orderBy("_b").rowsBetween(1, m)
+    heads = heads.select(F.col(key).alias("_hk"), F.col("_b").alias("_hb"),
+                         F.slice(F.flatten(F.collect_list("_h").over(after)), 1, m).alias("_after"))
+    j = d.join(heads, (d[key] == heads["_hk"]) & (d["_b"] == heads["_hb"]), "left").drop("_hk", "_hb")
+    nexts = []
+    for i in range(1, m + 1):
+        for c in cols:
+            spill = F.try_element_at("_after", (F.col("_i") + F.lit(i) - F.col("_cnt")).cast("int"))[c]
+            nexts.append(F.when(F.col("_i") + F.lit(i) <= F.col("_cnt"), F.lead(c, i).over(w)).otherwise(spill)
+                         .alias(f"_next{i}_{c}"))
+    return j.select("*", *nexts).drop("_i", "_cnt", "_after")
+
+
+def adjacent_matches(df: DataFrame, key: str, steps: list[Column], ts: str = "ts", seq: str = "seq",
+                     bucket=DEFAULT_BUCKET) -> DataFrame:
     """Runs of ``len(steps)`` adjacent events of one key where event i satisfies ``steps[i]``.
 
     Matches overlap (each event may start a match).  Output: ``key``,
     ``first_seq`` and ``ts_1 .. ts_n`` (the matched events' times).
     """
-    d = distinct_events(df, key, ts, seq).select(
-        key, seq, ts, *[F.coalesce(s, F.lit(False)).alias(f"_s{i}") for i, s in enumerate(steps)]
-    )
-    w = Window.partitionBy(key).orderBy(ts, seq)
     n = len(steps)
-    ok = F.lit(True)
-    cols = []
-    for i in range(n):
-        hit = F.col(f"_s{i}") if i == 0 else F.lead(f"_s{i}", i).over(w)
-        ok = ok & F.coalesce(hit, F.lit(False))
-        cols.append((F.col(ts) if i == 0 else F.lead(ts, i).over(w)).alias(f"ts_{i + 1}"))
-    return d.select(key, F.col(seq).alias("first_seq"), *cols, ok.alias("_ok")).where("_ok").drop("_ok")
+    d = distinct_events(df, key, ts, seq, bucket).select(
+        key, seq, ts, "_b", *[F.coalesce(s, F.lit(False)).alias(f"_s{i}") for i, s in enumerate(steps)]
+    )
+    flags = [f"_s{i}" for i in range(1, n)]
+    d = with_next(d, key, [ts, *flags], n - 1, ts, seq) if n > 1 else d
+    ok = F.col("_s0")
+    cols = [F.col(ts).alias("ts_1")]
+    for i in range(1, n):
+        ok = ok & F.coalesce(F.col(f"_next{i}__s{i}"), F.lit(False))
+        cols.append(F.col(f"_next{i}_{ts}").alias(f"ts_{i + 1}"))
+    return d.where(ok).select(key, F.col(seq).alias("first_seq"), *cols)
 
 
 def followed_within(df: DataFrame, key: str, event: str, first: str, then: str, within="5 seconds",
-                    ts: str = "ts", seq: str = "seq") -> DataFrame:
+                    ts: str = "ts", seq: str = "seq", bucket=DEFAULT_BUCKET) -> DataFrame:
     """A ``first`` event directly followed, in under ``within``, by ``then``.
 
     Per ``first`` event: ``matched`` with the follower's time when the next
@@ -56,9 +95,9 @@ def followed_within(df: DataFrame, key: str, event: str, first: str, then: str,
     first_ts, status ('matched' | 'timeout'), event_ts``.
     """
     lim = micros(within)
-    d = distinct_events(df, key, ts, seq)
-    w = Window.partitionBy(key).orderBy(ts, seq)
-    d = d.select(key, seq, ts, event, F.lead(event).over(w).alias("_ne"), F.lead(ts).over(w).alias("_nt"))
+    d = distinct_events(df, key, ts, seq, bucket).select(key, seq, ts, event, "_b")
+    d = with_next(d, key, [event, ts], 1, ts, seq)
+    d = d.withColumnRenamed(f"_next1_{event}", "_ne").withColumnRenamed(f"_next1_{ts}", "_nt")
     gap = epoch_us("_nt") - epoch_us(ts)
     starts = d.where(F.col(event) == F.lit(first))
     status = (
@@ -72,16 +111,20 @@ def followed_within(df: DataFrame, key: str, event: str, first: str, then: str,
 
 
 def deadlines(df: DataFrame, key: str, event: str, opener: str, closer: str, after="5 seconds",
-              ts: str = "ts", seq: str = "seq") -> DataFrame:
+              ts: str = "ts", seq: str = "seq", bucket=DEFAULT_BUCKET) -> DataFrame:
     """Every ``closer`` reports ``closed``; each ``opener`` sets a deadline ``after`` later that
     reports ``timeout`` when the latest opener-or-closer at or before it is an opener.
 
     Events other than the two are ignored.  A closer exactly at a deadline is in
     time.  Each distinct deadline of a key is checked once.  Output ``key,
     status ('closed' | 'timeout'), event_ts``.
+
+    Events and deadlines are merged on one integral order ``2 * t + kind``
+    (events before deadlines at equal times); the latest event at each point is
+    a running maximum of ``(order, seq, event)``.
     """
     lim = micros(after)
-    ev = distinct_events(df.where(F.col(event).isin(opener, closer)), key, ts, seq)
+    ev = distinct_events(df.where(F.col(event).isin(opener, closer)), key, ts, seq, bucket)
     ev = ev.select(key, epoch_us(ts).alias("_t"), F.col(seq).alias("_seq"), F.col(event).alias("_e"), F.lit(0).alias("_kind"))
     due = (
         ev.where(F.col("_e") == F.lit(opener))
@@ -89,32 +132,34 @@ def deadlines(df: DataFrame, key: str, event: str, opener: str, closer: str, aft
         .distinct()
         .select(key, "_t", F.lit(None).cast("long").alias("_seq"), F.lit(None).cast("string").alias("_e"), F.lit(1).alias("_kind"))
     )
-    both = ev.unionByName(due)
-    w = Window.partitionBy(key).orderBy("_t", "_kind", "_seq").rowsBetween(Window.unboundedPreceding, 0)
-    latest = F.last("_e", ignorenulls=True).over(w)
-    both = both.withColumn("_latest", latest)
+    both = ev.unionByName(due).withColumn("_o", F.col("_t") * F.lit(2) + F.col("_kind"))
+    latest = F.when(F.col("_kind") == 0, F.struct(F.col("_o"), F.col("_seq"), F.col("_e")))
+    both = running(both, "_o", [Running("_latest", "max", latest)], keys=[key], tie=["_seq"],
+                   bucket_width=2 * micros(bucket))
     closed = both.where((F.col("_kind") == 0) & (F.col("_e") == F.lit(closer))).select(
         key, F.lit("closed").alias("status"), from_us(F.col("_t")).alias("event_ts")
     )
-    timeouts = both.where((F.col("_kind") == 1) & (F.col("_latest") == F.lit(opener))).select(
+    timeouts = both.where((F.col("_kind") == 1) & (F.col("_latest._e") == F.lit(opener))).select(
         key, F.lit("timeout").alias("status"), from_us(F.col("_t")).alias("event_ts")
     )
     return closed.unionByName(timeouts)
 
 
 def consecutive_failure_alerts(df: DataFrame, key: str, outcome: str, fail: str, success: str, threshold: int = 3,
-                               ts: str = "ts", seq: str = "seq") -> DataFrame:
+                               ts: str = "ts", seq: str = "seq", bucket=DEFAULT_BUCKET) -> DataFrame:
     """A per-key state machine: ``fail`` advances INITIAL -> S1 -> S2, at S2 each
     further ``fail`` alerts; ``success`` resets to INITIAL; anything else is ignored.
 
     Equivalent closed form: an event alerts when it is a failure and the
     failures since the last success number at least ``threshold``.  Both
-    counts are running sums over one window.  Output ``key, seq, ts``.
+    counts are bucketed running aggregates.  Output ``key, seq, ts``.
     """
-    ev = distinct_events(df.where(F.col(outcome).isin(fail, success)), key, ts, seq)
-    w = Window.partitionBy(key).orderBy(ts, seq).rowsBetween(Window.unboundedPreceding, 0)
+    ev = distinct_events(df.where(F.col(outcome).isin(fail, success)), key, ts, seq, bucket).drop("_b")
+    ev = ev.withColumn("_t", epoch_us(ts))
+    width = micros(bucket)
     is_fail = F.when(F.col(outcome) == F.lit(fail), 1).otherwise(0)
-    ev = ev.withColumn("_fails", F.sum(is_fail).over(w))
-    ev = ev.withColumn("_at_reset", F.max(F.when(F.col(outcome) == F.lit(success), F.col("_fails"))).over(w))
+    ev = running(ev, "_t", [Running("_fails", "sum", is_fail)], keys=[key], tie=[seq], bucket_width=width)
+    at_reset = F.when(F.col(outcome) == F.lit(success), F.col("_fails"))
+    ev = running(ev, "_t", [Running("_at_reset", "max", at_reset)], keys=[key], tie=[seq], bucket_width=width)
     streak = F.col("_fails") - F.coalesce(F.col("_at_reset"), F.lit(0))
     return ev.where((F.col(outcome) == F.lit(fail)) & (streak >= F.lit(threshold))).select(key, seq, ts)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.operators.approx import approx_distinct_per_window
+from eddy.operators.approx import approx_distinct_per_window, pruned_top_n
 from eddy.operators.custom import IncrementalAggregate, window_aggregate
 from eddy.operators.lateness import allowed_lateness as _allowed_lateness
 from eddy.operators.lateness import tag_late_rows, with_arrival_watermark
@@ -168,6 +168,19 @@ def approx_unique_visitors(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def approx_hot_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 3 viewed products per 1-hour window sliding by 5 minutes, counting only pane leaders
+    (with an exact fallback for windows where pruning could change the ranking)."""
+    return pruned_top_n(views(spark, folder), "product_id", "ts", "1 hour", "5 minutes", 3).select(
+        "window_start", "window_end", "rank", "product_id", "cnt_estimate")
+
+
+APPROX_HOT_ITEMS_SQL = """
+SELECT window_start, window_end, rank, product_id, CAST(cnt AS DOUBLE) AS cnt_estimate
+FROM (""" + HOT_ITEMS_TOP_N_SQL + """)
+"""
+
+
 # ---------------------------------------------------------------- layout
 
 

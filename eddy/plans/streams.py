@@ -134,10 +134,15 @@ def stream_as_view(spark: SparkSession, folder: str, view: str = "behavior_views
     return spark.read.parquet(out)
 
 
+# Views are first counted per 5-minute pane; only pane counts are expanded into the 12 windows holding them.
 HOP_COUNTS_SQL = """
-SELECT product_id, count(*) AS cnt, window.start AS window_start, window.end AS window_end
-FROM {view} WHERE type = 'pv'
-GROUP BY product_id, window(ts, '1 hour', '5 minutes')
+WITH panes AS (
+  SELECT product_id, CAST(floor(unix_micros(ts) / 300000000) AS BIGINT) AS pane, count(*) AS n
+  FROM {view} WHERE type = 'pv' GROUP BY 1, 2)
+SELECT product_id, CAST(sum(n) AS BIGINT) AS cnt, timestamp_micros(w * 300000000) AS window_start,
+       timestamp_micros(w * 300000000 + 3600000000) AS window_end
+FROM panes LATERAL VIEW explode(sequence(pane - 11, pane)) t AS w
+GROUP BY product_id, w
 """
 
 

@@ -8,7 +8,6 @@ setting is read from the running session; only when it is unset on a
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -39,22 +38,25 @@ def get_spark(master: str = "local[*]", app: str = "eddy", conf: dict | None = N
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    When neither is set and the master is local, a fresh folder is created and
-    registered, so that ``DataFrame.checkpoint()`` works as well.
+    Read from ``spark.checkpoint.dir``, else from the context's checkpoint
+    folder.  When neither is set and the master is local, a fresh folder is
+    created and registered as the context's checkpoint folder, so that
+    ``DataFrame.checkpoint()`` works as well.  On a cluster an unset folder is
+    an error: a machine-local folder is not visible to the executors.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="eddy-work-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
-    return root
+    if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+        return root
+    root = sc.getCheckpointDir()
+    if root:
+        return root
+    if not (sc.master or "").startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="eddy-work-"))
+    return sc.getCheckpointDir()
 
 
 def work_path(spark: SparkSession, name: str) -> str:

@@ -116,22 +116,37 @@ def late_split_stream(rows: DataFrame, out: str, checkpoint: str, ts: str = "ts"
                       trigger: str | None = None) -> StreamingQuery:
     """Tag rows ``on_time``/``late`` against the arrival watermark, across micro-batches.
 
-    Batch ``b`` reads only the largest event time stored by earlier batches
-    (``out/marks``), so a replay of ``b`` recomputes the same tags and
-    overwrites its own output.  Rows must arrive in ``order`` across batches.
+    Batch ``b`` reads only what earlier batches stored (``out/marks``: their
+    largest event time and ``order`` value), so a replay of ``b`` recomputes
+    the same tags and overwrites its own output.  Rows arrive in ``order``
+    across batches; a copy of an already tagged row (same ``order`` value,
+    delivered again in a later batch) takes the status its original got.
     """
+    mark_schema = "max_us long, max_seq long"
+    row_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields) + ", status string"
 
     def derive(batch: DataFrame, bid: int):
         spark = batch.sparkSession
-        marks = read_log(spark, f"{out}/marks", "max_us long")
-        before = marks.where(F.col("batch_id") < bid).agg(F.max("max_us").alias("prev")).first()["prev"]
-        b = batch
-        d = running(b, order, [Running("_m", "max", epoch_us(ts))], strict=True,
-                    bucket_width=auto_bucket_width(b, order))
+        marks = read_log(spark, f"{out}/marks", mark_schema).where(F.col("batch_id") < bid)
+        before, before_seq = marks.agg(F.max("max_us"), F.max("max_seq")).first()
+        fresh, repeats = batch, None
+        if before_seq is not None:
+            seen = batch.where(F.col(order) <= F.lit(before_seq))
+            if not seen.isEmpty():
+                logged = (read_log(spark, f"{out}/rows", row_schema).where(F.col("batch_id") < bid)
+                          .select(order, "status").dropDuplicates([order]))
+                repeats = seen.join(logged, order, "inner").select(*batch.columns, "status")
+                fresh = batch.join(repeats.select(order).distinct(), order, "left_anti")
+        d = running(fresh, order, [Running("_m", "max", epoch_us(ts))], strict=True,
+                    bucket_width=auto_bucket_width(fresh, order))
         prev = F.lit(before).cast("long")
         wm = F.when(F.col("_m").isNull() & prev.isNull(), F.lit(None)).otherwise(F.greatest(F.col("_m"), prev)) - F.lit(1000)
         tagged = d.withColumn("status", F.when(wm.isNotNull() & (epoch_us(ts) < wm), F.lit(LATE)).otherwise(F.lit(ON_TIME))).drop("_m")
-        mark = b.agg(F.max(epoch_us(ts)).alias("max_us")).select(F.greatest("max_us", prev).alias("max_us"))
+        if repeats is not None:
+            tagged = tagged.unionByName(repeats)
+        mark = batch.agg(F.max(epoch_us(ts)).alias("max_us"), F.max(order).alias("max_seq")).select(
+            F.greatest("max_us", prev).alias("max_us"),
+            F.greatest("max_seq", F.lit(before_seq).cast("long")).alias("max_seq"))
         return {"rows": tagged, "marks": mark}
 
     w = rows.writeStream.foreachBatch(BatchLog(out, derive)).option("checkpointLocation", checkpoint)

@@ -12,8 +12,8 @@ def spark(tmp_path_factory):
     from eddy.session import get_spark
 
     s = get_spark("local[4]", conf={"spark.sql.shuffle.partitions": "4"})
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("work")))
+    if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
+        s.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("work")))
     yield s
 
 

@@ -224,3 +224,32 @@ def test_reconcile_with_and_without_tolerance(spark):
     assert strict == [("k1", "left_first"), ("k2", "left_unmatched"), ("k2", "right_unmatched"), ("k3", "right_unmatched")]
     loose = sorted((r.key, r.status) for r in reconcile.reconcile(left, right, "key", "pid", "tid", tolerance=None).collect())
     assert loose == [("k1", "left_first"), ("k2", "left_first"), ("k3", "right_unmatched")]
+
+
+def test_detectors_agree_across_bucket_sizes(spark):
+    # made-up login and order events; 1-second buckets cut every key's run many times
+    import random
+
+    rnd = random.Random(7)
+    logins, orders = [], []
+    for s in range(400):
+        t = ts(s * 0.7 + rnd.random())
+        logins.append((s, rnd.choice(["u1", "u2", "u3"]), rnd.choice(["fail", "fail", "success", "FAIL", None]), t))
+        orders.append((s, rnd.choice(["o1", "o2"]), rnd.choice(["create-order", "pay-order", "modify-order"]), t))
+    logins += logins[:20]
+    lg = spark.createDataFrame(logins, "seq long, user string, outcome string, ts timestamp")
+    od = spark.createDataFrame(orders, "seq long, order_id string, event string, ts timestamp")
+    fail = F.col("outcome") == "fail"
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()))
+
+    for small, big in [("1 second", "1 day")]:
+        assert rows(patterns.adjacent_matches(lg, "user", [fail] * 3, bucket=small)) == \
+            rows(patterns.adjacent_matches(lg, "user", [fail] * 3, bucket=big))
+        assert rows(patterns.consecutive_failure_alerts(lg, "user", "outcome", "fail", "success", bucket=small)) == \
+            rows(patterns.consecutive_failure_alerts(lg, "user", "outcome", "fail", "success", bucket=big))
+        assert rows(patterns.followed_within(od, "order_id", "event", "create-order", "pay-order", bucket=small)) == \
+            rows(patterns.followed_within(od, "order_id", "event", "create-order", "pay-order", bucket=big))
+        assert rows(patterns.deadlines(od, "order_id", "event", "create-order", "pay-order", bucket=small)) == \
+            rows(patterns.deadlines(od, "order_id", "event", "create-order", "pay-order", bucket=big))
