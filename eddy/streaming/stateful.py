@@ -13,7 +13,8 @@ At the end of a bounded input the pending events are released by
 ``flush_pending``, which reads the remaining state through Spark's state data
 source and runs the same transition code as a batch job.
 
-State is one JSON string per key (buffer, machine state, position).
+State is one JSON string per group of keys (a hash bucket): for each active
+key its buffer, machine state and position.
 """
 
 from __future__ import annotations
@@ -128,38 +129,85 @@ def _step(machine: OrderedMachine, key, state: dict, new_events: list, upto: int
     return out
 
 
+def _idle(machine: OrderedMachine, state: dict, upto: int) -> bool:
+    """Nothing buffered, no pending deadline, and the last released event is behind the horizon."""
+    pos = state.get("pos")
+    return not state["buf"] and machine.pending_time(state) is None and (pos is None or pos[0] <= upto)
+
+
+def _advance(machine: OrderedMachine, group: dict, new_by_key: dict, upto: int) -> list[tuple]:
+    """Advance every key of one state group; drop keys that have become idle."""
+    rows: list[tuple] = []
+    keys = group["keys"]
+    horizon = group.get("h")
+    for k in list(keys) + [k for k in new_by_key if k not in keys]:
+        st = keys.get(k) or dict(machine.initial(), buf=[])
+        new = [e for e in new_by_key.get(k, ()) if horizon is None or e[0] > horizon]
+        rows.extend(_step(machine, k, st, new, upto))
+        if _idle(machine, st, upto):
+            keys.pop(k, None)
+        else:
+            keys[k] = st
+    if upto > -NEVER:
+        group["h"] = upto
+    return rows
+
+
+def _encode(group: dict) -> str:
+    return json.dumps({"h": group.get("h"), "keys": [[k, v] for k, v in group["keys"].items()]})
+
+
+def _decode(payload: str) -> dict:
+    g = json.loads(payload)
+    return {"h": g.get("h"), "keys": {k: v for k, v in g["keys"]}}
+
+
 def ordered_stream(events: DataFrame, key: str, value: str, machine: OrderedMachine, out_schema: str, out: str,
-                   checkpoint: str, delay: str = "5 minutes", trigger: str | None = None) -> StreamingQuery:
+                   checkpoint: str, delay: str = "5 minutes", trigger: str | None = None,
+                   groups: int | None = None) -> StreamingQuery:
     """Run ``machine`` per ``key`` over a stream of ``(key, ts, seq, value)`` events.
 
     ``delay`` is the tolerated disorder: an event more than ``delay`` behind the
-    largest time seen is late.  Output rows follow ``out_schema`` and are written
-    to ``out/rows`` batch by batch.
+    largest time seen is late, and an event at or below a horizon already
+    released is ignored.  Keys are hashed into ``groups`` state groups; one
+    Python call advances all active keys of a group (keys with nothing pending
+    are dropped from the state), so the number of calls per batch is bounded by
+    ``groups`` (default: four per shuffle partition), not by the number of keys.
+    Output rows follow ``out_schema`` and are written to ``out/rows`` batch by
+    batch.
     """
-    ev = events.select(F.col(key).alias("k"), F.unix_micros("ts").alias("t"), F.col("seq"), F.col(value).alias("v"), "ts")
+    groups = groups or 4 * int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ev = events.select(F.col(key).alias("k"), F.unix_micros("ts").alias("t"), F.col("seq"), F.col(value).alias("v"), "ts",
+                       F.pmod(F.xxhash64(F.col(key)), F.lit(groups)).alias("g"))
     ev = ev.withWatermark("ts", delay)
     names = [f.split()[0] for f in out_schema.split(",")]
 
-    def fn(k, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        st = json.loads(state.get[0]) if state.exists else dict(machine.initial(), buf=[])
-        new = []
+    def fn(g, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        group = _decode(state.get[0]) if state.exists else {"h": None, "keys": {}}
+        new_by_key: dict = {}
         if not state.hasTimedOut:
             for pdf in pdfs:
-                new.extend([int(t), int(s), v] for t, s, v in zip(pdf["t"], pdf["seq"], pdf["v"]))
+                for k, t, sq, v in zip(pdf["k"].tolist(), pdf["t"].tolist(), pdf["seq"].tolist(), pdf["v"].tolist()):
+                    new_by_key.setdefault(k, []).append([int(t), int(sq), v])
         wm = state.getCurrentWatermarkMs()
         upto = wm * 1000 if wm and wm > 0 else -NEVER
-        rows = _step(machine, k[0], st, new, upto)
-        waits = [e[0] for e in st["buf"]]
-        p = machine.pending_time(st)
-        if p is not None:
-            waits.append(p)
-        state.update((json.dumps(st),))
-        if waits:
-            state.setTimeoutTimestamp(max(min(waits) // 1000, (wm or 0) + 1))
+        rows = _advance(machine, group, new_by_key, upto)
+        waits = []
+        for st in group["keys"].values():
+            waits.extend(e[0] for e in st["buf"][:1])
+            p = machine.pending_time(st)
+            if p is not None:
+                waits.append(p)
+        if group["keys"]:
+            state.update((_encode(group),))
+            if waits:
+                state.setTimeoutTimestamp(max(min(waits) // 1000, (wm or 0) + 1))
+        else:
+            state.remove()
         if rows:
             yield pd.DataFrame(rows, columns=names)
 
-    stateful = ev.groupBy("k").applyInPandasWithState(
+    stateful = ev.groupBy("g").applyInPandasWithState(
         fn, out_schema, "payload string", "append", GroupStateTimeout.EventTimeTimeout
     )
     w = stateful.writeStream.outputMode("append").foreachBatch(BatchLog(out, lambda b, _i: {"rows": b})).option(
@@ -171,15 +219,14 @@ def flush_pending(spark: SparkSession, checkpoint: str, machine: OrderedMachine,
     """End of input: release every key's pending events and deadlines from the
     saved state, as a last part ``out/rows/batch_id=999999999``."""
     state = spark.read.format("statestore").load(checkpoint)
-    names = [f.split()[0] for f in out_schema.split(",")]
-    payload = state.select(F.col("key.k").alias("k"), F.col("value.groupState.payload").alias("payload")).where(
-        "payload IS NOT NULL")
+    payload = state.select(F.col("value.groupState.payload").alias("payload")).where("payload IS NOT NULL")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = [f.split()[0] for f in out_schema.split(",")]
         for pdf in batches:
             rows = []
-            for k, p in zip(pdf["k"], pdf["payload"]):
-                rows.extend(_step(machine, k, json.loads(p), [], NEVER))
+            for p in pdf["payload"]:
+                rows.extend(_advance(machine, _decode(p), {}, NEVER))
             if rows:
                 yield pd.DataFrame(rows, columns=names)
 
