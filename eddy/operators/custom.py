@@ -7,7 +7,7 @@
   and only the accumulators are shuffled and merged, the way Spark's own
   partial aggregation works, so a hot key costs one accumulator per task.
 * ``window_apply``: a function that sees all rows of one key and window
-  (the ``applyInPandas`` contract, run over sorted partitions); a group is
+  (the ``applyInPandas`` call shape, run over sorted partitions); a group is
   bounded by what one window holds.
 * ``keyed_fold``: a stateful fold over each key's rows in order (an ordered
   per-key scan, no per-group frame).

@@ -9,8 +9,12 @@ unmatched when displaced, when ``tolerance`` passes without a match, or at
 the end of the input.  Every input row appears in exactly one output row.
 
 The recurrence (displacement, expiry) is sequential per key, so it runs as an
-ordered per-key scan: rows are hash-partitioned by key and sorted, and each
-key's small state (two waiting slots) is carried through the sorted stream.
+ordered per-key scan: rows are hash-partitioned and sorted, and each key's
+small state (two waiting slots) is carried through the sorted stream.  After
+a gap longer than the tolerance every waiting row has expired, so a key's rows
+are first cut at such gaps into independent segments (``session_ids``) and
+the scan is keyed by (key, segment): a key with a huge share of the rows is
+spread over many tasks.
 """
 
 from __future__ import annotations
@@ -18,8 +22,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eddy.functions.time import epoch_us, micros
+from eddy.functions.time import epoch_us, from_us, micros
 from eddy.operators.scan import KeyedProcessor, ordered_scan
+from eddy.operators.windows import session_ids
 
 
 class _Matcher(KeyedProcessor):
@@ -43,9 +48,9 @@ class _Matcher(KeyedProcessor):
                 self.waiting[side] = None
 
     def process(self, row):
-        # row: (key, t, side, left_id, right_id)
-        t, side = int(row[1]), int(row[2])
-        ident = row[3] if side == 0 else row[4]
+        # row: (key, [segment,] t, side, left_id, right_id)
+        t, side = int(row[-4]), int(row[-3])
+        ident = row[-2] if side == 0 else row[-1]
         out: list = []
         self._expire(t, out)
         other = self.waiting[1 - side]
@@ -87,7 +92,11 @@ def reconcile(left: DataFrame, right: DataFrame, key: str, left_id: str, right_i
         F.lit(None).cast("string").alias("_lid"), F.col(right_id).cast("string").alias("_rid"),
     )
     both = lrows.unionByName(rrows)
+    keys = [key]
+    if tol is not None:
+        both = session_ids(both.withColumn("_ts", from_us(F.col("_t"))), key, "_ts", tol + 1).drop("_ts")
+        keys = [key, "_sid"]
     schema = f"{key} {k_type}, _lid string, _rid string, status string"
-    out = ordered_scan(both, [key], ["_t", "_side", "_lsort", "_rsort"], lambda k: _Matcher(k, tol, *names), schema,
-                       columns=[key, "_t", "_side", "_lid", "_rid"])
+    out = ordered_scan(both, keys, ["_t", "_side", "_lsort", "_rsort"], lambda k: _Matcher(k, tol, *names), schema,
+                       columns=[*keys, "_t", "_side", "_lid", "_rid"])
     return out.select(key, F.col("_lid").cast(l_type).alias(left_id), F.col("_rid").cast(r_type).alias(right_id), "status")

@@ -94,7 +94,7 @@ def grouped_scan(df: DataFrame, keys: list[str], order: list[str],
                  partitions: int | None = None, hidden: list[str] | None = None) -> DataFrame:
     """Call ``fn(key, rows)`` once per key with all of that key's rows as one pandas frame.
 
-    The same contract as ``groupBy(keys).applyInPandas`` but without a separate
+    The same call shape as ``groupBy(keys).applyInPandas`` but without a separate
     Arrow round trip per group: rows are hash-partitioned by key and sorted, each
     Arrow batch is cut at key changes, and pieces of a group that straddle
     batches are joined before ``fn`` runs.  A group must fit in memory.

@@ -197,3 +197,27 @@ def fire_periodic(df: DataFrame, key: str, ts: str, order: str, size: Duration,
             F.col("cnt").cast("long").alias("cnt"),
         )
     )
+
+
+def session_ids(df: DataFrame, key: str, ts: str, gap: Duration, bucket: Duration = "1 hour") -> DataFrame:
+    """Add ``_sid``: the start (epoch us) of the row's session within its key.
+
+    Sessions are split where consecutive rows of a key are ``gap`` or more
+    apart.  Computed in the same two levels as ``session_count`` (local
+    sessions per (key, bucket), merged across bucket borders), so a key with a
+    huge share of the rows is still handled by many tasks.
+    """
+    gap_us, b_us = micros(gap), micros(bucket)
+    d = df.withColumn("_si_t", epoch_us(ts)).withColumn("_si_b", F.floor(F.col("_si_t") / F.lit(b_us)).cast("long"))
+    w1 = Window.partitionBy(key, "_si_b").orderBy("_si_t")
+    d = d.withColumn("_si_new", F.when(F.col("_si_t") - F.lag("_si_t").over(w1) < F.lit(gap_us), 0).otherwise(1))
+    d = d.withColumn("_si_ls", F.sum("_si_new").over(w1.rowsBetween(Window.unboundedPreceding, 0)))
+    local = d.groupBy(key, "_si_b", "_si_ls").agg(F.min("_si_t").alias("_si_first"), F.max("_si_t").alias("_si_last"))
+    w2 = Window.partitionBy(key).orderBy("_si_first", "_si_b")
+    local = local.withColumn("_si_prev", F.max("_si_last").over(w2.rowsBetween(Window.unboundedPreceding, -1)))
+    local = local.withColumn("_si_start", F.when(F.col("_si_first") - F.col("_si_prev") < F.lit(gap_us), None)
+                             .otherwise(F.col("_si_first")))
+    local = local.withColumn("_sid", F.last("_si_start", ignorenulls=True).over(w2.rowsBetween(Window.unboundedPreceding, 0)))
+    ids = local.select(F.col(key).alias("_sk"), F.col("_si_b").alias("_sb"), F.col("_si_ls").alias("_sl"), "_sid")
+    j = d.join(ids, (d[key] == ids["_sk"]) & (d["_si_b"] == ids["_sb"]) & (d["_si_ls"] == ids["_sl"]), "inner")
+    return j.drop("_sk", "_sb", "_sl", "_si_t", "_si_b", "_si_new", "_si_ls")

@@ -253,3 +253,49 @@ def test_detectors_agree_across_bucket_sizes(spark):
             rows(patterns.followed_within(od, "order_id", "event", "create-order", "pay-order", bucket=big))
         assert rows(patterns.deadlines(od, "order_id", "event", "create-order", "pay-order", bucket=small)) == \
             rows(patterns.deadlines(od, "order_id", "event", "create-order", "pay-order", bucket=big))
+
+
+def _reconcile_model(left, right, tol):
+    """Straightforward model: per key, walk both ledgers in (t, side, id) order."""
+    out = []
+    events = sorted([(k, t, 0, i) for k, i, t in left] + [(k, t, 1, i) for k, i, t in right])
+    by_key = {}
+    for k, t, side, i in events:
+        by_key.setdefault(k, []).append((t, side, i))
+    names = ("left", "right")
+    for k, rows in by_key.items():
+        waiting = [None, None]
+        for t, side, i in rows:
+            for s in (0, 1):
+                if waiting[s] and t - waiting[s][0] > tol:
+                    out.append((k, waiting[s][1] if s == 0 else None, waiting[s][1] if s == 1 else None, f"{names[s]}_unmatched"))
+                    waiting[s] = None
+            other = waiting[1 - side]
+            if other:
+                pair = (i, other[1]) if side == 0 else (other[1], i)
+                out.append((k, pair[0], pair[1], f"{names[1 - side]}_first"))
+                waiting[1 - side] = None
+                continue
+            if waiting[side]:
+                out.append((k, waiting[side][1] if side == 0 else None, waiting[side][1] if side == 1 else None,
+                            f"{names[side]}_unmatched"))
+            waiting[side] = (t, i)
+        for s in (0, 1):
+            if waiting[s]:
+                out.append((k, waiting[s][1] if s == 0 else None, waiting[s][1] if s == 1 else None, f"{names[s]}_unmatched"))
+    return sorted(out, key=repr)
+
+
+def test_reconcile_matches_a_model(spark):
+    import random
+
+    rnd = random.Random(3)
+    left, right = [], []
+    for n in range(300):
+        k = rnd.choice(["k1", "k2", "k3", "k4"])
+        t = rnd.choice([0, 5, 6, 10]) + n * 2.5
+        (left if rnd.random() < 0.5 else right).append((k, f"{'a' if n % 2 else 'g'}{n:04d}", float(t)))
+    ldf = spark.createDataFrame([(k, i, ts(t)) for k, i, t in left], "key string, pid string, ts timestamp")
+    rdf = spark.createDataFrame([(k, i, ts(t)) for k, i, t in right], "key string, tid string, ts timestamp")
+    got = sorted(map(tuple, reconcile.reconcile(ldf, rdf, "key", "pid", "tid", tolerance="5 seconds").collect()), key=repr)
+    assert got == _reconcile_model(left, right, 5.0)
