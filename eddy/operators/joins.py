@@ -8,10 +8,11 @@ full cross product of its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eddy.functions.time import epoch_us, from_us, micros
+from eddy.operators.patterns import with_next
 
 
 def history_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -59,16 +60,20 @@ def window_join(left: DataFrame, right: DataFrame, key: str, left_ts: str, right
     return lw.join(rw, on=[key, "_w"], how="inner").withColumn("window_start", from_us(F.col("_w") * F.lit(s))).drop("_w")
 
 
-def control_ranges(control: DataFrame, ts: str, order: str, value: str, initial: str = "") -> DataFrame:
+def control_ranges(control: DataFrame, ts: str, order: str, value: str, initial: str = "", bucket="1 day") -> DataFrame:
     """Turn control messages into validity ranges ``[from_us, to_us)`` of the value they set.
 
     Each message holds from its ``ts`` until the next message (ties by
     ``order``, the later one winning); the last holds forever (``to_us`` null).
-    A leading range from the beginning of time carries ``initial``.
+    A leading range from the beginning of time carries ``initial``.  The next
+    message is found per time bucket and completed across bucket borders
+    (``with_next``), so the messages are never ordered in a single task.
     """
-    w = Window.orderBy("from_us", order)
-    msgs = control.select(epoch_us(ts).alias("from_us"), F.col(order), F.col(value).alias("value"))
-    msgs = msgs.withColumn("to_us", F.lead("from_us").over(w)).drop(order)
+    msgs = control.select(F.lit(0).alias("_ck"), F.col(ts).alias("_ts"), F.col(order).alias("_ord"),
+                          F.col(value).alias("value"),
+                          F.floor(epoch_us(ts) / F.lit(micros(bucket))).cast("long").alias("_b"))
+    msgs = with_next(msgs, "_ck", ["_ts"], 1, "_ts", "_ord").select(
+        epoch_us("_ts").alias("from_us"), "value", epoch_us("_next1__ts").alias("to_us"))
     first = control.agg(F.min(epoch_us(ts)).alias("to_us")).select(
         F.lit(None).cast("long").alias("from_us"), F.lit(initial).alias("value"), "to_us"
     )

@@ -63,6 +63,24 @@ def with_next(events: DataFrame, key: str, cols: list[str], m: int, ts: str = "t
     return j.select("*", *nexts).drop("_i", "_cnt", "_after")
 
 
+def with_previous(events: DataFrame, key: str, cols: list[str], ts: str = "ts", seq: str = "seq") -> DataFrame:
+    """Add ``_prev_{col}``: the value of ``col`` in the key's previous event, or null.
+
+    ``events`` carries the bucket column ``_b``.  Inside a bucket this is
+    ``lag``; a bucket's first event takes the last event of the key's previous
+    non-empty bucket from a summary with one row per (key, bucket).
+    """
+    w = Window.partitionBy(key, "_b").orderBy(ts, seq)
+    d = events.withColumn("_i", F.row_number().over(w))
+    last = F.max(F.struct(F.col(ts).alias("_st"), F.col(seq).alias("_sq"), *[F.col(c).alias(c) for c in cols]))
+    tails = d.groupBy(key, "_b").agg(last.alias("_tail"))
+    before = Window.partitionBy(key).orderBy("_b")
+    tails = tails.select(F.col(key).alias("_tk"), F.col("_b").alias("_tb"), F.lag("_tail").over(before).alias("_before"))
+    j = d.join(tails, (d[key] == tails["_tk"]) & (d["_b"] == tails["_tb"]), "left").drop("_tk", "_tb")
+    prevs = [F.when(F.col("_i") > 1, F.lag(c).over(w)).otherwise(F.col("_before")[c]).alias(f"_prev_{c}") for c in cols]
+    return j.select("*", *prevs).drop("_i", "_before")
+
+
 def adjacent_matches(df: DataFrame, key: str, steps: list[Column], ts: str = "ts", seq: str = "seq",
                      bucket=DEFAULT_BUCKET) -> DataFrame:
     """Runs of ``len(steps)`` adjacent events of one key where event i satisfies ``steps[i]``.

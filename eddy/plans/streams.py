@@ -208,7 +208,7 @@ def streaming_hot_items_top_n(spark: SparkSession, folder: str, delay: str = "1
     out, ck = work_path(spark, "stream_top"), work_path(spark, "stream_top_ck")
     await_done(jobs.ranked_when_complete(_views_stream(spark, folder), out, ck, "1 hour", "5 minutes", delay,
                                          trigger=trigger))
-    jobs.finish_rankings(spark, out, ck)
+    jobs.finish_rankings(spark, out, ck, "1 hour", "5 minutes")
     r = read_log(spark, f"{out}/rankings",
                  "window_start timestamp, window_end timestamp, product_id long, cnt long, rank int")
     return r.select("window_start", "window_end", "rank", "product_id", "cnt")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eddy.functions.time import epoch_us
+from eddy.functions.time import epoch_us, from_us, micros
 from eddy.operators.lateness import LATE, ON_TIME
 from eddy.operators.ranking import top_n_by_count
 from eddy.operators.running import Running, auto_bucket_width, running
@@ -86,11 +86,19 @@ def latest_counts(spark: SparkSession, out: str, keys: list[str], schema: str) -
 
 def ranked_when_complete(views: DataFrame, out: str, checkpoint: str, size: str, slide: str, delay: str,
                          item: str = "product_id", n: int = 3, trigger: str | None = None) -> StreamingQuery:
-    """Sliding-window counts in append mode: a window is emitted once, when the
-    watermark (max event time minus ``delay``) passes its end, and its state is
-    then dropped.  Each batch ranks the windows it completed into ``out/rankings``."""
-    counts = (views.withWatermark("ts", delay)
-              .groupBy(F.window("ts", size, slide), item).agg(F.count(F.lit(1)).alias("cnt")))
+    """Sliding-window counts in append mode, ranked once each window is complete.
+
+    Two chained stateful aggregations: rows are counted per pane (the slide),
+    a pane is emitted once the watermark (max event time minus ``delay``)
+    passes its end; the pane counts are then summed into the ``size / slide``
+    windows that contain them, and a window is emitted once, when the watermark
+    passes its end.  State of finished panes and windows is dropped, and the
+    state store holds pane counts and window sums, never one entry per row and
+    window.  Each batch ranks the windows it completed into ``out/rankings``.
+    """
+    panes = (views.withWatermark("ts", delay)
+             .groupBy(F.window("ts", slide).alias("pane"), item).agg(F.count(F.lit(1)).alias("n")))
+    counts = panes.groupBy(F.window(F.window_time("pane"), size, slide), item).agg(F.sum("n").alias("cnt"))
 
     def derive(batch: DataFrame, _bid: int):
         flat = batch.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), item, "cnt")
@@ -100,13 +108,31 @@ def ranked_when_complete(views: DataFrame, out: str, checkpoint: str, size: str,
     return with_trigger(w, trigger).start()
 
 
-def finish_rankings(spark: SparkSession, out: str, checkpoint: str, item: str = "product_id", n: int = 3) -> None:
-    """End of input: rank the windows still open in the state store (every
-    pending window fires when the input ends) and add them as a last part."""
-    state = spark.read.format("statestore").load(checkpoint)
-    count_field = state.schema["value"].dataType.fieldNames()[0]  # the count's aggregation buffer
-    flat = state.select(F.col("key.window.start").alias("window_start"), F.col("key.window.end").alias("window_end"),
-                        F.col(f"key.{item}").alias(item), F.col("value")[count_field].alias("cnt"))
+def finish_rankings(spark: SparkSession, out: str, checkpoint: str, size: str, slide: str, item: str = "product_id",
+                    n: int = 3) -> None:
+    """End of input: rank the windows not yet emitted (every pending window fires when the input ends).
+
+    Their counts are the window sums still held by the second aggregation plus
+    the pane counts still held by the first, expanded into their windows.
+    """
+    size_us, slide_us = micros(size), micros(slide)
+    states = [spark.read.format("statestore").option("operatorId", op).load(checkpoint) for op in (0, 1)]
+    # operator ids count from the sink; tell the two apart by their aggregation buffers (count vs sum)
+    buffers = [st.schema["value"].dataType.fieldNames()[0] for st in states]
+    pane_i = 0 if buffers[0] == "count" else 1
+    pane_state, window_state = states[pane_i], states[1 - pane_i]
+    pane_n, win_sum = buffers[pane_i], buffers[1 - pane_i]
+    # the state keys name each aggregation's time column "window" (the pane in the first)
+    start = F.floor(epoch_us(F.col("key.window.start")) / F.lit(slide_us)).cast("long")
+    from_panes = pane_state.select(
+        F.explode(F.sequence(start - F.lit(size_us // slide_us - 1), start)).alias("_w"),
+        F.col(f"key.{item}").alias(item), F.col("value")[pane_n].alias("cnt"))
+    from_windows = window_state.select(
+        F.floor(epoch_us(F.col("key.window.start")) / F.lit(slide_us)).cast("long").alias("_w"),
+        F.col(f"key.{item}").alias(item), F.col("value")[win_sum].alias("cnt"))
+    totals = from_panes.unionByName(from_windows).groupBy("_w", item).agg(F.sum("cnt").cast("long").alias("cnt"))
+    flat = totals.select(from_us(F.col("_w") * F.lit(slide_us)).alias("window_start"),
+                         from_us(F.col("_w") * F.lit(slide_us) + F.lit(size_us)).alias("window_end"), item, "cnt")
     top_n_by_count(flat, ["window_start"], item, n).write.mode("overwrite").parquet(f"{out}/rankings/batch_id=999999999")
 
 

@@ -299,3 +299,46 @@ def test_reconcile_matches_a_model(spark):
     rdf = spark.createDataFrame([(k, i, ts(t)) for k, i, t in right], "key string, tid string, ts timestamp")
     got = sorted(map(tuple, reconcile.reconcile(ldf, rdf, "key", "pid", "tid", tolerance="5 seconds").collect()), key=repr)
     assert got == _reconcile_model(left, right, 5.0)
+
+
+def _rise_model(readings, duration):
+    """Per sensor in (t, seq) order: rise starts a timer unless one runs, fall cancels, expiry alerts."""
+    out = []
+    by_key = {}
+    for k, v, t, s in sorted(readings, key=lambda r: (r[0], r[2], r[3])):
+        if v is not None:
+            by_key.setdefault(k, []).append((t, v))
+    for k, rows in by_key.items():
+        last, due = None, None
+        for t, v in rows:
+            if due is not None and due < t:
+                out.append((k, due))
+                due = None
+            if last is not None:
+                if v > last and due is None:
+                    due = t + duration
+                elif v < last:
+                    due = None
+            last = v
+        if due is not None:
+            out.append((k, due))
+    return sorted(out)
+
+
+def test_rising_alerts_match_a_model_across_segments(spark):
+    import random
+
+    rnd = random.Random(11)
+    readings = []
+    for s in range(500):
+        k = rnd.choice(["s1", "s2"])
+        t = round(s * 0.37 + rnd.choice([0, 0, 0.5]), 2)
+        v = rnd.choice([None, 10.0, 10.1, 10.2, 10.2, 9.9]) if rnd.random() < 0.9 else 850.0
+        readings.append((k, v, t, s))
+    df = spark.createDataFrame([(k, v, ts(t), s) for k, v, t, s in readings],
+                               "sensor string, v double, ts timestamp, seq long")
+    want = [(k, round(d, 3)) for k, d in _rise_model(readings, 1.0)]
+    for bucket in ("2 seconds", "1 day"):
+        got = sorted((r.sensor, round(secs(r.alert_ts), 3)) for r in
+                     timers.rising_alerts(df, "sensor", "v", "1 second", bucket=bucket).collect())
+        assert got == want
