@@ -10,8 +10,11 @@ from eddy.operators.timers import delayed_followups as _delayed_followups
 from eddy.operators.transforms import tokenize as _tokenize
 from eddy.operators.windows import fire_each_row
 from eddy.session import work_path
-from eddy.sources.landing import BEHAVIOR_PREFIX, KEYED_PREFIX, TEXT_PREFIX, lines_under, parse_behavior, parse_keyed
-from eddy.sources.tables import read_table
+from eddy.sources.landing import (BEHAVIOR_PREFIX, KEYED_PREFIX, TEXT_PREFIX, classify_keyed, lines_under,
+                                  parse_behavior, parse_keyed)
+from eddy.sources.tables import read_table, read_table_stream
+from eddy.streaming.jobs import parsed_rows
+from eddy.streaming.runner import await_done, read_log
 
 
 def landing(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
@@ -66,12 +69,16 @@ FROM v WHERE ok
 """
 
 
-def ingest_keyed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed ``(key, ts)`` rows from ``"key seconds"`` lines; malformed lines go to a quarantine."""
-    rows, bad = parse_keyed(landing(spark, folder, KEYED_PREFIX))
-    base = work_path(spark, "keyed_ingest")
-    bad.write.parquet(f"{base}/quarantine")
-    return rows
+def ingest_keyed_lines(spark: SparkSession, folder: str, trigger: str | None = None) -> DataFrame:
+    """Typed ``(key, ts)`` rows from ``"key seconds"`` lines read as a stream of files.
+
+    Each micro-batch writes its typed rows and its malformed lines (with path,
+    line number and text) to a table and a quarantine, once per batch id.
+    """
+    out, ck = work_path(spark, "keyed_ingest"), work_path(spark, "keyed_ingest_ck")
+    lines = classify_keyed(lines_under(read_table_stream(spark, folder, "landing_lines"), KEYED_PREFIX))
+    await_done(parsed_rows(lines, out, ck, ["path", "line_no", "key", "ts"], trigger))
+    return read_log(spark, f"{out}/rows", "path string, line_no long, key string, ts timestamp").drop("batch_id")
 
 
 # Valid keyed lines in SQL: at least two space-separated fields, the second digits-only.

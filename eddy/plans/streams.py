@@ -21,7 +21,8 @@ from eddy.sources.landing import BEHAVIOR_PREFIX, KEYED_PREFIX, TEXT_PREFIX, cla
 from eddy.sources.tables import read_table_stream
 from eddy.streaming import jobs
 from eddy.streaming.runner import await_done, read_log
-from eddy.streaming.stateful import Deadlines, FailureStreak, count_changelog, flush_pending, ordered_stream
+from eddy.streaming.stateful import (Deadlines, FailureStreak, Reconciliation, count_changelog, flush_pending,
+                                     ordered_stream)
 
 VIEW = "pv"
 
@@ -283,6 +284,44 @@ def streaming_interval_join(spark: SparkSession, folder: str, delay: str = "1 ho
     return spark.read.parquet(out)
 
 
+def ledger_events(app_rows: DataFrame, gateway_rows: DataFrame) -> DataFrame:
+    """Both ledgers as one event feed keyed by order: ``seq`` sorts shop entries first at equal
+    times, then by payment id (zero-padded) or transaction id; the value is the entry id."""
+    a = app_rows.select("order_id", "ts", F.concat(F.lit("0|"), F.lpad(F.col("payment_id").cast("string"), 20, "0")).alias("seq"),
+                        F.col("payment_id").cast("string").alias("entry"))
+    g = gateway_rows.select("order_id", "ts", F.concat(F.lit("1|"), F.col("txn_id")).alias("seq"), F.col("txn_id").alias("entry"))
+    return a.unionByName(g)
+
+
+def run_reconciliation(spark: SparkSession, events: DataFrame, delay: str = "10 minutes", tolerance: str = "5 seconds",
+                       trigger: str | None = None, out: str | None = None, checkpoint: str | None = None,
+                       finish: bool = True) -> str:
+    """Reconcile the ledger event stream per order; unmatched entries are reported when their wait ends."""
+    from eddy.functions.time import micros
+
+    out = out or work_path(spark, "reconciliation")
+    checkpoint = checkpoint or work_path(spark, "reconciliation_ck")
+    schema = "order_id long, payment_id string, txn_id string, status string"
+    machine = Reconciliation(micros(tolerance))
+    await_done(ordered_stream(events, "order_id", "entry", machine, schema, out, checkpoint, delay, trigger))
+    if finish:
+        flush_pending(spark, checkpoint, machine, schema, out)
+    return out
+
+
+def reconciliation_result(spark: SparkSession, out: str) -> DataFrame:
+    rows = read_log(spark, f"{out}/rows", "order_id long, payment_id string, txn_id string, status string")
+    return rows.select("order_id", F.col("payment_id").cast("long").alias("payment_id"), "txn_id", "status")
+
+
+def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """The shop's and the gateway's payments read as streams and matched one to one per order within 5 s;
+    every entry is reported once, unmatched ones when their wait ends."""
+    events = ledger_events(read_table_stream(spark, folder, "app_payments"),
+                           read_table_stream(spark, folder, "gateway_payments"))
+    return reconciliation_result(spark, run_reconciliation(spark, events))
+
+
 # ------------------------------------------------------------------ clicks as streams
 
 def click_count_changelog(spark: SparkSession, folder: str, trigger: str | None = None) -> DataFrame:

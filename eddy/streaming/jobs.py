@@ -45,6 +45,18 @@ def parsed_partials(lines: DataFrame, out: str, checkpoint: str, parse: Parser,
     return with_trigger(w, trigger).start()
 
 
+def parsed_rows(classified: DataFrame, out: str, checkpoint: str, columns: list[str], trigger: str | None = None) -> StreamingQuery:
+    """Write classified lines batch by batch: valid ones (``columns``) to ``out/rows``,
+    the others with ``path, line_no, line`` to ``out/quarantine``."""
+
+    def derive(batch: DataFrame, _bid: int):
+        return {"rows": batch.where(F.col("valid")).select(*columns),
+                "quarantine": batch.where(~F.col("valid")).select("path", "line_no", "line")}
+
+    w = classified.writeStream.foreachBatch(BatchLog(out, derive)).option("checkpointLocation", checkpoint)
+    return with_trigger(w, trigger).start()
+
+
 def summed(spark: SparkSession, out: str, keys: list[str], schema: str, value: str = "cnt") -> DataFrame:
     """Sum the per-batch partial counts of a ``parsed_partials`` or ``sql_partials`` job."""
     parts = read_log(spark, f"{out}/partials", schema)

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from eddy.operators.reconcile import _Matcher
 from eddy.streaming.runner import BatchLog, with_trigger
 
 NEVER = 2 ** 62
@@ -106,6 +107,36 @@ class Deadlines(OrderedMachine):
         return min(state["due"]) if state["due"] else None
 
 
+class Reconciliation(OrderedMachine):
+    """One-to-one matching of two ledgers (see ``eddy.operators.reconcile``) as an ordered machine.
+
+    Event ``seq`` is ``"<side>|<sort id>"`` and its value the entry id; a
+    waiting entry is reported unmatched once the horizon passes its wait.
+    """
+
+    def __init__(self, tolerance_us: int, names: tuple[str, str] = ("app", "gateway")):
+        self.tol = tolerance_us
+        self.names = names
+
+    def initial(self):
+        return {"pos": None, "w": [None, None]}
+
+    def release(self, key, state, events, upto):
+        m = _Matcher((key,), self.tol, *self.names)
+        m.waiting = [tuple(w) if w else None for w in state["w"]]
+        out = []
+        for t, seq, ident in events:
+            side = int(seq[0])
+            out.extend(m.process((key, t, side, ident if side == 0 else None, ident if side == 1 else None)))
+        m._expire(upto, out)
+        state["w"] = [list(w) if w else None for w in m.waiting]
+        return out
+
+    def pending_time(self, state):
+        waits = [w[0] for w in state["w"] if w]
+        return min(waits) + self.tol + 1 if waits else None
+
+
 def _after(pos, ev) -> bool:
     return pos is None or (ev[0], ev[1]) > (pos[0], pos[1])
 
@@ -188,7 +219,7 @@ def ordered_stream(events: DataFrame, key: str, value: str, machine: OrderedMach
         if not state.hasTimedOut:
             for pdf in pdfs:
                 for k, t, sq, v in zip(pdf["k"].tolist(), pdf["t"].tolist(), pdf["seq"].tolist(), pdf["v"].tolist()):
-                    new_by_key.setdefault(k, []).append([int(t), int(sq), v])
+                    new_by_key.setdefault(k, []).append([int(t), sq if isinstance(sq, str) else int(sq), v])
         wm = state.getCurrentWatermarkMs()
         upto = wm * 1000 if wm and wm > 0 else -NEVER
         rows = _advance(machine, group, new_by_key, upto)

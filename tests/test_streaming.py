@@ -112,3 +112,28 @@ def test_upsert_replay_leaves_table_unchanged(spark):
     sink(b1, 1)
     sink(b1, 1)
     assert sorted(map(tuple, sink.read(spark).collect())) == [("ann", 2), ("bob", 3), ("cy", 1)]
+
+
+def test_streaming_reconciliation_equals_batch(spark, data_dir):
+    from eddy.plans import payments
+
+    for folder in ("sf0.01", "odd"):
+        path = os.path.join(data_dir, folder)
+        got = sorted(map(tuple, streams.payment_reconciliation(spark, path).collect()), key=repr)
+        want = sorted(map(tuple, payments.payment_reconciliation(spark, path).collect()), key=repr)
+        assert got == want and len(got) > 0
+
+
+def test_reconciliation_stream_in_batches_with_waits(spark):
+    # made-up ledgers: a gateway entry 3 s after the shop, one 9 s after (no match), a retry, and a lone entry
+    app = [(1, 10, 100, ts(0)), (2, 11, 100, ts(20)), (3, 12, 100, ts(40)), (4, 12, 100, ts(42))]
+    gw = [("t1", 10, 100, "SETTLED", ts(3)), ("t2", 11, 100, "SETTLED", ts(29)), ("t3", 13, 100, "PENDING", ts(50))]
+    fa, fg = work_path(spark, "in_app"), work_path(spark, "in_gw")
+    land(spark, fa, "app_payments", [app[:2], app[2:]])
+    land(spark, fg, "gateway_payments", [gw[:1], gw[1:]])
+    events = streams.ledger_events(stream_of(spark, fa, "app_payments"), stream_of(spark, fg, "gateway_payments"))
+    out = streams.run_reconciliation(spark, events, delay="1 minute")
+    got = sorted(map(tuple, streams.reconciliation_result(spark, out).collect()), key=repr)
+    assert got == sorted([(10, 1, "t1", "app_first"), (11, 2, None, "app_unmatched"), (11, None, "t2", "gateway_unmatched"),
+                          (12, 3, None, "app_unmatched"), (12, 4, None, "app_unmatched"), (13, None, "t3", "gateway_unmatched")],
+                         key=repr)
