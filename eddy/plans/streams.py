@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.functions.time import from_us
+from eddy.functions.time import from_us, micros
+from eddy.operators.joins import as_of_filter
 from eddy.operators.ranking import top_n_by_count
 from eddy.operators.transforms import tokenize
 from eddy.operators.windows import gapped_count, sliding_count, tumbling_count
@@ -297,8 +298,6 @@ def run_reconciliation(spark: SparkSession, events: DataFrame, delay: str = "10
                        trigger: str | None = None, out: str | None = None, checkpoint: str | None = None,
                        finish: bool = True) -> str:
     """Reconcile the ledger event stream per order; unmatched entries are reported when their wait ends."""
-    from eddy.functions.time import micros
-
     out = out or work_path(spark, "reconciliation")
     checkpoint = checkpoint or work_path(spark, "reconciliation_ck")
     schema = "order_id long, payment_id string, txn_id string, status string"
@@ -324,6 +323,34 @@ def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------ clicks as streams
 
+def run_watched_clicks(spark: SparkSession, clicks: DataFrame, requests: DataFrame, trigger: str | None = None,
+                       out: str | None = None) -> str:
+    """Two connected streams: watch requests land in a control table; each micro-batch of clicks
+    keeps the clicks whose user is the one watched at the click's time, per the control table as
+    committed when the batch runs."""
+    out = out or work_path(spark, "watched_clicks")
+    control = f"{out}/control"
+    w = requests.writeStream.format("parquet").option("checkpointLocation", f"{out}/_control_ck")
+    await_done(jobs.with_trigger(w, trigger).start(control))
+
+    def derive(batch: DataFrame, _bid: int):
+        requests_so_far = batch.sparkSession.read.schema(requests.schema).parquet(control)
+        return {"rows": as_of_filter(batch, requests_so_far, "username", "ts", "ts", "seq", "username", initial="")}
+
+    w = clicks.select("seq", "username", "url", "ts").writeStream.foreachBatch(jobs.BatchLog(out, derive)).option(
+        "checkpointLocation", f"{out}/_clicks_ck")
+    await_done(jobs.with_trigger(w, trigger).start())
+    return out
+
+
+def watched_user_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks of the user named by the latest watch request at the click's time, from the click and
+    request streams."""
+    out = run_watched_clicks(spark, read_table_stream(spark, folder, "click_log"),
+                             read_table_stream(spark, folder, "watch_requests"))
+    return read_log(spark, f"{out}/rows", "seq long, username string, url string, ts timestamp").drop("batch_id")
+
+
 def click_count_changelog(spark: SparkSession, folder: str, trigger: str | None = None) -> DataFrame:
     """Clicks per user name as a per-row changelog (``+I`` then ``-U``/``+U`` pairs)."""
     out, ck = work_path(spark, "click_changelog"), work_path(spark, "click_changelog_ck")

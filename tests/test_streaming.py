@@ -137,3 +137,13 @@ def test_reconciliation_stream_in_batches_with_waits(spark):
     assert got == sorted([(10, 1, "t1", "app_first"), (11, 2, None, "app_unmatched"), (11, None, "t2", "gateway_unmatched"),
                           (12, 3, None, "app_unmatched"), (12, 4, None, "app_unmatched"), (13, None, "t3", "gateway_unmatched")],
                          key=repr)
+
+
+def test_watched_clicks_streams_equal_batch(spark, data_dir):
+    from eddy.plans import clicks
+
+    for folder in ("sf0.01", "odd"):
+        path = os.path.join(data_dir, folder)
+        got = sorted(map(tuple, streams.watched_user_clicks(spark, path).collect()), key=repr)
+        want = sorted(map(tuple, clicks.watched_user_clicks(spark, path).collect()), key=repr)
+        assert got == want and len(got) > 0
