@@ -110,3 +110,14 @@ def keyed_fold(spark: SparkSession, folder: str) -> DataFrame:
     out = _keyed_fold(o, ["order_id"], ["t", "seq"], lambda: (None, 0, None), _lifecycle_step,
                       "order_id long, pay_seq long, pay_number int, delay_us long")
     return out.select("order_id", "pay_seq", "pay_number", (F.col("delay_us") / 1e6).alias("seconds_since_create"))
+
+
+KEYED_FOLD_SQL = """
+WITH e AS (SELECT DISTINCT seq, order_id, event, epoch_us(ts) AS t FROM order_events),
+w AS (SELECT *, min(CASE WHEN event = 'create-order' THEN t END) OVER o AS first_create,
+             sum(CASE WHEN event = 'pay-order' THEN 1 ELSE 0 END) OVER o AS pay_number
+      FROM e WINDOW o AS (PARTITION BY order_id ORDER BY t, seq ROWS UNBOUNDED PRECEDING))
+SELECT order_id, seq AS pay_seq, CAST(pay_number AS INTEGER) AS pay_number,
+       (t - first_create) / 1e6 AS seconds_since_create
+FROM w WHERE event = 'pay-order'
+"""

@@ -45,6 +45,8 @@ CASES = [
     (orders.route_outputs, orders.ROUTE_OUTPUTS_SQL, ["order_events"]),
     (orders.order_payment_timeouts, orders.ORDER_PAYMENT_TIMEOUTS_SQL, ["order_events"]),
     (orders.order_deadline, orders.ORDER_DEADLINE_SQL, ["order_events"]),
+    (orders.keyed_fold, orders.KEYED_FOLD_SQL, ["order_events"]),
+    (behavior.approx_hot_items, behavior.APPROX_HOT_ITEMS_SQL, ["user_behavior"]),
     (alerts.login_failure_alerts, alerts.LOGIN_FAILURE_ALERTS_SQL, ["logins"]),
     (alerts.state_machine_alerts, alerts.STATE_MACHINE_ALERTS_SQL, ["logins"]),
     (graphs.dag_paths, graphs.DAG_PATHS_SQL, ["task_edges"]),
