@@ -136,27 +136,32 @@ def stream_as_view(spark: SparkSession, folder: str, view: str = "behavior_views
     return spark.read.parquet(out)
 
 
-# Views are first counted per 5-minute pane; only pane counts are expanded into the 12 windows holding them.
-HOP_COUNTS_SQL = """
-WITH panes AS (
-  SELECT product_id, CAST(floor(unix_micros(ts) / 300000000) AS BIGINT) AS pane, count(*) AS n
-  FROM {view} WHERE type = 'pv' GROUP BY 1, 2)
+# Views are counted per 5-minute pane in each micro-batch; only these pane counts are committed, and
+# they are expanded into the 12 hopping windows holding each pane when windows are read.
+PANE_COUNTS_SQL = """
+SELECT product_id, CAST(floor(unix_micros(ts) / 300000000) AS BIGINT) AS pane, count(*) AS n
+FROM {view} WHERE type = 'pv' GROUP BY 1, 2
+"""
+
+HOP_FROM_PANES_SQL = """
 SELECT product_id, CAST(sum(n) AS BIGINT) AS cnt, timestamp_micros(w * 300000000) AS window_start,
        timestamp_micros(w * 300000000 + 3600000000) AS window_end
-FROM panes LATERAL VIEW explode(sequence(pane - 11, pane)) t AS w
+FROM {panes} LATERAL VIEW explode(sequence(pane - 11, pane)) t AS w
 GROUP BY product_id, w
 """
 
+PANE_SCHEMA = "product_id long, pane long, n long"
+
 
 def sql_hop_view_counts(spark: SparkSession, folder: str, trigger: str | None = None) -> DataFrame:
     """SQL over the behaviour stream: views per product in 1-hour windows starting every 5 minutes."""
     out, ck = work_path(spark, "sql_hop"), work_path(spark, "sql_hop_ck")
     view = "behavior_batch"
     stream = read_table_stream(spark, folder, "user_behavior").withWatermark("ts", "5 seconds")
-    await_done(jobs.sql_partials(stream, view, HOP_COUNTS_SQL.format(view=view), out, ck, trigger))
-    counts = jobs.summed(spark, out, ["product_id", "window_start", "window_end"],
-                         "product_id long, cnt long, window_start timestamp, window_end timestamp")
-    return counts.select("product_id", "cnt", "window_start", "window_end")
+    await_done(jobs.sql_partials(stream, view, PANE_COUNTS_SQL.format(view=view), out, ck, trigger))
+    read_log(spark, f"{out}/partials", PANE_SCHEMA).createOrReplaceTempView("behavior_pane_counts")
+    return spark.sql(HOP_FROM_PANES_SQL.format(panes="behavior_pane_counts")).select(
+        "product_id", "cnt", "window_start", "window_end")
 
 
 TOP_ROWS_SQL = """
@@ -166,39 +171,61 @@ SELECT window_start, window_end, product_id, cnt, row_num FROM (
 """
 
 
+TOP_KEYS, TOP_VALUES = ["window_end", "row_num"], ["window_start", "product_id", "cnt"]
+TOP_LOG_SCHEMA = "op string, window_end timestamp, row_num int, window_start timestamp, product_id long, cnt long"
+
+
 def sql_hot_items(spark: SparkSession, folder: str, trigger: str | None = None) -> DataFrame:
-    """SQL top 3 per sliding window over the behaviour stream, published as a changelog of inserts and updates.
+    """SQL top 3 per sliding window over the behaviour stream, published as a changelog of inserts and updates."""
+    stream = read_table_stream(spark, folder, "user_behavior").withWatermark("ts", "5 seconds")
+    return sql_top_result(spark, run_sql_top(spark, stream, trigger))
 
-    Each batch adds its partial counts, re-ranks the windows it touched and
-    writes the difference to the previous ranking as ``+I``/``-U``/``+U`` rows.
-    """
-    out, ck = work_path(spark, "sql_top"), work_path(spark, "sql_top_ck")
+
+def sql_top_result(spark: SparkSession, out: str) -> DataFrame:
+    """The live ranking after applying the published changelog."""
+    final = jobs.applied_changelog(read_log(spark, f"{out}/changelog", TOP_LOG_SCHEMA), TOP_KEYS, TOP_VALUES)
+    return final.select("window_start", "window_end", "product_id", "cnt", F.col("row_num").cast("int").alias("row_num"))
+
+
+def run_sql_top(spark: SparkSession, stream: DataFrame, trigger: str | None = None, out: str | None = None,
+                checkpoint: str | None = None) -> str:
+    """Each batch commits its pane counts (SQL over the batch as a view), re-ranks the windows it
+    touched in SQL and writes the difference to the previous ranking as ``+I``/``-U``/``+U`` rows."""
+    out = out or work_path(spark, "sql_top")
+    ck = checkpoint or work_path(spark, "sql_top_ck")
     view = "behavior_top_batch"
-    count_sql = HOP_COUNTS_SQL.format(view=view)
-    keys, values = ["window_end", "row_num"], ["window_start", "product_id", "cnt"]
-    part_schema = "product_id long, cnt long, window_start timestamp, window_end timestamp"
-    log_schema = "op string, window_end timestamp, row_num int, window_start timestamp, product_id long, cnt long"
+    keys, values, log_schema = TOP_KEYS, TOP_VALUES, TOP_LOG_SCHEMA
+    log = None
 
     def derive(batch, bid):
         s = batch.sparkSession
         batch.createOrReplaceTempView(view)
-        part = s.sql(count_sql)
-        touched = part.select("window_end").distinct()
-        earlier = read_log(s, f"{out}/partials", part_schema).where(F.col("batch_id") < bid).drop("batch_id")
-        totals = earlier.join(touched, "window_end", "left_semi").unionByName(part).groupBy(
-            "product_id", "window_start", "window_end").agg(F.sum("cnt").alias("cnt"))
-        name = f"top_counts_{bid}"
-        totals.createOrReplaceTempView(name)
-        new = s.sql(TOP_ROWS_SQL.format(counts=name))
-        prev_log = read_log(s, f"{out}/changelog", log_schema).where(F.col("batch_id") < bid)
-        prev = jobs.applied_changelog(prev_log, keys, values).join(touched, "window_end", "left_semi")
-        return {"partials": part, "changelog": jobs.changelog_from_snapshots(prev, new, keys, values)}
 
-    stream = read_table_stream(spark, folder, "user_behavior").withWatermark("ts", "5 seconds")
-    w = stream.writeStream.foreachBatch(jobs.BatchLog(out, derive)).option("checkpointLocation", ck)
+        def changelog():
+            # this batch's pane counts, as just committed (small: no second pass over the batch)
+            part = s.read.schema(PANE_SCHEMA).parquet(log.part("partials", bid))
+            windows = part.select(F.explode(F.sequence(F.col("pane") - F.lit(11), F.col("pane"))).alias("w")).distinct()
+            panes = windows.select(F.explode(F.sequence(F.col("w"), F.col("w") + F.lit(11))).alias("pane")).distinct()
+            earlier = read_log(s, f"{out}/partials", PANE_SCHEMA).where(F.col("batch_id") < bid).drop("batch_id")
+            needed = earlier.join(panes, "pane", "left_semi").unionByName(part)
+            needed.createOrReplaceTempView(f"top_panes_{bid}")
+            totals = s.sql(HOP_FROM_PANES_SQL.format(panes=f"top_panes_{bid}")).join(
+                windows.select(F.timestamp_micros(F.col("w") * F.lit(300000000)).alias("window_start")), "window_start",
+                "left_semi")
+            totals.createOrReplaceTempView(f"top_counts_{bid}")
+            new = s.sql(TOP_ROWS_SQL.format(counts=f"top_counts_{bid}"))
+            touched = new.select("window_end").distinct()
+            prev_log = read_log(s, f"{out}/changelog", log_schema).where(F.col("batch_id") < bid)
+            prev = jobs.applied_changelog(prev_log, keys, values).join(touched, "window_end", "left_semi")
+            return jobs.changelog_from_snapshots(prev, new, keys, values)
+
+        return {"partials": s.sql(PANE_COUNTS_SQL.format(view=view)), "changelog": changelog}
+
+    log = jobs.BatchLog(out, derive)
+
+    w = stream.writeStream.foreachBatch(log).option("checkpointLocation", ck)
     await_done(jobs.with_trigger(w, trigger).start())
-    final = jobs.applied_changelog(read_log(spark, f"{out}/changelog", log_schema), keys, values)
-    return final.select("window_start", "window_end", "product_id", "cnt", F.col("row_num").cast("int").alias("row_num"))
+    return out
 
 
 def streaming_hot_items_top_n(spark: SparkSession, folder: str, delay: str = "1 day", trigger: str | None = None) -> DataFrame:

@@ -42,7 +42,9 @@ class BatchLog:
     """A ``foreachBatch`` function writing ``derive(batch, batch_id)`` to ``<path>/batch_id=<b>``.
 
     ``derive`` may return one frame or a dict of named frames, each written
-    under its own sub-folder (``<path>/<name>/batch_id=<b>``).
+    under its own sub-folder (``<path>/<name>/batch_id=<b>``), in order; a
+    value may also be a function returning the frame, called once the earlier
+    parts are written, so it can read them back instead of recomputing them.
     """
 
     def __init__(self, path: str, derive: Callable[[DataFrame, int], DataFrame | dict[str, DataFrame]],
@@ -55,8 +57,14 @@ class BatchLog:
         out = self.derive(batch, batch_id)
         parts = out if isinstance(out, dict) else {"": out}
         for name, df in parts.items():
-            base = f"{self.path}/{name}" if name else self.path
-            df.write.mode("overwrite").format(self.fmt).save(f"{base}/batch_id={batch_id}")
+            if callable(df):  # built only after the parts before it are written (and can read them)
+                df = df()
+            df.write.mode("overwrite").format(self.fmt).save(self.part(name, batch_id))
+
+    def part(self, name: str, batch_id: int) -> str:
+        """Folder of one named output of one batch."""
+        base = f"{self.path}/{name}" if name else self.path
+        return f"{base}/batch_id={batch_id}"
 
 
 def read_log(spark: SparkSession, path: str, schema: str | None = None, fmt: str = "parquet") -> DataFrame:

@@ -147,3 +147,22 @@ def test_watched_clicks_streams_equal_batch(spark, data_dir):
         got = sorted(map(tuple, streams.watched_user_clicks(spark, path).collect()), key=repr)
         want = sorted(map(tuple, clicks.watched_user_clicks(spark, path).collect()), key=repr)
         assert got == want and len(got) > 0
+
+
+def test_sql_top_changelog_across_batches(spark):
+    from eddy.operators.ranking import top_n_by_count
+    from eddy.operators.windows import sliding_count
+
+    rows = [(i, 1, p, 4, "pv", ts(t)) for i, (p, t) in enumerate(
+        [(7, 10), (8, 20), (9, 30), (7, 400), (9, 410), (9, 420), (8, 700), (8, 710), (8, 720), (8, 3700), (7, 20)])]
+    folder = work_path(spark, "in_top")
+    land(spark, folder, "user_behavior", [rows[:3], rows[3:6], rows[6:]])
+    out = streams.run_sql_top(spark, stream_of(spark, folder, "user_behavior"))
+    log = spark.read.parquet(f"{out}/changelog")
+    assert {r.op for r in log.select("op").distinct().collect()} >= {"+I", "-U", "+U"}
+    got = sorted(map(tuple, streams.sql_top_result(spark, out).collect()))
+    batch = spark.createDataFrame(rows, schema_of("user_behavior"))
+    counts = sliding_count(batch, ["product_id"], "ts", "1 hour", "5 minutes")
+    want = sorted(map(tuple, top_n_by_count(counts, ["window_end"], "product_id", 3, rank_col="row_num").select(
+        "window_start", "window_end", "product_id", "cnt", "row_num").collect()))
+    assert got == want
