@@ -65,14 +65,27 @@ def sliding_count(df: DataFrame, keys, ts: str, size: Duration, slide: Duration)
             .agg(F.count(F.lit(1)).alias("cnt"))
             .select(*k, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cnt")
         )
-    panes_per_window = size_us // slide_us
-    panes = df.groupBy(*k, F.floor(epoch_us(ts) / F.lit(slide_us)).cast("long").alias("_pane")).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    expanded = panes.select(
-        *k, F.explode(F.sequence(F.col("_pane") - F.lit(panes_per_window - 1), F.col("_pane"))).alias("_w"), "_n"
-    )
-    counts = expanded.groupBy(*k, "_w").agg(F.sum("_n").alias("cnt"))
+    return windows_from_panes(pane_counts(df, k, ts, slide), k, size, slide)
+
+
+def pane_counts(df: DataFrame, keys, ts: str, slide: Duration, name: str = "_n") -> DataFrame:
+    """Rows per key and pane (``_pane`` = epoch us // slide): the partial count behind sliding windows."""
+    k = _cols(keys)
+    slide_us = micros(slide)
+    return df.groupBy(*k, F.floor(epoch_us(ts) / F.lit(slide_us)).cast("long").alias("_pane")).agg(
+        F.count(F.lit(1)).alias(name))
+
+
+def windows_from_panes(panes: DataFrame, keys, size: Duration, slide: Duration, n: str = "_n") -> DataFrame:
+    """Sum pane counts (``pane_counts``, possibly several partials per pane) into the
+    ``size / slide`` windows that hold each pane: ``keys..., window_start, window_end, cnt``."""
+    k = _cols(keys)
+    size_us, slide_us = micros(size), micros(slide)
+    if size_us % slide_us:
+        raise ValueError("size must be a multiple of slide")
+    per = size_us // slide_us
+    expanded = panes.select(*k, F.explode(F.sequence(F.col("_pane") - F.lit(per - 1), F.col("_pane"))).alias("_w"), n)
+    counts = expanded.groupBy(*k, "_w").agg(F.sum(n).cast("long").alias("cnt"))
     start = F.col("_w") * F.lit(slide_us)
     return counts.select(
         *k, from_us(start).alias("window_start"), from_us(start + F.lit(size_us)).alias("window_end"), "cnt"

@@ -15,7 +15,7 @@ from eddy.functions.time import from_us, micros
 from eddy.operators.joins import as_of_filter
 from eddy.operators.ranking import top_n_by_count
 from eddy.operators.transforms import tokenize
-from eddy.operators.windows import gapped_count, sliding_count, tumbling_count
+from eddy.operators.windows import gapped_count, pane_counts, tumbling_count, windows_from_panes
 from eddy.session import work_path
 from eddy.plans.landing import BEHAVIOR_FIELDS_SQL, KEYED_FIELDS_SQL, WORD_COUNTS_SQL
 from eddy.sources.landing import BEHAVIOR_PREFIX, KEYED_PREFIX, TEXT_PREFIX, classify_behavior, classify_keyed, lines_under
@@ -54,30 +54,34 @@ def _behavior_parse(batch):
 # ------------------------------------------------------------------ behaviour CSV files as a stream
 
 def csv_sliding_view_counts(spark: SparkSession, folder: str, trigger: str | None = None) -> DataFrame:
-    """Views per product (exact string) in 1-hour windows sliding by 5 minutes, from behaviour CSV files read as a stream."""
+    """Views per product (exact string) in 1-hour windows sliding by 5 minutes, from behaviour CSV files read as a stream.
+
+    Each batch commits its views per (product, 5-minute pane); windows are summed from the panes when read.
+    """
     out, ck = work_path(spark, "csv_sliding_counts"), work_path(spark, "csv_sliding_counts_ck")
     q = jobs.parsed_partials(
         _behavior_lines(spark, folder, "5 seconds"), out, ck, _behavior_parse,
-        lambda rows: sliding_count(_views_of(rows), ["product_id"], "ts", "1 hour", "5 minutes"), trigger,
+        lambda rows: pane_counts(_views_of(rows), ["product_id"], "ts", "5 minutes"), trigger,
     )
     await_done(q)
-    return jobs.summed(spark, out, ["product_id", "window_start", "window_end"],
-                       "product_id string, window_start timestamp, window_end timestamp, cnt long")
+    panes = read_log(spark, f"{out}/partials", "product_id string, _pane long, _n long")
+    return windows_from_panes(panes, ["product_id"], "1 hour", "5 minutes").select(
+        "product_id", "window_start", "window_end", "cnt")
 
 
 def csv_hot_items_top3(spark: SparkSession, folder: str, trigger: str | None = None) -> DataFrame:
     """Top 3 viewed products per 10-minute window sliding by 2 minutes, from behaviour CSV files read as a stream.
 
-    Partial counts are committed per batch; the ranking is published to a result table.
+    Each batch commits its views per (product, 2-minute pane); the ranking is published to a result table.
     """
     out, ck = work_path(spark, "csv_hot_items"), work_path(spark, "csv_hot_items_ck")
     q = jobs.parsed_partials(
         _behavior_lines(spark, folder), out, ck, _behavior_parse,
-        lambda rows: sliding_count(_views_of(rows), ["product_id"], "ts", "10 minutes", "2 minutes"), trigger,
+        lambda rows: pane_counts(_views_of(rows), ["product_id"], "ts", "2 minutes"), trigger,
     )
     await_done(q)
-    counts = jobs.summed(spark, out, ["product_id", "window_start", "window_end"],
-                         "product_id string, window_start timestamp, window_end timestamp, cnt long")
+    panes = read_log(spark, f"{out}/partials", "product_id string, _pane long, _n long")
+    counts = windows_from_panes(panes, ["product_id"], "10 minutes", "2 minutes")
     ranked = top_n_by_count(counts, ["window_start"], "product_id", 3)
     ranked.select("window_start", "window_end", "rank", "product_id", "cnt").write.parquet(f"{out}/ranking")
     return spark.read.parquet(f"{out}/ranking")
