@@ -342,3 +342,15 @@ def test_rising_alerts_match_a_model_across_segments(spark):
         got = sorted((r.sensor, round(secs(r.alert_ts), 3)) for r in
                      timers.rising_alerts(df, "sensor", "v", "1 second", bucket=bucket).collect())
         assert got == want
+
+
+def test_throttle_chain_by_doubling_matches_single_task(spark):
+    import random
+
+    rnd = random.Random(5)
+    rows = [(rnd.randint(0, 999), ts(round(rnd.random() * 400, 3))) for _ in range(300)]
+    rows += [(5, ts(100)), (6, ts(110)), (7, ts(110.0001))]
+    df = spark.createDataFrame(rows, "n int, ts timestamp")
+    single = sorted(map(tuple, timers.throttled_stats(df, "n", "10 seconds").collect()))
+    doubled = sorted(map(tuple, timers.throttled_stats(df, "n", "10 seconds", single_task_times=0).collect()))
+    assert single == doubled and len(single) > 10
