@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eddy.functions.time import epoch_us, from_us, micros
 from eddy.operators.ranking import top_n
+from eddy.session import checkpoint_root
 
 
 def distinct_sketches(df: DataFrame, item: str, ts: str, size="1 hour", lg_k: int = 14) -> DataFrame:
@@ -54,8 +55,10 @@ def pruned_top_n(df: DataFrame, item: str, ts: str, size="1 hour", slide="5 minu
     if size_us % slide_us:
         raise ValueError("size must be a multiple of slide")
     per = size_us // slide_us
+    # pane counts feed five branches below; materialise them once in the shared checkpoint folder
+    checkpoint_root(df.sparkSession)
     panes = df.groupBy(item, F.floor(epoch_us(ts) / F.lit(slide_us)).cast("long").alias("_p")).agg(
-        F.count(F.lit(1)).alias("_n"))
+        F.count(F.lit(1)).alias("_n")).checkpoint()
     by_pane = Window.partitionBy("_p").orderBy(F.col("_n").desc(), F.col(item).cast("string"))
     ranked = panes.withColumn("_r", F.row_number().over(by_pane))
     kth = ranked.where(F.col("_r") == candidates_per_pane).select("_p", F.col("_n").alias("_kth"))

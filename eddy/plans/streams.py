@@ -28,6 +28,11 @@ from eddy.streaming.stateful import (Deadlines, FailureStreak, Reconciliation, c
 VIEW = "pv"
 
 
+def _view_name(out: str, base: str) -> str:
+    """A temporary view name unique to one run (its output folder), so runs sharing a session never clash."""
+    return f"{base}_{out.rstrip('/').rsplit('-', 1)[-1]}"
+
+
 def _landing_stream(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
     return lines_under(read_table_stream(spark, folder, "landing_lines"), prefix)
 
@@ -131,9 +136,10 @@ def _views_stream(spark, folder):
     return read_table_stream(spark, folder, "user_behavior").where(F.col("type") == F.lit(VIEW))
 
 
-def stream_as_view(spark: SparkSession, folder: str, view: str = "behavior_views") -> DataFrame:
+def stream_as_view(spark: SparkSession, folder: str, view: str | None = None) -> DataFrame:
     """Views exposed to SQL as a view with an event-time column, read back as an insert-only changelog."""
     out, ck = work_path(spark, "views_changelog"), work_path(spark, "views_changelog_ck")
+    view = view or _view_name(out, "behavior_views")
     _views_stream(spark, folder).withWatermark("ts", "5 seconds").createOrReplaceTempView(view)
     log = spark.sql(f"SELECT '+I' AS op, user_id, product_id, category_id, type, ts FROM {view}")
     await_done(log.writeStream.format("parquet").option("checkpointLocation", ck).trigger(availableNow=True).start(out))
@@ -160,11 +166,12 @@ PANE_SCHEMA = "product_id long, pane long, n long"
 def sql_hop_view_counts(spark: SparkSession, folder: str, trigger: str | None = None) -> DataFrame:
     """SQL over the behaviour stream: views per product in 1-hour windows starting every 5 minutes."""
     out, ck = work_path(spark, "sql_hop"), work_path(spark, "sql_hop_ck")
-    view = "behavior_batch"
+    view = _view_name(out, "behavior_batch")
     stream = read_table_stream(spark, folder, "user_behavior").withWatermark("ts", "5 seconds")
     await_done(jobs.sql_partials(stream, view, PANE_COUNTS_SQL.format(view=view), out, ck, trigger))
-    read_log(spark, f"{out}/partials", PANE_SCHEMA).createOrReplaceTempView("behavior_pane_counts")
-    return spark.sql(HOP_FROM_PANES_SQL.format(panes="behavior_pane_counts")).select(
+    panes = _view_name(out, "behavior_pane_counts")
+    read_log(spark, f"{out}/partials", PANE_SCHEMA).createOrReplaceTempView(panes)
+    return spark.sql(HOP_FROM_PANES_SQL.format(panes=panes)).select(
         "product_id", "cnt", "window_start", "window_end")
 
 
@@ -197,7 +204,7 @@ def run_sql_top(spark: SparkSession, stream: DataFrame, trigger: str | None = No
     touched in SQL and writes the difference to the previous ranking as ``+I``/``-U``/``+U`` rows."""
     out = out or work_path(spark, "sql_top")
     ck = checkpoint or work_path(spark, "sql_top_ck")
-    view = "behavior_top_batch"
+    view = _view_name(out, "behavior_top_batch")
     keys, values, log_schema = TOP_KEYS, TOP_VALUES, TOP_LOG_SCHEMA
     log = None
 
@@ -212,12 +219,12 @@ def run_sql_top(spark: SparkSession, stream: DataFrame, trigger: str | None = No
             panes = windows.select(F.explode(F.sequence(F.col("w"), F.col("w") + F.lit(11))).alias("pane")).distinct()
             earlier = read_log(s, f"{out}/partials", PANE_SCHEMA).where(F.col("batch_id") < bid).drop("batch_id")
             needed = earlier.join(panes, "pane", "left_semi").unionByName(part)
-            needed.createOrReplaceTempView(f"top_panes_{bid}")
-            totals = s.sql(HOP_FROM_PANES_SQL.format(panes=f"top_panes_{bid}")).join(
+            needed.createOrReplaceTempView(f"{view}_panes_{bid}")
+            totals = s.sql(HOP_FROM_PANES_SQL.format(panes=f"{view}_panes_{bid}")).join(
                 windows.select(F.timestamp_micros(F.col("w") * F.lit(300000000)).alias("window_start")), "window_start",
                 "left_semi")
-            totals.createOrReplaceTempView(f"top_counts_{bid}")
-            new = s.sql(TOP_ROWS_SQL.format(counts=f"top_counts_{bid}"))
+            totals.createOrReplaceTempView(f"{view}_counts_{bid}")
+            new = s.sql(TOP_ROWS_SQL.format(counts=f"{view}_counts_{bid}"))
             touched = new.select("window_end").distinct()
             prev_log = read_log(s, f"{out}/changelog", log_schema).where(F.col("batch_id") < bid)
             prev = jobs.applied_changelog(prev_log, keys, values).join(touched, "window_end", "left_semi")
