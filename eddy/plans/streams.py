@@ -19,9 +19,11 @@ from eddy.operators.windows import gapped_count, pane_counts, tumbling_count, wi
 from eddy.session import work_path
 from eddy.plans.landing import BEHAVIOR_FIELDS_SQL, KEYED_FIELDS_SQL, WORD_COUNTS_SQL
 from eddy.sources.landing import BEHAVIOR_PREFIX, KEYED_PREFIX, TEXT_PREFIX, classify_behavior, classify_keyed, lines_under
-from eddy.sources.tables import read_table_stream
+from eddy.sources.kafka import classify_behavior_records, line_records
+from eddy.sources.tables import read_table, read_table_stream
 from eddy.streaming import jobs
 from eddy.streaming.runner import await_done, read_log
+from eddy.streaming.upsert import UpsertByKey
 from eddy.streaming.stateful import (Deadlines, FailureStreak, Reconciliation, count_changelog, flush_pending,
                                      ordered_stream)
 
@@ -399,8 +401,6 @@ def click_count_changelog(spark: SparkSession, folder: str, trigger: str | None
 
 def upsert_user_counts(spark: SparkSession, folder: str, buckets: int = 16, trigger: str | None = None) -> DataFrame:
     """Clicks per user name merged batch by batch into a keyed table (replays leave it unchanged)."""
-    from eddy.streaming.upsert import UpsertByKey
-
     target, ck = work_path(spark, "user_counts_table"), work_path(spark, "user_counts_ck")
     clicks = read_table_stream(spark, folder, "click_log").where(F.col("username").isNotNull())
     counts = clicks.groupBy("username").agg(F.count(F.lit(1)).alias("cnt"))
@@ -498,9 +498,6 @@ def kafka_publish_behavior(spark: SparkSession, folder: str) -> DataFrame:
     ``eddy.sources.kafka.publish`` writes them to a topic when the Kafka
     connector and a broker are available.
     """
-    from eddy.sources.kafka import line_records
-    from eddy.sources.tables import read_table
-
     return line_records(lines_under(read_table(spark, folder, "landing_lines"), BEHAVIOR_PREFIX))
 
 
@@ -510,8 +507,6 @@ def run_record_top3(spark: SparkSession, records: DataFrame, out: str, checkpoin
     Unparseable records go to ``out/quarantine``; partial counts are combined and
     the ranking is written to ``out/ranking``.
     """
-    from eddy.sources.kafka import classify_behavior_records
-
     q = jobs.parsed_partials(
         classify_behavior_records(records), out, checkpoint, _behavior_parse,
         lambda rows: gapped_count(_views_of(rows), ["product_id"], "ts", "1 minute", "5 minutes"), trigger,

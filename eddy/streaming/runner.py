@@ -11,6 +11,7 @@ image), so results never depend on how the input was cut into batches.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,8 +70,6 @@ class BatchLog:
 
 def read_log(spark: SparkSession, path: str, schema: str | None = None, fmt: str = "parquet") -> DataFrame:
     """All committed parts of a ``BatchLog`` (with their ``batch_id``); empty if nothing was written."""
-    import os
-
     local = path[len("file:"):] if path.startswith("file:") else path
     if "://" not in path and not os.path.isdir(local):
         if schema is None:
