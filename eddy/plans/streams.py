@@ -312,17 +312,29 @@ def view_counts_result(spark: SparkSession, out: str) -> DataFrame:
 
 def streaming_interval_join(spark: SparkSession, folder: str, delay: str = "1 hour", trigger: str | None = None) -> DataFrame:
     """Stream-stream interval join of the ledgers: same order, gateway within 5 s of the shop time."""
-    out, ck = work_path(spark, "stream_interval"), work_path(spark, "stream_interval_ck")
-    a = read_table_stream(spark, folder, "app_payments").select("order_id", "payment_id", F.col("ts").alias("app_ts"))
-    g = read_table_stream(spark, folder, "gateway_payments").select(
-        F.col("order_id").alias("g_order_id"), "txn_id", F.col("ts").alias("gateway_ts"))
+    out = run_interval_join(spark, read_table_stream(spark, folder, "app_payments"),
+                            read_table_stream(spark, folder, "gateway_payments"), delay, trigger)
+    return spark.read.parquet(out)
+
+
+def run_interval_join(spark: SparkSession, app_rows: DataFrame, gateway_rows: DataFrame, delay: str = "1 hour",
+                      trigger: str | None = None, out: str | None = None, checkpoint: str | None = None) -> str:
+    """Pairs of the two ledger streams with equal order and gateway time within 5 s of the shop time.
+
+    Both sides carry a watermark of ``delay``, which bounds the join state; the
+    pairs go to an exactly-once file sink at ``out``.
+    """
+    out = out or work_path(spark, "stream_interval")
+    checkpoint = checkpoint or work_path(spark, "stream_interval_ck")
+    a = app_rows.select("order_id", "payment_id", F.col("ts").alias("app_ts"))
+    g = gateway_rows.select(F.col("order_id").alias("g_order_id"), "txn_id", F.col("ts").alias("gateway_ts"))
     a, g = a.withWatermark("app_ts", delay), g.withWatermark("gateway_ts", delay)
     cond = (a["order_id"] == g["g_order_id"]) & F.expr(
         "gateway_ts BETWEEN app_ts - INTERVAL 5 SECONDS AND app_ts + INTERVAL 5 SECONDS")
     pairs = a.join(g, cond, "inner").select("order_id", "payment_id", "txn_id", "app_ts", "gateway_ts")
-    w = pairs.writeStream.format("parquet").option("checkpointLocation", ck)
+    w = pairs.writeStream.format("parquet").option("checkpointLocation", checkpoint)
     await_done(jobs.with_trigger(w, trigger).start(out))
-    return spark.read.parquet(out)
+    return out
 
 
 def ledger_events(app_rows: DataFrame, gateway_rows: DataFrame) -> DataFrame:

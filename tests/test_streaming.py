@@ -166,3 +166,26 @@ def test_sql_top_changelog_across_batches(spark):
     want = sorted(map(tuple, top_n_by_count(counts, ["window_end"], "product_id", 3, rank_col="row_num").select(
         "window_start", "window_end", "product_id", "cnt", "row_num").collect()))
     assert got == want
+
+
+def test_interval_join_restart_neither_loses_nor_repeats_pairs(spark):
+    from eddy.operators.joins import interval_join
+
+    app = [(i, 100 + i % 7, 50, ts(i * 3)) for i in range(40)]
+    gw = [(f"t{i:03d}", 100 + i % 7, 50, "SETTLED", ts(i * 3 + (i % 5) - 2)) for i in range(40)]
+    fa, fg = work_path(spark, "ij_app"), work_path(spark, "ij_gw")
+    out, ck = work_path(spark, "ij_out"), work_path(spark, "ij_ck")
+    land(spark, fa, "app_payments", [app[:20]])
+    land(spark, fg, "gateway_payments", [gw[:15]])
+    streams.run_interval_join(spark, stream_of(spark, fa, "app_payments"), stream_of(spark, fg, "gateway_payments"),
+                              "1 hour", out=out, checkpoint=ck)
+    land(spark, os.path.join(fa, "more"), "app_payments", [app[20:]])
+    land(spark, os.path.join(fg, "more"), "gateway_payments", [gw[15:]])
+    streams.run_interval_join(spark, stream_of(spark, fa, "app_payments"), stream_of(spark, fg, "gateway_payments"),
+                              "1 hour", out=out, checkpoint=ck)
+    got = sorted(map(tuple, spark.read.parquet(out).collect()))
+    a = spark.createDataFrame(app, schema_of("app_payments")).select("order_id", "payment_id", F.col("ts").alias("app_ts"))
+    g = spark.createDataFrame(gw, schema_of("gateway_payments")).select("order_id", "txn_id", F.col("ts").alias("gateway_ts"))
+    want = sorted(map(tuple, interval_join(a, g, "order_id", "app_ts", "gateway_ts").select(
+        "order_id", "payment_id", "txn_id", "app_ts", "gateway_ts").collect()))
+    assert got == want and len(want) > 10
