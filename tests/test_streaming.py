@@ -189,3 +189,39 @@ def test_interval_join_restart_neither_loses_nor_repeats_pairs(spark):
     want = sorted(map(tuple, interval_join(a, g, "order_id", "app_ts", "gateway_ts").select(
         "order_id", "payment_id", "txn_id", "app_ts", "gateway_ts").collect()))
     assert got == want and len(want) > 10
+
+
+def test_partial_counts_resume_and_replay(spark):
+    from eddy.operators.windows import tumbling_count
+    from eddy.sources.landing import classify_keyed, parse_keyed
+    from eddy.streaming import jobs
+    from eddy.streaming.runner import BatchLog
+
+    # made-up landed lines, some malformed on purpose
+    lines = [("landing/keyed/f1", i + 1, f"{k} {1772409600 + i * 3}") for i, k in enumerate("aabacbbca")]
+    lines += [("landing/keyed/f2", 1, "a  5"), ("landing/keyed/f2", 2, ""), ("landing/keyed/f2", 3, "b 1772409601 x")]
+    folder, out, ck = work_path(spark, "in_lines"), work_path(spark, "line_counts"), work_path(spark, "line_counts_ck")
+
+    def run():
+        stream = classify_keyed(stream_of(spark, folder, "landing_lines"))
+        q = jobs.parsed_partials(stream, out, ck, lambda b: (b.where("valid").select("path", "line_no", "key", "ts"),
+                                                             b.where("NOT valid").select("path", "line_no", "line")),
+                                 lambda rows: tumbling_count(rows, ["key"], "ts", "10 seconds"))
+        streams.await_done(q)
+
+    land(spark, folder, "landing_lines", [lines[:5]])
+    run()
+    land(spark, os.path.join(folder, "later"), "landing_lines", [lines[5:]])
+    run()
+    got = sorted(map(tuple, jobs.summed(spark, out, ["key", "window_start", "window_end"],
+                                        "key string, window_start timestamp, window_end timestamp, cnt long").collect()))
+    rows, bad = parse_keyed(spark.createDataFrame(lines, schema_of("landing_lines")))
+    want = sorted(map(tuple, tumbling_count(rows, ["key"], "ts", "10 seconds").collect()))
+    assert got == want
+    assert spark.read.parquet(f"{out}/quarantine").count() == bad.count() == 2
+
+    log = BatchLog(work_path(spark, "replay"), lambda b, _i: b)
+    part = spark.createDataFrame([(1,), (2,)], "x int")
+    log(part, 7)
+    log(part, 7)
+    assert spark.read.parquet(log.path).count() == 2
