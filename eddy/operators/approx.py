@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eddy.functions.time import epoch_us, from_us, micros
-from eddy.operators.ranking import top_n
+from eddy.operators.ranking import top_n, top_n_by_count
+from eddy.operators.windows import windows_from_panes
 from eddy.session import checkpoint_root
 
 
@@ -62,6 +63,13 @@ def pruned_top_n(df: DataFrame, item: str, ts: str, size="1 hour", slide="5 minu
     kth = ranked.where(F.col("_r") == candidates_per_pane).select("_p", F.col("_n").alias("_kth"))
     cand_panes = ranked.where(F.col("_r") <= candidates_per_pane)
 
+    widest = panes.groupBy("_p").agg(F.count(F.lit(1)).alias("_c")).agg(F.max("_c")).first()[0]
+    if widest is None or widest <= candidates_per_pane:
+        # every item of every pane is a candidate: pruning cannot remove anything, count exactly
+        exact_counts = windows_from_panes(panes.withColumnRenamed("_p", "_pane"), [item], size, slide)
+        ranked_all = top_n_by_count(exact_counts, ["window_start"], item, n)
+        return ranked_all.select("window_start", "window_end", "rank", item, F.col("cnt").cast("double").alias("cnt_estimate"))
+
     def windows_of(d):
         return d.withColumn("_w", F.explode(F.sequence(F.col("_p") - F.lit(per - 1), F.col("_p"))))
 
