@@ -10,11 +10,11 @@ from eddy.operators.timers import delayed_followups as _delayed_followups
 from eddy.operators.transforms import tokenize as _tokenize
 from eddy.operators.windows import fire_each_row
 from eddy.session import work_path
-from eddy.sources.landing import (BEHAVIOR_PREFIX, KEYED_PREFIX, TEXT_PREFIX, classify_keyed, lines_under,
-                                  parse_behavior, parse_keyed)
+from eddy.sources.landing import (BEHAVIOR_PREFIX, KEYED_PREFIX, TEXT_PREFIX, classify_behavior, classify_keyed,
+                                  lines_under, parse_keyed, read_typed, write_typed_and_quarantine)
 from eddy.sources.tables import read_table, read_table_stream
-from eddy.streaming.jobs import parsed_rows
-from eddy.streaming.runner import await_done, read_log
+from eddy.streaming.jobs import parsed_rows, parsed_rows_result
+from eddy.streaming.runner import await_done
 
 
 def landing(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
@@ -45,11 +45,10 @@ def ingest_behavior_csv(spark: SparkSession, folder: str) -> DataFrame:
 
     Both tables are written under the work folder; the typed table is returned.
     """
-    rows, bad = parse_behavior(landing(spark, folder, BEHAVIOR_PREFIX))
-    base = work_path(spark, "behavior_ingest")
-    rows.write.parquet(f"{base}/typed")
-    bad.write.parquet(f"{base}/quarantine")
-    return spark.read.parquet(f"{base}/typed")
+    columns = ["path", "line_no", "user_id", "product_id", "category_id", "type", "ts"]
+    typed, _ = write_typed_and_quarantine(classify_behavior(landing(spark, folder, BEHAVIOR_PREFIX)),
+                                          work_path(spark, "behavior_ingest"), columns)
+    return read_typed(spark, typed, columns)
 
 
 # Valid behaviour lines in SQL: five comma fields (trailing empties dropped), digits-only time.
@@ -78,7 +77,8 @@ def ingest_keyed_lines(spark: SparkSession, folder: str, trigger: str | None = N
     out, ck = work_path(spark, "keyed_ingest"), work_path(spark, "keyed_ingest_ck")
     lines = classify_keyed(lines_under(read_table_stream(spark, folder, "landing_lines"), KEYED_PREFIX))
     await_done(parsed_rows(lines, out, ck, ["path", "line_no", "key", "ts"], trigger))
-    return read_log(spark, f"{out}/rows", "path string, line_no long, key string, ts timestamp").drop("batch_id")
+    rows = parsed_rows_result(spark, out, "path string, line_no long, key string, ts timestamp, line string")
+    return rows.select("path", "line_no", "key", "ts")
 
 
 # Valid keyed lines in SQL: at least two space-separated fields, the second digits-only.

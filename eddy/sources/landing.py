@@ -81,6 +81,27 @@ def parse_keyed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split_valid(classify_keyed(lines), ["path", "line_no", "key", "ts"])
 
 
+def write_typed_and_quarantine(classified: DataFrame, path: str, columns: list[str]) -> tuple[str, str]:
+    """Write classified lines in one pass: valid ones (``columns``) under ``<path>/table=typed``,
+    the others (``path, line_no, line``) under ``<path>/table=quarantine``.
+
+    Returns the two folders.  One write over the lines means the landed text is
+    scanned once, not once per output table.
+    """
+    keep = list(dict.fromkeys([*columns, "path", "line_no", "line"]))
+    out = classified.select(*keep, F.when(F.col("valid"), F.lit("typed")).otherwise(F.lit("quarantine")).alias("table"))
+    out.write.mode("errorifexists").partitionBy("table").parquet(path)
+    return f"{path}/table=typed", f"{path}/table=quarantine"
+
+
+def read_typed(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
+    return spark.read.parquet(folder).select(*columns)
+
+
+def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(folder).select("path", "line_no", "line")
+
+
 def split_valid(classified: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
     """Split classified lines into typed rows and the quarantine ``(path, line_no, line)``."""
     rows = classified.where(F.col("valid")).select(*columns)

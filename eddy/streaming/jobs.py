@@ -46,17 +46,25 @@ def parsed_partials(lines: DataFrame, out: str, checkpoint: str, parse: Parser,
 
 
 def parsed_rows(classified: DataFrame, out: str, checkpoint: str, columns: list[str], trigger: str | None = None) -> StreamingQuery:
-    """Write classified lines batch by batch: valid ones (``columns``) to ``out/rows``,
-    the others with ``path, line_no, line`` to ``out/quarantine``."""
+    """Write classified lines batch by batch, in one pass per batch: valid ones (``columns``)
+    under ``out/rows/batch_id=<b>/table=typed``, the others with ``path, line_no, line`` under
+    ``.../table=quarantine``."""
 
-    def derive(batch: DataFrame, _bid: int):
-        return {"rows": batch.where(F.col("valid")).select(*columns),
-                "quarantine": batch.where(~F.col("valid")).select("path", "line_no", "line")}
+    def write(batch: DataFrame, bid: int) -> None:
+        keep = list(dict.fromkeys([*columns, "path", "line_no", "line"]))
+        tagged = batch.select(*keep, F.when(F.col("valid"), F.lit("typed")).otherwise(F.lit("quarantine")).alias("table"))
+        tagged.write.mode("overwrite").partitionBy("table").parquet(f"{out}/rows/batch_id={bid}")
 
-    w = classified.writeStream.foreachBatch(BatchLog(out, derive)).option("checkpointLocation", checkpoint)
+    w = classified.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return with_trigger(w, trigger).start()
 
 
+def parsed_rows_result(spark: SparkSession, out: str, schema: str, table: str = "typed") -> DataFrame:
+    """The ``typed`` rows (or the ``quarantine``) written by ``parsed_rows``, all batches."""
+    rows = read_log(spark, f"{out}/rows", f"{schema}, table string")
+    return rows.where(F.col("table") == F.lit(table)).drop("table", "batch_id")
+
+
 def summed(spark: SparkSession, out: str, keys: list[str], schema: str, value: str = "cnt") -> DataFrame:
     """Sum the per-batch partial counts of a ``parsed_partials`` or ``sql_partials`` job."""
     parts = read_log(spark, f"{out}/partials", schema)

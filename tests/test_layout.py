@@ -33,3 +33,16 @@ def test_shards_follow_the_rule(spark, data_dir):
     back = spark.read.parquet(path)
     assert back.where((F.col("n") % 3) != F.col("shard")).count() == 0
     assert back.count() == df.count()
+
+
+def test_one_pass_ingest_splits_every_line(spark, data_dir):
+    from eddy.sources.landing import (BEHAVIOR_PREFIX, classify_behavior, lines_under, read_quarantine, read_typed,
+                                      write_typed_and_quarantine)
+
+    for folder in ("sf0.01", "odd"):
+        lines = lines_under(read_table(spark, os.path.join(data_dir, folder), "landing_lines"), BEHAVIOR_PREFIX)
+        cols = ["path", "line_no", "user_id", "product_id", "category_id", "type", "ts"]
+        typed, quarantine = write_typed_and_quarantine(classify_behavior(lines), work_path(spark, "ingest"), cols)
+        t, q = read_typed(spark, typed, cols), read_quarantine(spark, quarantine)
+        assert t.count() + q.count() == lines.count() and q.count() > 0
+        assert t.where(F.col("ts").isNull()).count() == 0
