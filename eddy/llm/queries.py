@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm import hosts, packing, simhash, tokens, urls
+from eddy.llm import decontamination, hosts, lines, packing, simhash, tokens, toxicity, urls
 from eddy.llm.tables import read
 
 #: Which sites a crawl takes; the longest fitting rule wins.
@@ -43,3 +43,29 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with nearly equal fingerprints."""
     found = simhash.near_duplicates(read(spark, folder, "documents"))
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def held_out(remainder: int, of: int):
+    """Rows kept from training, by a checksum of their ``doc_id``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == remainder
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labelled ones."""
+    docs = read(spark, folder, "documents")
+    model = toxicity.fit(docs, read(spark, folder, "labels").where(~held_out(1, 3)))
+    return toxicity.score(docs, model).select("doc_id", held_out(1, 3).alias("held_out"), "score", "predicted", "offending")
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in 13-word passages of benchmark items."""
+    index = decontamination.build_index(read(spark, folder, "documents"))
+    found = decontamination.overlap(index, read(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def boilerplate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the lines whose template recurs across the corpus."""
+    return lines.drop_recurring(read(spark, folder, "documents").select("doc_id", "text"), counted_as="n_dropped")
