@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm import decontamination, hosts, lines, packing, simhash, tokens, toxicity, urls
+from eddy.llm import classlm, decontamination, hosts, lines, packing, simhash, tokens, toxicity, urls
 from eddy.llm.tables import read
 
 #: Which sites a crawl takes; the longest fitting rule wins.
@@ -69,3 +69,10 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def boilerplate_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the lines whose template recurs across the corpus."""
     return lines.drop_recurring(read(spark, folder, "documents").select("doc_id", "text"), counted_as="n_dropped")
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Likelihood of every document under a class-based model learned from six sevenths of them."""
+    docs = read(spark, folder, "documents")
+    found = classlm.score(docs, classlm.fit(docs.where(~held_out(2, 7))))
+    return found.select("doc_id", held_out(2, 7).alias("held_out"), *found.columns[1:])
