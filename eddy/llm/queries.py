@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm import classlm, decontamination, hosts, lines, packing, simhash, tokens, toxicity, urls
+from eddy.llm import classlm, decontamination, hosts, lines, packing, repeats, simhash, tokens, toxicity, urls
 from eddy.llm.tables import read
 
 #: Which sites a crawl takes; the longest fitting rule wins.
@@ -76,3 +76,11 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     found = classlm.score(docs, classlm.fit(docs.where(~held_out(2, 7))))
     return found.select("doc_id", held_out(2, 7).alias("held_out"), *found.columns[1:])
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without the passages of 200 bytes that occur elsewhere."""
+    found = repeats.remove_repeats(read(spark, folder, "documents"))
+    size = F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x[1] - x[0])
+    return found.select(
+        "doc_id", "n_bytes", size.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
