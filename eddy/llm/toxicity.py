@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import exp
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -105,39 +106,63 @@ def _train(bags: pa.Table, size: int, steps: int = 300, rate: float = 0.1, decay
     return w[:-1], w[-1]
 
 
+def judge(model: tuple[dict[bytes, float], float]) -> Callable[[bytes], tuple[float, list[str]]]:
+    """A function from a text to its noisy-or score and the sentences that alone are likelier toxic than not."""
+    weights, bias = model
+
+    class Known(dict):
+        def __missing__(self, word: bytes) -> float:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[word] = found = sum(weights.get(e, 0.0) for e in evidence(word))
+            return found
+
+    weight = Known().__getitem__
+
+    def judged(text: bytes) -> tuple[float, list[str]]:
+        clean, offending = 1.0, []
+        for sentence in SENTENCE_END.split(text):
+            s = bias + sum(map(weight, plain_words(sentence)))
+            toxic = 1 / (1 + exp(-s)) if s > -700 else 0.0
+            clean *= 1 - toxic
+            if toxic > 0.5:
+                offending.append(sentence.decode().strip())
+        return 1 - clean, offending
+
+    return judged
+
+
 def score(docs: DataFrame, model: tuple[dict[bytes, float], float], threshold: float = 0.7) -> DataFrame:
     """``doc_id, score, predicted, offending`` for every row of ``docs`` (``doc_id``, ``text``).
 
     ``score`` is the noisy-or over all sentences, ``predicted`` 1 from
-    ``threshold`` on, and ``offending`` lists the sentences of a toxic document
-    that alone are likelier toxic than not.  A null text scores as an empty one;
-    repeated rows are scored each; other columns are ignored.
+    ``threshold`` on, and ``offending`` lists the offending sentences of such a
+    document.  A null text scores as an empty one; repeated rows are scored each;
+    other columns are ignored.
     """
-    weights, bias = model
     schema = pa.schema([("doc_id", pa.int64()), ("score", pa.float64()), ("predicted", pa.int32()), ("offending", pa.list_(pa.string()))])
 
     def scored(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        class Known(dict):
-            def __missing__(self, word: bytes) -> float:
-                if len(self) >= REMEMBERED:
-                    self.clear()
-                self[word] = found = sum(weights.get(e, 0.0) for e in evidence(word))
-                return found
-
-        weight = Known().__getitem__
+        judged = judge(model)
 
         def rows() -> Iterator[tuple]:
             for part in parts:
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1)):
-                    clean, offending = 1.0, []
-                    for sentence in SENTENCE_END.split(text.as_py()):
-                        s = bias + sum(map(weight, plain_words(sentence)))
-                        toxic = 1 / (1 + exp(-s)) if s > -700 else 0.0
-                        clean *= 1 - toxic
-                        if toxic > 0.5:
-                            offending.append(sentence.decode().strip())
-                    yield doc_id, 1 - clean, int(1 - clean >= threshold), offending if 1 - clean >= threshold else []
+                    toxic, offending = judged(text.as_py())
+                    yield doc_id, toxic, int(toxic >= threshold), offending if toxic >= threshold else []
 
         return batches(rows(), schema, 2_000)
 
     return docs.select("doc_id", utf8().alias("text")).mapInArrow(scored, "doc_id long, score double, predicted int, offending array<string>")
+
+
+def keep_clean(docs: DataFrame, model: tuple[dict[bytes, float], float], threshold: float = 0.7) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, whole and without a shuffle."""
+
+    @F.pandas_udf("double")
+    def toxic(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        judged = judge(model)
+        for part in parts:
+            yield pd.Series([judged(text)[0] for text in part], dtype=float)
+
+    return docs.where(toxic(utf8()) < threshold)
