@@ -29,7 +29,7 @@ from eddy.llm.simhash import whole_groups
 from eddy.llm.tables import stage, utf8
 
 SYMBOLS = 5  # of a passage of the minimum length
-GRAM = 32  # bytes hashed together to group stretches
+GRAM = 64  # bytes hashed together to group stretches
 LONGEST = 160  # starts of passages in one stretch
 CHUNK = 400_000  # bytes hashed or starts sorted at once
 FACTORS = [np.uint64(0x9E3779B97F4A7C15 + 2 * 0x632BE59BD9B4E019 * k & 0xFFFFFFFFFFFFFFFF | 1) for k in range(8)]
