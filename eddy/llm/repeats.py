@@ -31,7 +31,8 @@ from eddy.llm.tables import stage, utf8
 SYMBOLS = 5  # of a passage of the minimum length
 GRAM = 64  # bytes hashed together to group stretches
 LONGEST = 160  # starts of passages in one stretch
-CHUNK = 400_000  # bytes hashed or starts sorted at once
+CHUNK = 400_000  # bytes hashed at once
+SORTED = 60_000  # starts sorted at once, unless one group of stretches has more
 FACTORS = [np.uint64(0x9E3779B97F4A7C15 + 2 * 0x632BE59BD9B4E019 * k & 0xFFFFFFFFFFFFFFFF | 1) for k in range(8)]
 
 
@@ -123,7 +124,7 @@ def joint_transform(symbols: np.ndarray, names: np.ndarray, folder: str) -> tupl
     def written(kind: str, step: int, size: int, dtype: type) -> np.ndarray:
         return np.memmap(f"{folder}/{kind}-{step % 2}", dtype, "w+", shape=(size,))
 
-    transform, shared, named = written("bwt", 0, documents, np.uint64), written("lcp", 0, documents, np.int8), written("names", 0, documents, np.int64)
+    transform, shared, named = written("bwt", 0, documents, np.uint64), written("lcp", 0, documents, np.int8), written("names", 0, documents, np.int32)
     named[:] = -1
     latest = np.arange(documents)  # place of each document's longest suffix so far
     for step in range(1, rounds + 1):
@@ -145,7 +146,7 @@ def joint_transform(symbols: np.ndarray, names: np.ndarray, folder: str) -> tupl
         latest[active] = place[latest[active]]
         fresh[latest[active]] = True
         size = len(fresh)
-        new_transform, new_shared, new_named = (written(k, step, size, t) for k, t in (("bwt", np.uint64), ("lcp", np.int8), ("names", np.int64)))
+        new_transform, new_shared, new_named = (written(k, step, size, t) for k, t in (("bwt", np.uint64), ("lcp", np.int8), ("names", np.int32)))
         new_transform[~fresh] = transform
         new_named[~fresh] = named
         new_named[latest[active]] = names[step - 1, active]
@@ -201,7 +202,7 @@ def repeated_ranges(strings: DataFrame, length: int) -> DataFrame:
         for group in whole_groups(parts):
             held.append(group)
             size += int(group[3].sum())
-            if size > CHUNK:
+            if size > SORTED:
                 yield ranges(*map(np.concatenate, zip(*held)))
                 held, size = [], 0
         if held:
