@@ -13,18 +13,22 @@ What a partition leaves of a queue, less than one turn, is packed by best fit.
 
 from __future__ import annotations
 
+import json
 import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from eddy.llm.tables import batches, stage, utf8
 
@@ -42,32 +46,58 @@ PIECES = pa.schema([
 PIECES_DDL = "doc_id long, source string, start long, length long, ids_crc32 long, doc_tokens long, part long, turn long, turn_offset long, turn_length long"
 
 
+def byte_ranks(model: str) -> dict[bytes, int]:
+    """Token bytes and ids of a byte-level vocabulary numbered in the order of its merges; else nothing."""
+    parts = json.loads(model)
+    vocabulary, merges = parts["model"].get("vocab", {}), parts["model"].get("merges", [])
+    pairs = (tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in merges)
+    byte_level = (parts.get("pre_tokenizer") or {}).get("type") == "ByteLevel" and not parts.get("normalizer")
+    if not byte_level or any(vocabulary.get(a + b) != 256 + k for k, (a, b) in enumerate(pairs)):
+        return {}
+    # printable Latin-1 characters stand for their own byte, and those from 256 on for the others
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = (b for b in range(256) if b not in set(shown))
+    byte = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
+    added = {t["content"] for t in parts.get("added_tokens", [])}
+    return {bytes(byte[c] for c in token): k for token, k in vocabulary.items() if token not in added}
+
+
 class WordIds(dict):
     """Token ids (little-endian unsigned 32-bit) of a text, each word encoded once.
 
     A byte-level pre-tokenizer always splits before a space that follows another
     character than white space, so the parts between those places are independent.
+    Plain words are encoded by their byte pairs alone; words with special tokens
+    or rare scripts go through the whole tokenizer.
     """
 
     CUT = re.compile(r"(?<=\S)(?= )")
+    SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
     def __init__(self, model: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.no_padding()
-        self.tokenizer.no_truncation()
+        self.model, ranks = model, byte_ranks(model)
+        self.special = [t["content"] for t in json.loads(model).get("added_tokens", [])]
+        self.pairs = tiktoken.Encoding("words", pat_str=self.SPLIT, mergeable_ranks=ranks, special_tokens={}) if ranks else None
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        whole = Tokenizer.from_str(self.model)
+        whole.no_padding()
+        whole.no_truncation()
+        return whole
+
+    def __missing__(self, word: str) -> bytes:
+        if self.pairs and (word.isascii() or max(word) < "\u0250") and not any(s in word for s in self.special):
+            ids = self.pairs.encode_ordinary(word)
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[word] = found = np.array(ids, "<u4").tobytes()
+        return found
 
     def ids(self, text: str) -> bytes:
-        words = self.CUT.split(text)
-        new = [w for w in set(words) if w not in self]
-        if new:
-            if len(self) + len(new) > REMEMBERED:
-                self.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
-        return b"".join(map(self.__getitem__, words))
+        return b"".join(map(self.__getitem__, self.CUT.split(text)))
 
 
 def cut_turns(docs: DataFrame, tokenizer_file: str, turn: int, end_id: int) -> DataFrame:
