@@ -20,7 +20,7 @@ from eddy.llm.tables import stage, utf8
 from eddy.llm.words import plain_words
 
 #: Words of a block; one longer document makes a block of its own.
-BLOCK = 500_000
+BLOCK = 200_000
 #: Positions left free between two documents, so that no match spans both.
 GAP = 1_000
 #: Bytes of benchmark text sent to the tasks at once; a larger benchmark is searched in several parts.
@@ -59,7 +59,7 @@ def build_index(docs: DataFrame) -> DataFrame:
             yield block()
 
     ddl = "doc_ids array<long>, doc_words array<int>, terms array<binary>, counts array<int>, positions binary"
-    return stage(docs.select("doc_id", utf8().alias("text")).mapInArrow(build, ddl), "word-index")
+    return stage(docs.select("doc_id", utf8().alias("text")).mapInArrow(build, ddl), "word-index", "zstd")
 
 
 def phrases(items: list[tuple[str | None, bytes]], size: int) -> dict[tuple[bytes, ...], set[str]]:

@@ -15,15 +15,16 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
+def stage(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 
     The written table cuts the lineage: later steps survive lost executors
-    without recomputing it, and may read it several times.
+    without recomputing it, and may read it several times.  For values of
+    megabytes, ``zstd`` spares the memory outside the heap that ``snappy`` takes.
     """
     spark = df.sparkSession
     path = work_path(spark, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 
