@@ -12,7 +12,7 @@ from eddy.operators.joins import as_of_filter
 from eddy.operators.transforms import fan_out
 from eddy.operators.windows import fire_periodic, session_count as _session_count, tumbling_count
 from eddy.session import work_path
-from eddy.sources.tables import read_table
+from eddy.sources.tables import declared_source, read_table
 
 
 def clicks(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,7 +156,7 @@ def sql_ddl_user_counts(spark: SparkSession, folder: str) -> DataFrame:
     src, sink = f"clicks_src_{name}", f"user_counts_{name}"
     spark.sql(
         f"CREATE TEMPORARY VIEW {src} (username STRING, url STRING) USING parquet "
-        f"OPTIONS (path '{folder}', pathGlobFilter 'click_log.parquet')"
+        f"OPTIONS ({declared_source(spark, folder, 'click_log')})"
     )
     spark.sql(f"CREATE TABLE {sink} (username STRING, cnt BIGINT) USING parquet LOCATION '{sink_path}'")
     spark.sql(f"INSERT INTO {sink} SELECT username, COUNT(username) FROM {src} GROUP BY username")

@@ -24,7 +24,7 @@ def route_outputs(spark: SparkSession, folder: str) -> DataFrame:
     tagged = tag_outputs(orders(spark, folder), F.col("event").isin(CREATE, PAY, MODIFY))
     path = work_path(spark, "order_routes")
     write_outputs(tagged, path)
-    return spark.read.parquet(path).select("seq", "order_id", "user_id", "event", "ts", "output")
+    return spark.read.schema(tagged.schema).parquet(path).select("seq", "order_id", "user_id", "event", "ts", "output")
 
 
 ROUTE_OUTPUTS_SQL = """
@@ -45,7 +45,7 @@ def order_payment_timeouts(spark: SparkSession, folder: str) -> DataFrame:
                  "event_ts")
     path = work_path(spark, "order_timeouts")
     write_outputs(m, path, tag="status")
-    return spark.read.parquet(path).select("order_id", "create_seq", "create_ts", "status", "event_ts")
+    return spark.read.schema(m.schema).parquet(path).select("order_id", "create_seq", "create_ts", "status", "event_ts")
 
 
 # One row per distinct event (copies share seq), then the next event of the order.

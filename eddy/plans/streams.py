@@ -20,7 +20,7 @@ from eddy.session import work_path
 from eddy.plans.landing import BEHAVIOR_FIELDS_SQL, KEYED_FIELDS_SQL, WORD_COUNTS_SQL
 from eddy.sources.landing import BEHAVIOR_PREFIX, KEYED_PREFIX, TEXT_PREFIX, classify_behavior, classify_keyed, lines_under
 from eddy.sources.kafka import classify_behavior_records, line_records
-from eddy.sources.tables import read_table, read_table_stream
+from eddy.sources.tables import declared_source, read_table, read_table_stream
 from eddy.streaming import jobs
 from eddy.streaming.runner import await_done, read_log
 from eddy.streaming.upsert import UpsertByKey
@@ -28,6 +28,8 @@ from eddy.streaming.stateful import (Deadlines, FailureStreak, Reconciliation, c
                                      ordered_stream)
 
 VIEW = "pv"
+#: Delay for which no row is too late.  State then covers the whole stream; name the real disorder to bound it.
+NEVER_LATE = "3650 days"
 
 
 def _view_name(out: str, base: str) -> str:
@@ -241,7 +243,7 @@ def run_sql_top(spark: SparkSession, stream: DataFrame, trigger: str | None = No
     return out
 
 
-def streaming_hot_items_top_n(spark: SparkSession, folder: str, delay: str = "1 day", trigger: str | None = None) -> DataFrame:
+def streaming_hot_items_top_n(spark: SparkSession, folder: str, delay: str = NEVER_LATE, trigger: str | None = None) -> DataFrame:
     """Top 3 per 1-hour window sliding by 5 minutes, each window ranked once it is complete.
 
     ``delay`` is the disorder tolerated before a window counts as complete; at
@@ -310,14 +312,14 @@ def view_counts_result(spark: SparkSession, out: str) -> DataFrame:
 
 # ------------------------------------------------------------------ payments as streams
 
-def streaming_interval_join(spark: SparkSession, folder: str, delay: str = "1 hour", trigger: str | None = None) -> DataFrame:
+def streaming_interval_join(spark: SparkSession, folder: str, delay: str = NEVER_LATE, trigger: str | None = None) -> DataFrame:
     """Stream-stream interval join of the ledgers: same order, gateway within 5 s of the shop time."""
     out = run_interval_join(spark, read_table_stream(spark, folder, "app_payments"),
                             read_table_stream(spark, folder, "gateway_payments"), delay, trigger)
     return spark.read.parquet(out)
 
 
-def run_interval_join(spark: SparkSession, app_rows: DataFrame, gateway_rows: DataFrame, delay: str = "1 hour",
+def run_interval_join(spark: SparkSession, app_rows: DataFrame, gateway_rows: DataFrame, delay: str = NEVER_LATE,
                       trigger: str | None = None, out: str | None = None, checkpoint: str | None = None) -> str:
     """Pairs of the two ledger streams with equal order and gateway time within 5 s of the shop time.
 
@@ -490,7 +492,7 @@ def sql_ddl_windowed_user_counts(spark: SparkSession, folder: str, trigger: str
     src, sink, view = f"timed_clicks_{tag}", f"windowed_user_counts_{tag}", f"timed_clicks_batch_{tag}"
     out, ck = work_path(spark, "sql_windowed"), work_path(spark, "sql_windowed_ck")
     spark.sql(f"CREATE TABLE {src} (username STRING, url STRING, ts TIMESTAMP) USING parquet "
-              f"OPTIONS (path '{folder}', pathGlobFilter 'click_log.parquet')")
+              f"OPTIONS ({declared_source(spark, folder, 'click_log')})")
     spark.sql(f"CREATE TABLE {sink} (username STRING, window_start TIMESTAMP, window_end TIMESTAMP, cnt BIGINT) "
               f"USING parquet LOCATION '{work_path(spark, 'sql_windowed_sink')}'")
     stream = spark.sql(f"SELECT * FROM STREAM({src}) WATERMARK ts DELAY OF INTERVAL 3 SECONDS")

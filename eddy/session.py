@@ -59,6 +59,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in whatever store it lies."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = hadoop.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.exists(hadoop) and store.getFileStatus(hadoop).isDirectory()
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared work folder for one run of a job."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from eddy.session import is_folder
+
 SCHEMAS: dict[str, str] = {
     "user_behavior": "seq bigint, user_id bigint, product_id bigint, category_id bigint, type string, ts timestamp",
     "landing_lines": "path string, line_no bigint, line string",
@@ -42,13 +44,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The same feed read as a stream of files.
 
-    The folder may hold other tables, so the reader is pointed at the folder
-    with a file-name filter (a streaming file source needs a directory).
+    The table may be one file or a folder of part files.  A streaming source
+    takes a single file only by a pattern, hence the one-letter class.
     """
-    reader = spark.readStream.schema(schema_of(name)).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema_of(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{table_path(folder, name)[:-1]}[t]")
+
+
+def declared_source(spark: SparkSession, folder: str, name: str) -> str:
+    """The ``OPTIONS`` of a feed declared in SQL, be it one file or a folder of part files."""
+    path = table_path(folder, name)
+    return f"path '{path}'" if is_folder(spark, path) else f"path '{folder}', pathGlobFilter '{name}.parquet'"
 
 
 def read_stream_dir(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -11,14 +11,12 @@ image), so results never depend on how the input was cut into batches.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-DEFAULT_TRIGGER = "10 seconds"
-DEFAULT_TIMEOUT_S = 1800
+from eddy.session import is_folder
 
 
 def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWriter:
@@ -28,12 +26,9 @@ def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWri
     return writer.trigger(processingTime=trigger)
 
 
-def await_done(query: StreamingQuery, timeout_s: int = DEFAULT_TIMEOUT_S) -> StreamingQuery:
-    """Wait for an ``availableNow`` run to finish; re-raise its failure."""
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_s} s")
+def await_done(query: StreamingQuery) -> StreamingQuery:
+    """Wait until the query ends, however long it runs; re-raise its failure."""
+    query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
     return query
@@ -70,8 +65,7 @@ class BatchLog:
 
 def read_log(spark: SparkSession, path: str, schema: str | None = None, fmt: str = "parquet") -> DataFrame:
     """All committed parts of a ``BatchLog`` (with their ``batch_id``); empty if nothing was written."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in path and not os.path.isdir(local):
+    if not is_folder(spark, path):
         if schema is None:
             raise FileNotFoundError(path)
         return spark.createDataFrame([], f"{schema}, batch_id int")

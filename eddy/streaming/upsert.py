@@ -10,11 +10,11 @@ same totals again and leaves the table unchanged.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eddy.session import is_folder
+
 
 class UpsertByKey:
     def __init__(self, path: str, key: str, buckets: int = 16):
@@ -25,15 +25,11 @@ class UpsertByKey:
     def _bucket(self):
         return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int").alias("bucket")
 
-    def _exists(self) -> bool:
-        local = self.path[len("file:"):] if self.path.startswith("file:") else self.path
-        return "://" in self.path or os.path.isdir(os.path.join(local, "table"))
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         updates = batch.select("*", self._bucket())
         staged = f"{self.path}/staging/batch_id={batch_id}"
-        if self._exists():
+        if is_folder(spark, f"{self.path}/table"):
             current = spark.read.parquet(f"{self.path}/table")
             touched = updates.select("bucket").distinct()
             keep = current.join(touched, "bucket", "left_semi").join(
@@ -42,8 +38,7 @@ class UpsertByKey:
         else:
             merged = updates
         merged.write.mode("overwrite").parquet(staged)
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        spark.read.parquet(staged).write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/table")
+        spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(f"{self.path}/table")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The target table without its bucket column."""
