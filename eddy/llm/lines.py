@@ -8,7 +8,8 @@ template, and any other is a variable field too.  Lines whose template recurs in
 many documents are dropped.
 
 Copies of a document aren't boilerplate.  Each document is known by the smallest
-hash among its lines, which copies share, and counts once with all its copies.
+hash among its long lines (half as long as the longest, or more), which copies
+share and notices seldom belong to, and it counts once with all its copies.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ DIGITS = b"0123456789"
 
 
 def parse(docs: DataFrame, depth: int) -> DataFrame:
-    """Every line with a token: its place, leaf and masked tokens, and its document's smallest line hash."""
+    """Every line with a token: its place, leaf and masked tokens, and the hash its document is known by."""
     schema = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("line", pa.int32()), ("leaf", pa.int64()),
                         ("masked_hash", pa.int64()), ("document", pa.int64()), ("masked", pa.string())])
 
@@ -48,7 +49,8 @@ def parse(docs: DataFrame, depth: int) -> DataFrame:
                             tokens = [FIELD if t.translate(None, DIGITS) != t else t for t in tokens]
                         masked = b" ".join(tokens)
                         found.append((k, signed(b"%d " % len(tokens) + b" ".join(tokens[:depth])), signed(masked), masked))
-                    document = min((x[2] for x in found), default=0)
+                    longest = max((len(x[3]) for x in found), default=0)
+                    document = min((x[2] for x in found if 2 * len(x[3]) >= longest), default=0)
                     for k, leaf, masked_hash, masked in found:
                         yield doc_id, text_hash, k, leaf, masked_hash, document, masked.decode()
 
