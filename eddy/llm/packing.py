@@ -62,16 +62,13 @@ def byte_ranks(model: str) -> dict[bytes, int]:
     return {bytes(byte[c] for c in token): k for token, k in vocabulary.items() if token not in added}
 
 
-class WordIds(dict):
-    """Token ids (little-endian unsigned 32-bit) of a text, each word encoded once.
+class Encoder:
+    """Token ids (little-endian unsigned 32-bit) of a word.
 
-    A byte-level pre-tokenizer always splits before a space that follows another
-    character than white space, so the parts between those places are independent.
     Plain words are encoded by their byte pairs alone; words with special tokens
-    or rare scripts go through the whole tokenizer.
+    or rare scripts go through the whole tokenizer, loaded when first needed.
     """
 
-    CUT = re.compile(r"(?<=\S)(?= )")
     SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
     def __init__(self, model: str):
@@ -86,18 +83,47 @@ class WordIds(dict):
         whole.no_truncation()
         return whole
 
-    def __missing__(self, word: str) -> bytes:
+    def __call__(self, word: str) -> bytes:
         if self.pairs and (word.isascii() or max(word) < "\u0250") and not any(s in word for s in self.special):
             ids = self.pairs.encode_ordinary(word)
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return np.array(ids, "<u4").tobytes()
+
+
+class Remembered(dict):
+    """Ids of words met so far, each with ``before`` in front."""
+
+    def __init__(self, encode: Encoder, before: str = ""):
+        self.encode, self.before = encode, before
+
+    def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        self[word] = found = np.array(ids, "<u4").tobytes()
+        self[word] = found = self.encode(self.before + word)
         return found
 
-    def ids(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, self.CUT.split(text)))
+
+class TextIds:
+    """Token ids of a text, each word encoded once.
+
+    A byte-level pre-tokenizer always splits before a space that follows another
+    character than white space, so the parts between those places are
+    independent.  Where no space stands inside white space, every space is one.
+    """
+
+    CUT = re.compile(r"(?<=\S)(?= )")
+    INSIDE = re.compile(r"\s (?:\s|$)")
+
+    def __init__(self, model: str):
+        encode = Encoder(model)
+        self.whole, self.spaced = Remembered(encode), Remembered(encode, " ")
+
+    def __call__(self, text: str) -> bytes:
+        if self.INSIDE.search(text):
+            return b"".join(map(self.whole.__getitem__, self.CUT.split(text)))
+        first, *others = text.split(" ")
+        return self.whole[first] + b"".join(map(self.spaced.__getitem__, others))
 
 
 def cut_turns(docs: DataFrame, tokenizer_file: str, turn: int, end_id: int) -> DataFrame:
@@ -105,7 +131,7 @@ def cut_turns(docs: DataFrame, tokenizer_file: str, turn: int, end_id: int) -> D
     model, end = Path(tokenizer_file).read_text(), np.array([end_id], "<u4").tobytes()
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part_id = WordIds(model), TaskContext.get().partitionId()
+        ids_of, part_id = TextIds(model), TaskContext.get().partitionId()
         queues: dict[str, list] = {}  # source: turns cut so far, tokens in the open turn, its pieces
 
         def closed(source: str, queue: list) -> Iterator[tuple]:
@@ -117,7 +143,7 @@ def cut_turns(docs: DataFrame, tokenizer_file: str, turn: int, end_id: int) -> D
         def rows() -> Iterator[tuple]:
             for part in parts:
                 for doc_id, source, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), part.column(2)):
-                    ids = memoryview(words.ids(text.as_py()) + end)
+                    ids = memoryview(ids_of(text.as_py()) + end)
                     total, start = len(ids) // 4, 0
                     queue = queues.setdefault(source, [0, 0, []])
                     while start < total:

@@ -14,7 +14,6 @@ from collections.abc import Callable, Iterator
 from math import exp
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +29,7 @@ VOCABULARY = 4_096
 #: Standard errors by which the labels' rates of a word must differ for it to count as evidence.
 SIGNIFICANT = 5.0
 #: Words whose weight one scoring task remembers.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 
 
 def evidence(word: bytes) -> list[bytes]:
@@ -159,10 +158,10 @@ def score(docs: DataFrame, model: tuple[dict[bytes, float], float], threshold: f
 def keep_clean(docs: DataFrame, model: tuple[dict[bytes, float], float], threshold: float = 0.7) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``, whole and without a shuffle."""
 
-    @F.pandas_udf("double")
-    def toxic(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def toxic(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         judged = judge(model)
         for part in parts:
-            yield pd.Series([judged(text)[0] for text in part], dtype=float)
+            yield pa.array((judged(text.as_py())[0] for text in part), pa.float64())
 
     return docs.where(toxic(utf8()) < threshold)
