@@ -3,10 +3,11 @@ operators decide (ties, equal times, repeats, empty words)."""
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from eddy.operators import aggregates, joins, lateness, patterns, ranking, reconcile, timers, transforms, windows
-from eddy.operators.graph import CycleError, dag_paths
+from eddy.operators.graph import dag_paths
 
 
 def ts(seconds):
@@ -102,17 +103,20 @@ def test_top_n_ties_by_text(spark):
 
 
 def test_interval_join_inclusive_bounds(spark):
-    left = spark.createDataFrame([("k", ts(10))], "key string, lt timestamp")
-    right = spark.createDataFrame([("k", ts(t)) for t in (2, 5, 8, 12, 15, 22)], "key string, rt timestamp")
-    got = sorted(secs(r.rt) for r in joins.interval_join(left, right, "key", "lt", "rt", "-5 seconds", "5 seconds").collect())
-    assert got == [5, 8, 12, 15]
+    left = spark.createDataFrame([("tram", ts(300)), ("ferry", ts(304))], "key string, lt timestamp")
+    right = spark.createDataFrame(
+        [("tram", ts(294.999)), ("tram", ts(295)), ("tram", ts(300)), ("tram", ts(305)), ("tram", ts(305.001)), ("ferry", ts(299))],
+        "key string, rt timestamp")
+    got = sorted((r.key, secs(r.rt)) for r in joins.interval_join(left, right, "key", "lt", "rt", "-5 seconds", "5 seconds").collect())
+    assert got == [("ferry", 299), ("tram", 295), ("tram", 300), ("tram", 305)]
 
 
 def test_window_join_same_window_only(spark):
-    left = spark.createDataFrame([("1", ts(2)), ("1", ts(6)), ("2", ts(13))], "key string, lt timestamp")
-    right = spark.createDataFrame([("1", ts(2)), ("1", ts(8)), ("2", ts(12))], "key string, rt timestamp")
+    # the closest pair (59.9 and 60) lies in two windows, the furthest one (60 and 64.9) in one
+    left = spark.createDataFrame([("lamp", ts(59.9)), ("lamp", ts(60)), ("desk", ts(61))], "key string, lt timestamp")
+    right = spark.createDataFrame([("lamp", ts(60)), ("lamp", ts(64.9)), ("lamp", ts(65)), ("sofa", ts(61))], "key string, rt timestamp")
     got = sorted((r.key, secs(r.lt), secs(r.rt)) for r in joins.window_join(left, right, "key", "lt", "rt").collect())
-    assert got == [("1", 2, 2), ("1", 6, 8), ("2", 13, 12)]
+    assert got == [("lamp", 60, 60), ("lamp", 60, 64.9)]
 
 
 def test_as_of_filter(spark):
@@ -125,16 +129,12 @@ def test_as_of_filter(spark):
 
 
 def test_dag_paths_and_cycles(spark):
-    edges = spark.createDataFrame([("A", "B"), ("A", "C"), ("B", "D"), ("B", "E"), ("C", "D"), ("C", "E"), ("A", "B")],
-                                  "src string, dst string")
-    got = sorted(r.path for r in dag_paths(edges).collect())
-    assert got == ["A => B => D", "A => B => E", "A => C => D", "A => C => E"]
-    cyclic = spark.createDataFrame([("A", "B"), ("B", "C"), ("C", "B"), ("X", "Y"), ("Y", "X")], "src string, dst string")
-    try:
+    edges = [("fetch", "clean"), ("clean", "train"), ("clean", "report"), ("survey", "report"), ("clean", "train"), ("report", "mail")]
+    got = sorted(r.path for r in dag_paths(spark.createDataFrame(edges, "src string, dst string")).collect())
+    assert got == ["fetch => clean => report => mail", "fetch => clean => train", "survey => report => mail"]
+    cyclic = spark.createDataFrame([("start", "p"), ("p", "q"), ("q", "r"), ("r", "p"), ("loop", "back"), ("back", "loop")], "src string, dst string")
+    with pytest.raises(Exception, match="(?i)cycle"):
         dag_paths(cyclic).collect()
-        raise AssertionError("a cycle must fail the job")
-    except (CycleError, Exception) as e:
-        assert "cycle" in str(e).lower()
 
 
 def _late_input(spark, times):
@@ -182,12 +182,15 @@ def _logins(spark, rows):
 
 
 def test_three_failures(spark):
-    df = _logins(spark, [("u1", "fail", 1), ("u1", "fail", 2), ("u2", "success", 3), ("u1", "fail", 4), ("u1", "fail", 5)])
+    # made-up logins: ann fails four times with bo's attempts between, bo is saved by a success
+    df = _logins(spark, [
+        ("ann", "success", 100), ("bo", "fail", 102), ("ann", "fail", 110), ("bo", "fail", 111), ("ann", "fail", 125), ("bo", "success", 126),
+        ("ann", "fail", 140), ("bo", "fail", 141), ("ann", "fail", 190), ("ann", "success", 200), ("ann", "fail", 201)])
     fail = F.col("outcome") == "fail"
     m = patterns.adjacent_matches(df, "user", [fail, fail, fail]).collect()
-    assert sorted((secs(r.ts_1), secs(r.ts_2), secs(r.ts_3)) for r in m) == [(1, 2, 4), (2, 4, 5)]
+    assert sorted((secs(r.ts_1), secs(r.ts_2), secs(r.ts_3)) for r in m) == [(110, 125, 140), (125, 140, 190)]
     alerts = patterns.consecutive_failure_alerts(df, "user", "outcome", "fail", "success").collect()
-    assert sorted(secs(r.ts) for r in alerts) == [4, 5]
+    assert sorted(secs(r.ts) for r in alerts) == [140, 190]
 
 
 def _orders(spark, rows):
@@ -196,34 +199,24 @@ def _orders(spark, rows):
 
 
 def test_order_timeouts_and_deadlines(spark):
-    df = _orders(spark, [("o1", "create-order", 1), ("o2", "create-order", 2), ("o1", "pay-order", 3)])
-    c3 = sorted((r.order_id, r.status, secs(r.event_ts)) for r in
-                patterns.followed_within(df, "order_id", "event", "create-order", "pay-order").collect())
-    assert c3 == [("o1", "matched", 3), ("o2", "timeout", 7)]
-    c4 = sorted((r.order_id, r.status, secs(r.event_ts)) for r in
-                patterns.deadlines(df, "order_id", "event", "create-order", "pay-order").collect())
-    assert c4 == [("o1", "closed", 3), ("o2", "timeout", 7)]
-    for events, want3, want4 in [
-        ([("o", "create-order", 1), ("o", "other", 2), ("o", "pay-order", 3)], [], [("closed", 3)]),
-        ([("o", "create-order", 1), ("o", "pay-order", 6)], [("timeout", 6)], [("closed", 6)]),
-        ([("o", "create-order", 1), ("o", "pay-order", 9)], [("timeout", 6)], [("closed", 9), ("timeout", 6)]),
-    ]:
-        d = _orders(spark, events)
-        got3 = sorted((r.status, secs(r.event_ts)) for r in
-                      patterns.followed_within(d, "order_id", "event", "create-order", "pay-order").collect())
-        got4 = sorted((r.status, secs(r.event_ts)) for r in
-                      patterns.deadlines(d, "order_id", "event", "create-order", "pay-order").collect())
-        assert got3 == sorted(want3) and got4 == sorted(want4)
+    create, pay = "create-order", "pay-order"
+    df = _orders(spark, [
+        ("quick", create, 100), ("changed", create, 101), ("exact", create, 102), ("changed", "gift-wrap", 103), ("quick", pay, 104),
+        ("changed", pay, 105), ("exact", pay, 107), ("slow", create, 110), ("never", create, 111), ("slow", pay, 119)])
+    followed = sorted((r.order_id, r.status, secs(r.event_ts)) for r in patterns.followed_within(df, "order_id", "event", create, pay).collect())
+    assert followed == [("exact", "timeout", 107), ("never", "timeout", 116), ("quick", "matched", 104), ("slow", "timeout", 115)]
+    deadlines = sorted((r.order_id, r.status, secs(r.event_ts)) for r in patterns.deadlines(df, "order_id", "event", create, pay).collect())
+    assert deadlines == [("changed", "closed", 105), ("exact", "closed", 107), ("never", "timeout", 116),
+                         ("quick", "closed", 104), ("slow", "closed", 119), ("slow", "timeout", 115)]
 
 
 def test_reconcile_with_and_without_tolerance(spark):
-    left = spark.createDataFrame([("k1", "a1", ts(1)), ("k2", "a2", ts(2))], "key string, pid string, ts timestamp")
-    right = spark.createDataFrame([("k1", "g1", ts(3)), ("k3", "g3", ts(4)), ("k2", "g2", ts(1000))],
-                                  "key string, tid string, ts timestamp")
+    left = spark.createDataFrame([("rent", "a1", ts(50)), ("phone", "a2", ts(70)), ("water", "a3", ts(90))], "key string, pid string, ts timestamp")
+    right = spark.createDataFrame([("phone", "g1", ts(40)), ("rent", "g2", ts(54)), ("tax", "g3", ts(80))], "key string, tid string, ts timestamp")
     strict = sorted((r.key, r.status) for r in reconcile.reconcile(left, right, "key", "pid", "tid").collect())
-    assert strict == [("k1", "left_first"), ("k2", "left_unmatched"), ("k2", "right_unmatched"), ("k3", "right_unmatched")]
+    assert strict == [("phone", "left_unmatched"), ("phone", "right_unmatched"), ("rent", "left_first"), ("tax", "right_unmatched"), ("water", "left_unmatched")]
     loose = sorted((r.key, r.status) for r in reconcile.reconcile(left, right, "key", "pid", "tid", tolerance=None).collect())
-    assert loose == [("k1", "left_first"), ("k2", "left_first"), ("k3", "right_unmatched")]
+    assert loose == [("phone", "right_first"), ("rent", "left_first"), ("tax", "right_unmatched"), ("water", "left_unmatched")]
 
 
 def test_detectors_agree_across_bucket_sizes(spark):
