@@ -34,9 +34,12 @@ class _Matcher(KeyedProcessor):
         self.names = (left, right)
         self.waiting: list = [None, None]  # per side: (t, id)
 
-    def _unmatched(self, side, ident):
+    def _unmatched(self, side, ident, decided):
         left_id, right_id = (ident, None) if side == 0 else (None, ident)
-        return (self.key[0], left_id, right_id, f"{self.names[side]}_unmatched")
+        return (self.key[0], left_id, right_id, f"{self.names[side]}_unmatched", decided)
+
+    def _wait_end(self, start):
+        return None if self.tol is None else start + self.tol
 
     def _expire(self, t, out):
         if self.tol is None:
@@ -44,7 +47,7 @@ class _Matcher(KeyedProcessor):
         for side in (0, 1):
             w = self.waiting[side]
             if w is not None and t - w[0] > self.tol:
-                out.append(self._unmatched(side, w[1]))
+                out.append(self._unmatched(side, w[1], self._wait_end(w[0])))
                 self.waiting[side] = None
 
     def process(self, row):
@@ -56,26 +59,28 @@ class _Matcher(KeyedProcessor):
         other = self.waiting[1 - side]
         if other is not None:
             left_id, right_id = (ident, other[1]) if side == 0 else (other[1], ident)
-            out.append((self.key[0], left_id, right_id, f"{self.names[1 - side]}_first"))
+            out.append((self.key[0], left_id, right_id, f"{self.names[1 - side]}_first", t))
             self.waiting[1 - side] = None
             return out
         mine = self.waiting[side]
         if mine is not None:
-            out.append(self._unmatched(side, mine[1]))
+            out.append(self._unmatched(side, mine[1], t))
         self.waiting[side] = (t, ident)
         return out
 
     def finish(self):
-        return [self._unmatched(s, w[1]) for s, w in enumerate(self.waiting) if w is not None]
+        return [self._unmatched(s, w[1], self._wait_end(w[0])) for s, w in enumerate(self.waiting) if w is not None]
 
 
 def reconcile(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str, ts: str = "ts",
-              tolerance="5 seconds", names: tuple[str, str] = ("left", "right")) -> DataFrame:
+              tolerance="5 seconds", names: tuple[str, str] = ("left", "right"),
+              decided: str | None = None) -> DataFrame:
     """Match ``left`` and ``right`` rows one to one per ``key`` (see module notes).
 
     ``tolerance=None`` never expires a waiting row.  Output: ``key, left_id,
     right_id, status`` with status ``<name>_first`` (the named side waited) or
-    ``<name>_unmatched``.
+    ``<name>_unmatched``; ``decided`` names a further column with the time at
+    which the outcome was known (null for a wait that never ends).
     """
     tol = None if tolerance is None else micros(tolerance)
     l_type = left.schema[left_id].dataType.simpleString()
@@ -96,7 +101,8 @@ def reconcile(left: DataFrame, right: DataFrame, key: str, left_id: str, right_i
     if tol is not None:
         both = session_ids(both.withColumn("_ts", from_us(F.col("_t"))), key, "_ts", tol + 1).drop("_ts")
         keys = [key, "_sid"]
-    schema = f"{key} {k_type}, _lid string, _rid string, status string"
+    schema = f"{key} {k_type}, _lid string, _rid string, status string, _decided long"
     out = ordered_scan(both, keys, ["_t", "_side", "_lsort", "_rsort"], lambda k: _Matcher(k, tol, *names), schema,
                        columns=[*keys, "_t", "_side", "_lid", "_rid"])
-    return out.select(key, F.col("_lid").cast(l_type).alias(left_id), F.col("_rid").cast(r_type).alias(right_id), "status")
+    return out.select(key, F.col("_lid").cast(l_type).alias(left_id), F.col("_rid").cast(r_type).alias(right_id), "status",
+                      *([from_us(F.col("_decided")).alias(decided)] if decided else []))

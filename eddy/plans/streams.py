@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.functions.time import from_us, micros
 from eddy.operators.joins import as_of_filter
+from eddy.operators.patterns import consecutive_failure_alerts, deadlines
 from eddy.operators.ranking import top_n_by_count
+from eddy.operators.reconcile import reconcile
 from eddy.operators.transforms import tokenize
 from eddy.operators.windows import gapped_count, pane_counts, tumbling_count, windows_from_panes
 from eddy.session import work_path
@@ -22,10 +23,9 @@ from eddy.sources.landing import BEHAVIOR_PREFIX, KEYED_PREFIX, TEXT_PREFIX, cla
 from eddy.sources.kafka import classify_behavior_records, line_records
 from eddy.sources.tables import declared_source, read_table, read_table_stream
 from eddy.streaming import jobs
+from eddy.streaming.revisions import revised, standing
 from eddy.streaming.runner import await_done, read_log
 from eddy.streaming.upsert import UpsertByKey
-from eddy.streaming.stateful import (Deadlines, FailureStreak, Reconciliation, count_changelog, flush_pending,
-                                     ordered_stream)
 
 VIEW = "pv"
 #: Delay for which no row is too late.  State then covers the whole stream; name the real disorder to bound it.
@@ -339,32 +339,33 @@ def run_interval_join(spark: SparkSession, app_rows: DataFrame, gateway_rows: Da
     return out
 
 
+RECONCILED = "order_id long, payment_id long, txn_id string, status string, decided_at timestamp"
+
+
 def ledger_events(app_rows: DataFrame, gateway_rows: DataFrame) -> DataFrame:
-    """Both ledgers as one event feed keyed by order: ``seq`` sorts shop entries first at equal
-    times, then by payment id (zero-padded) or transaction id; the value is the entry id."""
-    a = app_rows.select("order_id", "ts", F.concat(F.lit("0|"), F.lpad(F.col("payment_id").cast("string"), 20, "0")).alias("seq"),
-                        F.col("payment_id").cast("string").alias("entry"))
-    g = gateway_rows.select("order_id", "ts", F.concat(F.lit("1|"), F.col("txn_id")).alias("seq"), F.col("txn_id").alias("entry"))
+    """Both ledgers as one event feed keyed by order; ``shop`` tells whose entry it is."""
+    a = app_rows.select("order_id", "ts", F.lit(True).alias("shop"), "payment_id", F.lit(None).cast("string").alias("txn_id"))
+    g = gateway_rows.select("order_id", "ts", F.lit(False).alias("shop"), F.lit(None).cast("long").alias("payment_id"), "txn_id")
     return a.unionByName(g)
 
 
-def run_reconciliation(spark: SparkSession, events: DataFrame, delay: str = "10 minutes", tolerance: str = "5 seconds",
-                       trigger: str | None = None, out: str | None = None, checkpoint: str | None = None,
-                       finish: bool = True) -> str:
-    """Reconcile the ledger event stream per order; unmatched entries are reported when their wait ends."""
+def run_reconciliation(spark: SparkSession, events: DataFrame, tolerance: str = "5 seconds", trigger: str | None = None,
+                       out: str | None = None, checkpoint: str | None = None) -> str:
+    """Reconcile the ledger event stream per order; entries may arrive in any order and however late."""
     out = out or work_path(spark, "reconciliation")
     checkpoint = checkpoint or work_path(spark, "reconciliation_ck")
-    schema = "order_id long, payment_id string, txn_id string, status string"
-    machine = Reconciliation(micros(tolerance))
-    await_done(ordered_stream(events, "order_id", "entry", machine, schema, out, checkpoint, delay, trigger))
-    if finish:
-        flush_pending(spark, checkpoint, machine, schema, out)
+
+    def matched(ledgers: DataFrame) -> DataFrame:
+        return reconcile(ledgers.where("shop"), ledgers.where("NOT shop"), "order_id", "payment_id", "txn_id", "ts",
+                         tolerance, ("app", "gateway"), decided="decided_at")
+
+    await_done(revised(events, "order_id", matched, out, checkpoint, trigger=trigger))
     return out
 
 
-def reconciliation_result(spark: SparkSession, out: str) -> DataFrame:
-    rows = read_log(spark, f"{out}/rows", "order_id long, payment_id string, txn_id string, status string")
-    return rows.select("order_id", F.col("payment_id").cast("long").alias("payment_id"), "txn_id", "status")
+def reconciliation_result(spark: SparkSession, out: str, ended: bool = True) -> DataFrame:
+    """Matches and unmatched entries; unless the input has ``ended``, only entries whose wait is over."""
+    return standing(spark, out, RECONCILED, None if ended else "decided_at").drop("decided_at")
 
 
 def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -408,7 +409,7 @@ def watched_user_clicks(spark: SparkSession, folder: str) -> DataFrame:
 def click_count_changelog(spark: SparkSession, folder: str, trigger: str | None = None) -> DataFrame:
     """Clicks per user name as a per-row changelog (``+I`` then ``-U``/``+U`` pairs)."""
     out, ck = work_path(spark, "click_changelog"), work_path(spark, "click_changelog_ck")
-    await_done(count_changelog(read_table_stream(spark, folder, "click_log"), "username", "seq", out, ck, trigger))
+    await_done(jobs.count_changelog(read_table_stream(spark, folder, "click_log"), "username", "seq", out, ck, trigger))
     return read_log(spark, f"{out}/rows", "seq long, op string, username string, cnt long").select(
         "seq", "op", "username", "cnt")
 
@@ -424,23 +425,20 @@ def upsert_user_counts(spark: SparkSession, folder: str, buckets: int = 16, trig
     return sink.read(spark)
 
 
-# ------------------------------------------------------------------ ordered detectors on streams
+# ------------------------------------------------------------------ detectors on streams
 
-def run_state_machine(spark: SparkSession, logins: DataFrame, delay: str = "10 minutes", trigger: str | None = None,
-                      out: str | None = None, checkpoint: str | None = None, finish: bool = True) -> str:
-    """The login state machine over a login stream; with ``finish`` the pending events are released at the end."""
+def run_state_machine(spark: SparkSession, logins: DataFrame, trigger: str | None = None, out: str | None = None,
+                      checkpoint: str | None = None) -> str:
+    """The login state machine over a login stream."""
     out = out or work_path(spark, "login_machine")
     checkpoint = checkpoint or work_path(spark, "login_machine_ck")
-    schema = "user_id long, seq long, t long"
-    await_done(ordered_stream(logins, "user_id", "outcome", FailureStreak(), schema, out, checkpoint, delay, trigger))
-    if finish:
-        flush_pending(spark, checkpoint, FailureStreak(), schema, out)
+    await_done(revised(logins, "user_id", lambda e: consecutive_failure_alerts(e, "user_id", "outcome", "fail", "success"),
+                       out, checkpoint, trigger=trigger))
     return out
 
 
 def state_machine_result(spark: SparkSession, out: str) -> DataFrame:
-    rows = read_log(spark, f"{out}/rows", "user_id long, seq long, t long")
-    return rows.select("user_id", "seq", from_us(F.col("t")).alias("ts"))
+    return standing(spark, out, "user_id long, seq long, ts timestamp")
 
 
 def streaming_state_machine_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -448,21 +446,24 @@ def streaming_state_machine_alerts(spark: SparkSession, folder: str) -> DataFram
     return state_machine_result(spark, run_state_machine(spark, read_table_stream(spark, folder, "logins")))
 
 
-def run_order_deadlines(spark: SparkSession, orders: DataFrame, delay: str = "10 minutes", trigger: str | None = None,
-                        out: str | None = None, checkpoint: str | None = None, finish: bool = True) -> str:
-    """Order deadlines over an order-event stream; with ``finish`` every pending deadline fires at the end."""
+def run_order_deadlines(spark: SparkSession, orders: DataFrame, trigger: str | None = None, out: str | None = None,
+                        checkpoint: str | None = None) -> str:
+    """Payments and missed 5-second deadlines over an order-event stream."""
     out = out or work_path(spark, "order_deadlines")
     checkpoint = checkpoint or work_path(spark, "order_deadlines_ck")
-    schema = "order_id long, status string, t long"
-    await_done(ordered_stream(orders, "order_id", "event", Deadlines(), schema, out, checkpoint, delay, trigger))
-    if finish:
-        flush_pending(spark, checkpoint, Deadlines(), schema, out)
+
+    def judged(events: DataFrame) -> DataFrame:
+        found = deadlines(events, "order_id", "event", "create-order", "pay-order", "5 seconds")
+        return found.withColumn("status", F.when(F.col("status") == "closed", "paid").otherwise(F.col("status")))
+
+    # an event bears on deadlines up to 5 s after it, and these on events up to 5 s before them
+    await_done(revised(orders, "order_id", judged, out, checkpoint, reach="10 seconds", trigger=trigger))
     return out
 
 
-def order_deadline_result(spark: SparkSession, out: str) -> DataFrame:
-    rows = read_log(spark, f"{out}/rows", "order_id long, status string, t long")
-    return rows.select("order_id", "status", from_us(F.col("t")).alias("event_ts"))
+def order_deadline_result(spark: SparkSession, out: str, ended: bool = True) -> DataFrame:
+    """Paid and timed-out orders; unless the input has ``ended``, only deadlines that time has passed."""
+    return standing(spark, out, "order_id long, status string, event_ts timestamp", None if ended else "event_ts")
 
 
 def streaming_order_deadline(spark: SparkSession, folder: str) -> DataFrame:

@@ -216,6 +216,31 @@ def changelog_from_snapshots(prev: DataFrame, new: DataFrame, keys: list[str], v
     return ins.unionByName(before).unionByName(after).unionByName(gone)
 
 
+def count_changelog(stream: DataFrame, key: str, order: str, out: str, checkpoint: str,
+                    trigger: str | None = None) -> StreamingQuery:
+    """Per-row changelog of a running count per ``key`` in ``out/rows``: ``+I`` with 1 for a key's
+    first row, otherwise ``-U`` with the old and ``+U`` with the new count.
+
+    Within a batch rows count in ``order``; what earlier batches counted is the sum of their
+    ``out/totals``.  The running count is bucketed, so one busy key is shared by many tasks."""
+    key_type = stream.schema[key].dataType.simpleString()
+
+    def derive(batch: DataFrame, bid: int):
+        totals = read_log(batch.sparkSession, f"{out}/totals", f"{key} {key_type}, n long").where(F.col("batch_id") < bid)
+        before = totals.groupBy(F.col(key).alias("_key")).agg(F.sum("n").alias("_before"))
+        counted = running(batch, order, [Running("_n", "count", F.lit(1))], keys=[key], tie=[order],
+                          bucket_width=auto_bucket_width(batch, order))
+        counted = counted.join(before, counted[key].eqNullSafe(before["_key"]), "left")
+        n = F.col("_n") + F.coalesce("_before", F.lit(0))
+        image = lambda op, cnt: F.struct(F.lit(op).alias("op"), cnt.cast("long").alias("cnt"))
+        images = F.when(n == 1, F.array(image("+I", n))).otherwise(F.array(image("-U", n - 1), image("+U", n)))
+        rows = counted.select(F.col(order), key, F.explode(images).alias("_c")).select(order, "_c.op", key, "_c.cnt")
+        return {"rows": rows, "totals": batch.groupBy(key).agg(F.count(F.lit(1)).alias("n"))}
+
+    w = stream.select(key, order).writeStream.foreachBatch(BatchLog(out, derive)).option("checkpointLocation", checkpoint)
+    return with_trigger(w, trigger).start()
+
+
 def applied_changelog(log: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """The live rows after applying a changelog in batch order (deletes remove the key)."""
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc(), F.when(F.col("op") == "+U", 0).otherwise(1))

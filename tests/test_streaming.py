@@ -79,7 +79,7 @@ def test_login_machine_with_disorder_across_batches(spark):
     arrival = [rows[0:2] + rows[3:5], rows[5:9], [rows[2]] + rows[9:]]
     folder = work_path(spark, "in_logins")
     land(spark, folder, "logins", arrival)
-    out = streams.run_state_machine(spark, stream_of(spark, folder, "logins"), delay="1 minute")
+    out = streams.run_state_machine(spark, stream_of(spark, folder, "logins"))
     got = sorted(map(tuple, streams.state_machine_result(spark, out).collect()))
     batch = spark.createDataFrame(rows, schema_of("logins"))
     want = sorted(map(tuple, patterns.consecutive_failure_alerts(batch, "user_id", "outcome", "fail", "success").collect()))
@@ -94,7 +94,7 @@ def test_order_deadlines_stream_matches_batch(spark):
     rows = [(s, o, u, e, ts(t)) for s, o, u, e, t in events]
     folder = work_path(spark, "in_orders")
     land(spark, folder, "order_events", [rows[3:6], rows[:3], rows[6:]])
-    out = streams.run_order_deadlines(spark, stream_of(spark, folder, "order_events"), delay="1 minute")
+    out = streams.run_order_deadlines(spark, stream_of(spark, folder, "order_events"))
     got = sorted(map(tuple, streams.order_deadline_result(spark, out).collect()))
     batch = spark.createDataFrame(rows, schema_of("order_events"))
     d = patterns.deadlines(batch, "order_id", "event", "create-order", "pay-order")
@@ -103,6 +103,79 @@ def test_order_deadlines_stream_matches_batch(spark):
     assert got == want
 
 
+def test_login_failures_are_remembered_over_pause_and_restart(spark):
+    # made-up login attempts: two failures, an hour's pause, a restart, a third; then a success two days late
+    folder, out, ck = work_path(spark, "in_pause"), work_path(spark, "pause"), work_path(spark, "pause_ck")
+
+    def alerts(*arriving):
+        land(spark, os.path.join(folder, str(arriving[0][0])), "logins", [[(s, u, o, ts(t)) for s, u, o, t in arriving]])
+        streams.run_state_machine(spark, stream_of(spark, folder, "logins"), out=out, checkpoint=ck)
+        return sorted((r.user_id, r.seq) for r in streams.state_machine_result(spark, out).collect())
+
+    assert alerts((1, 1, "fail", 1), (2, 1, "fail", 2), (3, None, "fail", 2)) == []
+    assert alerts((4, 2, "success", 3600)) == []
+    assert alerts((5, 1, "fail", 3700), (5, 1, "fail", 3700)) == [(1, 5)]
+    assert alerts((6, 2, "fail", 180000), (7, 1, "fail", 180000)) == [(1, 5), (1, 7)]
+    assert alerts((8, 1, "success", 3)) == []
+    parts = spark.read.parquet(f"{out}/changes").groupBy("seq").agg(F.sum("change").alias("n")).collect()
+    assert {r.seq: r.n for r in parts} == {5: 0, 7: 0}
+
+
+def test_deadlines_fire_when_time_has_passed_and_yield_to_late_payments(spark):
+    folder, out, ck = work_path(spark, "in_due"), work_path(spark, "due"), work_path(spark, "due_ck")
+
+    def found(ended, *arriving):
+        land(spark, os.path.join(folder, str(arriving[0][0])), "order_events", [[(s, o, 9, e, ts(t)) for s, o, e, t in arriving]])
+        streams.run_order_deadlines(spark, stream_of(spark, folder, "order_events"), out=out, checkpoint=ck)
+        return sorted((r.order_id, r.status, r.event_ts) for r in streams.order_deadline_result(spark, out, ended).collect())
+
+    assert found(False, (1, 1, "create-order", 10), (2, 2, "create-order", 11)) == []
+    assert found(False, (3, 3, "pay-order", 15), (4, 3, "pay-order", 15)) == [
+        (1, "timeout", ts(15)), (3, "paid", ts(15)), (3, "paid", ts(15))]
+    assert found(False, (5, 4, "create-order", 200000)) == [
+        (1, "timeout", ts(15)), (2, "timeout", ts(16)), (3, "paid", ts(15)), (3, "paid", ts(15))]
+    assert found(True, (6, 1, "pay-order", 12)) == [
+        (1, "paid", ts(12)), (2, "timeout", ts(16)), (3, "paid", ts(15)), (3, "paid", ts(15)), (4, "timeout", ts(200005))]
+
+
+def test_late_ledger_entry_replaces_unmatched_row(spark):
+    fa, fg = work_path(spark, "late_app"), work_path(spark, "late_gw")
+    out, ck = work_path(spark, "late_ledgers"), work_path(spark, "late_ledgers_ck")
+
+    def found(ended):
+        events = streams.ledger_events(stream_of(spark, fa, "app_payments"), stream_of(spark, fg, "gateway_payments"))
+        streams.run_reconciliation(spark, events, out=out, checkpoint=ck)
+        return sorted(map(tuple, streams.reconciliation_result(spark, out, ended).collect()), key=repr)
+
+    land(spark, fa, "app_payments", [[(1, 10, 100, ts(0)), (2, 11, 100, ts(4))]])
+    land(spark, fg, "gateway_payments", [[("t9", 12, 100, "SETTLED", ts(6))]])
+    assert found(False) == [(10, 1, None, "app_unmatched")]
+    land(spark, os.path.join(fa, "more"), "app_payments", [[(3, 13, 100, ts(90000))]])
+    land(spark, os.path.join(fg, "more"), "gateway_payments", [[("t1", 10, 100, "SETTLED", ts(3))]])
+    assert found(True) == [(10, 1, "t1", "app_first"), (11, 2, None, "app_unmatched"), (12, None, "t9", "gateway_unmatched"),
+                           (13, 3, None, "app_unmatched")]
+
+
+def test_click_count_changelog_over_batches(spark):
+    folder, out, ck = work_path(spark, "in_clicks"), work_path(spark, "counted"), work_path(spark, "counted_ck")
+    names = ["ann", "bob", "ann", None, "ann", None, "bob"]
+    stream_schema = "seq long, username string"
+
+    def run(rows):
+        spark.createDataFrame(rows, stream_schema).coalesce(1).write.mode("append").parquet(folder)
+        stream = spark.readStream.schema(stream_schema).parquet(folder)
+        streams.await_done(streams.jobs.count_changelog(stream, "username", "seq", out, ck))
+
+    run([(i, n) for i, n in enumerate(names[:3])])
+    run([(i, n) for i, n in enumerate(names[3:], 3)] + [(6, "bob")])
+    want, counts = [], {}
+    for i, n in [*enumerate(names), (6, "bob")]:
+        c = counts[n] = counts.get(n, 0) + 1
+        want += [(i, "+I", n, 1)] if c == 1 else [(i, "-U", n, c - 1), (i, "+U", n, c)]
+    got = spark.read.parquet(f"{out}/rows").select("seq", "op", "username", "cnt").collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
+
+
 def test_upsert_replay_leaves_table_unchanged(spark):
     target = work_path(spark, "upsert")
     sink = UpsertByKey(target, "username", buckets=4)
@@ -132,7 +205,7 @@ def test_reconciliation_stream_in_batches_with_waits(spark):
     land(spark, fa, "app_payments", [app[:2], app[2:]])
     land(spark, fg, "gateway_payments", [gw[:1], gw[1:]])
     events = streams.ledger_events(stream_of(spark, fa, "app_payments"), stream_of(spark, fg, "gateway_payments"))
-    out = streams.run_reconciliation(spark, events, delay="1 minute")
+    out = streams.run_reconciliation(spark, events)
     got = sorted(map(tuple, streams.reconciliation_result(spark, out).collect()), key=repr)
     assert got == sorted([(10, 1, "t1", "app_first"), (11, 2, None, "app_unmatched"), (11, None, "t2", "gateway_unmatched"),
                           (12, 3, None, "app_unmatched"), (12, 4, None, "app_unmatched"), (13, None, "t3", "gateway_unmatched")],
