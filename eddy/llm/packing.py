@@ -34,6 +34,8 @@ from eddy.llm.tables import batches, stage, utf8
 
 #: Words remembered by one task; beyond that it starts afresh and encodes them again.
 REMEMBERED = 300_000
+#: Characters encoded at once, up to the next word.
+STRETCH = 4_000
 #: A window has fewer sequences than this, whatever the number of sources.
 STRIDE = 1 << 24
 #: Leftovers packed together in one task.
@@ -62,19 +64,24 @@ def byte_ranks(model: str) -> dict[bytes, int]:
     return {bytes(byte[c] for c in token): k for token, k in vocabulary.items() if token not in added}
 
 
-class Encoder:
-    """Token ids (little-endian unsigned 32-bit) of a word.
+class TextIds:
+    """Token ids (little-endian unsigned 32-bit) of a text.
 
-    Plain words are encoded by their byte pairs alone; words with special tokens
-    or rare scripts go through the whole tokenizer, loaded when first needed.
+    A byte-level pre-tokenizer always splits before a space that follows another
+    character than white space, so text may be cut there.  Stretches of plain
+    text are encoded by their byte pairs alone.  In those with special tokens or
+    rare scripts, each word goes through the whole tokenizer once.
     """
 
     SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    CUT = re.compile(r"(?<=\S)(?= )")
 
     def __init__(self, model: str):
         self.model, ranks = model, byte_ranks(model)
-        self.special = [t["content"] for t in json.loads(model).get("added_tokens", [])]
-        self.pairs = tiktoken.Encoding("words", pat_str=self.SPLIT, mergeable_ranks=ranks, special_tokens={}) if ranks else None
+        special = [re.escape(t["content"]) for t in json.loads(model).get("added_tokens", [])]
+        self.unusual = re.compile("|".join(["[\u0250-\U0010ffff]", *special]))
+        self.pairs = tiktoken.Encoding("text", pat_str=self.SPLIT, mergeable_ranks=ranks, special_tokens={}) if ranks else None
+        self.words: dict[str, list[int]] = {}
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -83,47 +90,29 @@ class Encoder:
         whole.no_truncation()
         return whole
 
-    def __call__(self, word: str) -> bytes:
-        if self.pairs and (word.isascii() or max(word) < "\u0250") and not any(s in word for s in self.special):
-            ids = self.pairs.encode_ordinary(word)
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
-
-
-class Remembered(dict):
-    """Ids of words met so far, each with ``before`` in front."""
-
-    def __init__(self, encode: Encoder, before: str = ""):
-        self.encode, self.before = encode, before
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = found = self.encode(self.before + word)
-        return found
-
+    def word(self, word: str) -> list[int]:
+        if word not in self.words:
+            if len(self.words) >= REMEMBERED:
+                self.words.clear()
+            self.words[word] = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return self.words[word]
 
-class TextIds:
-    """Token ids of a text, each word encoded once.
-
-    A byte-level pre-tokenizer always splits before a space that follows another
-    character than white space, so the parts between those places are
-    independent.  Where no space stands inside white space, every space is one.
-    """
-
-    CUT = re.compile(r"(?<=\S)(?= )")
-    INSIDE = re.compile(r"\s (?:\s|$)")
-
-    def __init__(self, model: str):
-        encode = Encoder(model)
-        self.whole, self.spaced = Remembered(encode), Remembered(encode, " ")
+    def stretches(self, text: str) -> Iterator[str]:
+        start = 0
+        while cut := self.CUT.search(text, start + STRETCH):
+            yield text[start : cut.start()]
+            start = cut.start()
+        yield text[start:]
 
     def __call__(self, text: str) -> bytes:
-        if self.INSIDE.search(text):
-            return b"".join(map(self.whole.__getitem__, self.CUT.split(text)))
-        first, *others = text.split(" ")
-        return self.whole[first] + b"".join(map(self.spaced.__getitem__, others))
+        ids: list[bytes] = []
+        for part in self.stretches(text):
+            if self.pairs and not self.unusual.search(part):
+                found = self.pairs.encode_ordinary(part)
+            else:
+                found = [i for word in self.CUT.split(part) for i in self.word(word)]
+            ids.append(np.array(found, "<u4").tobytes())
+        return b"".join(ids)
 
 
 def cut_turns(docs: DataFrame, tokenizer_file: str, turn: int, end_id: int) -> DataFrame:

@@ -9,6 +9,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -102,6 +103,18 @@ def test_packing_round_trip(spark, texts):
     assert packing.pack(table(spark, texts).limit(0), tokenizer("byte_bpe_50k.json")).count() == 0
 
 
+@pytest.mark.parametrize("stretch", [3, 4_000])
+def test_text_ids_are_those_of_the_tokenizer(monkeypatch, stretch):
+    monkeypatch.setattr(packing, "STRETCH", stretch)
+    file = tokenizer("byte_bpe_50k.json")
+    whole, ids_of = Tokenizer.from_file(file), packing.TextIds(Path(file).read_text())
+    # made-up strings of characters on which splitting could go wrong
+    pick = random.Random(5)
+    marks = [*"ab 's  \n\t1.é\u00a0\u0301ɐ漢😀", "<|endoftext|>", "'ll ", "   x"]
+    for text in ["", " ", *("".join(pick.choices(marks, k=25)) for _ in range(2_000))]:
+        assert ids_of(text) == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def test_domain_rules(spark, texts):
     texts = [*texts, "# " * 60, "one two three\n" * 30]
     for r in hosts.filter_by_domain(table(spark, texts)).collect():
