@@ -153,6 +153,23 @@ def test_recurring_lines(spark):
     assert [r.text for r in sorted(found.collect(), key=lambda r: r.doc_id)] == body + [copied] * 20 + [None, "", "\n"]
 
 
+def edited(rng, text, share=0.01):
+    """The text with so many of its words replaced, one at least."""
+    lines = [line.split(" ") for line in text.split("\n")]
+    places = [(i, j) for i, line in enumerate(lines) for j in range(len(line))]
+    for i, j in rng.sample(places, max(1, round(share * len(places)))):
+        lines[i][j] = words(rng, 1) + "x"
+    return "\n".join(map(" ".join, lines))
+
+
+@pytest.mark.parametrize("copies", [2, 50])
+def test_near_copies_keep_their_lines(spark, copies):
+    rng = random.Random(11)
+    originals = ["\n".join(words(rng, n) for n in (12, 70, 25, 8, 40, 60)) for _ in range(3)]
+    texts = [edited(rng, text) for text in originals for _ in range(copies)]
+    assert [r.text for r in sorted(lines.drop_recurring(table(spark, texts)).collect(), key=lambda r: r.doc_id)] == texts
+
+
 def test_simhash_groups(spark, texts):
     codes = []
     for text in texts:
