@@ -170,6 +170,15 @@ def test_near_copies_keep_their_lines(spark, copies):
     assert [r.text for r in sorted(lines.drop_recurring(table(spark, texts)).collect(), key=lambda r: r.doc_id)] == texts
 
 
+@pytest.mark.parametrize("rest", [(20,), (20, 25)])
+def test_long_passage_of_short_documents_goes(spark, rest):
+    rng = random.Random(12)
+    passage = words(rng, 60)
+    own = ["\n".join(words(rng, n) for n in rest) for _ in range(60)]
+    found = lines.drop_recurring(table(spark, [f"{passage}\n{text}" for text in own])).collect()
+    assert [r.text for r in sorted(found, key=lambda r: r.doc_id)] == own
+
+
 def test_simhash_groups(spark, texts):
     codes = []
     for text in texts:
