@@ -7,6 +7,9 @@ In a leaf, a token that many documents have at the same place is part of the
 template, and any other is a variable field too.  Lines whose template recurs in
 many documents are dropped.
 
+The longer a line, the fewer documents it takes; a line of over 50 words goes if
+it stands in two.
+
 Copies of a document aren't boilerplate, edited ones neither, so a line must occur
 in documents that are unrelated.  Two documents with the line are related if they
 also have most of their other text in common, or hardly any other text.  That is
@@ -28,6 +31,7 @@ from eddy.llm.tables import batches, stage
 
 FIELD = b"<*>"
 DIGITS = b"0123456789"
+LONG = 51  # words of a line that may not even stand in two documents
 GRAM = 8  # bytes hashed together to compare documents
 SAMPLE = 64  # hashes kept of a document
 CHUNK = 400_000  # bytes hashed at once
@@ -35,10 +39,15 @@ PLACE = np.uint64(24)  # low bits of a sampled hash that hold its line
 COPY, SAME_REST = 0.7, 0.5  # shares of common text that relate two documents: of all text, of all but the line
 
 
-def parse(docs: DataFrame, depth: int) -> DataFrame:
-    """Every line with a token: its place, leaf and masked tokens."""
+def needed(words: int, min_documents: int) -> int:
+    """How many unrelated documents make a line of so many words boilerplate."""
+    return min(min_documents, max(2, min_documents - (min_documents - 2) * words // LONG))
+
+
+def parse(docs: DataFrame, depth: int, min_documents: int) -> DataFrame:
+    """Every line with a token: its place, leaf and masked tokens, and how many documents it takes."""
     schema = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("line", pa.int32()), ("leaf", pa.int64()),
-                        ("masked_hash", pa.int64()), ("masked", pa.string())])
+                        ("masked_hash", pa.int64()), ("needed", pa.int32()), ("masked", pa.string())])
 
     def parsed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh64_intdigest
@@ -57,12 +66,12 @@ def parse(docs: DataFrame, depth: int) -> DataFrame:
                             tokens = [FIELD if t.translate(None, DIGITS) != t else t for t in tokens]
                         masked = b" ".join(tokens)
                         leaf = signed(b"%d " % len(tokens) + b" ".join(tokens[:depth]))
-                        yield doc_id, text_hash, k, leaf, signed(masked), masked.decode()
+                        yield doc_id, text_hash, k, leaf, signed(masked), needed(len(tokens), min_documents), masked.decode()
 
         return batches(rows(), schema)
 
     texts = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(parsed, "doc_id long, text_hash long, line int, leaf long, masked_hash long, masked string")
+    return texts.mapInArrow(parsed, "doc_id long, text_hash long, line int, leaf long, masked_hash long, needed int, masked string")
 
 
 def samples(texts: list[bytes]) -> Iterator[bytes]:
@@ -161,8 +170,11 @@ def templates(lines: DataFrame, min_documents: int, depth: int, max_fields: floa
 
 
 def recurring(docs: DataFrame, lines: DataFrame, min_documents: int, depth: int, max_fields: float) -> DataFrame:
-    """``leaf, masked_hash`` of the lines that occur in enough unrelated documents by their template."""
-    kinds = stage(templates(lines, min_documents, depth, max_fields).withColumn("needed", F.lit(min_documents)), "line-kinds")
+    """``leaf, masked_hash`` of the lines that occur in enough unrelated documents, by their template or word for word."""
+    by_template = templates(lines, min_documents, depth, max_fields).withColumn("needed", F.lit(min_documents))
+    alike = lines.where(F.col("needed") < min_documents).select("leaf", "masked_hash", "needed", "text_hash").distinct()
+    alike = alike.groupBy("leaf", "masked_hash", "needed").count().where("count >= needed")
+    kinds = stage(by_template.unionByName(alike.select("leaf", "masked_hash", F.col("masked_hash").alias("kind"), "needed")), "line-kinds")
 
     places = lines.select("leaf", "masked_hash", "text_hash", "line").join(kinds, ["leaf", "masked_hash"])
     places = places.groupBy("text_hash", "kind", "needed").agg(F.collect_set("line").alias("lines"))
@@ -178,10 +190,11 @@ def drop_recurring(
     """``docs`` with the recurring lines taken out of ``text``; every row and all other columns stay.
 
     A line's template may have at most ``max_fields`` variable fields among its
-    tokens, and must occur in ``min_documents`` unrelated documents.  Blank lines stay, and null texts stay null.  ``counted_as`` names a
+    tokens, and must occur in ``min_documents`` unrelated documents; lines that are
+    equal but for numbers need fewer, the longer they are.  Blank lines stay, and null texts stay null.  ``counted_as`` names a
     column to add with the number of dropped lines.
     """
-    lines = stage(parse(docs, depth), "lines")
+    lines = stage(parse(docs, depth, min_documents), "lines")
     found = recurring(docs, lines, min_documents, depth, max_fields)
     dropped = lines.select("doc_id", "text_hash", "line", "leaf", "masked_hash").join(found, ["leaf", "masked_hash"]).groupBy(
         "doc_id", "text_hash").agg(F.collect_set("line").alias("lines"))

@@ -179,6 +179,15 @@ def test_long_passage_of_short_documents_goes(spark, rest):
     assert [r.text for r in sorted(found, key=lambda r: r.doc_id)] == own
 
 
+def test_long_lines_need_fewer_documents(spark):
+    rng = random.Random(13)
+    own = [words(rng, 80) for _ in range(8)]
+    long, middle, short = words(rng, 51), words(rng, 30), words(rng, 5)
+    texts = [f"{text}\n{short}" + f"\n{middle}" * (k > 1) + f"\n{long}" * (k < 2) for k, text in enumerate(own)]
+    found = lines.drop_recurring(table(spark, texts)).collect()
+    assert [r.text for r in sorted(found, key=lambda r: r.doc_id)] == [f"{text}\n{short}" for text in own]
+
+
 def test_simhash_groups(spark, texts):
     codes = []
     for text in texts:
