@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm import classlm, decontamination, hosts, lines, packing, repeats, simhash, tokens, toxicity, urls
+from eddy.llm import classlm, collocations, decontamination, hosts, lines, packing, personal, repeats, simhash, tokens, toxicity, urls
 from eddy.llm.tables import read
 
 #: Which sites a crawl takes; the longest fitting rule wins.
@@ -84,3 +84,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     size = F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x[1] - x[0])
     return found.select(
         "doc_id", "n_bytes", size.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: how much of each plain kind, and where all of it lies."""
+    plain = ("email", "ip", "card", "phone")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
+    of = lambda *kinds: F.filter("found", lambda s: s.kind.isin(*kinds))
+    return personal.find_personal(read(spark, folder, "documents")).select(
+        "doc_id", *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in plain),
+        F.sha2(listed(of(*plain)), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 closest-knit phrases of two and three words in every language."""
+    return collocations.mine(read(spark, folder, "documents"))
