@@ -230,12 +230,14 @@ def rank(counts: DataFrame, words: DataFrame, contained: int, top: int) -> DataF
     cuts = left.select("*", F.explode(F.when(F.col("size") == 2, F.array(F.lit(1))).otherwise(F.array(F.lit(1), F.lit(2)))).alias("cut"))
     cuts = cuts.select("lang", "phrase", "a", "cut", F.array_join(F.slice(split, F.lit(1), F.col("cut")), " ").alias("first"),
                        F.array_join(F.slice(split, F.col("cut") + 1, F.col("size") - F.col("cut")), " ").alias("rest"))
-    # a common word begins or ends a large share of all phrases: deal its phrases out, and copy the counts
+    # a common word begins or ends a large share of all phrases: deal these out, and copy the counts of single words
     salts = 16
-    sized = counts.where("size < 3").select("lang", F.col("phrase").alias("part"), F.col("n").alias("of_part"), F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"))
-    cuts = cuts.withColumn("salt", F.pmod(F.xxhash64("phrase"), F.lit(salts)).cast("int"))
+    copies = F.when(F.col("size") == 1, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    sized = counts.where("size < 3").select("lang", F.col("phrase").alias("part"), F.col("n").alias("of_part"), F.explode(copies).alias("salt"))
     for side, name in (("first", "l"), ("rest", "r")):
-        cuts = cuts.join(sized.select("lang", "salt", F.col("part").alias(side), F.col("of_part").alias(name)), ["lang", "salt", side])
+        salt = F.when(F.contains(F.col(side), F.lit(" ")), 0).otherwise(F.pmod(F.xxhash64("phrase"), F.lit(salts)).cast("int"))
+        cuts = cuts.withColumn("salt", salt).join(
+            sized.select("lang", "salt", F.col("part").alias(side), F.col("of_part").alias(name)), ["lang", "salt", side])
     score = F.expr("CAST(1000000 * CAST(a AS DECIMAL(15,0)) * CAST(a AS DECIMAL(15,0)) AS DECIMAL(38,0)) div (CAST(l AS DECIMAL(15,0)) * CAST(r AS DECIMAL(15,0)))")
     weakest = cuts.withColumn("score", score).groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "cut", "l", "r")).alias("_cut"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
