@@ -62,17 +62,24 @@ def allowed_lateness(df: DataFrame, key: str, size="5 seconds", grace="5 seconds
     the on-time count plus the late updates so far.  Returns
     ``(emits(key, window_start, window_end, emit, seq, cnt), too_late rows)``.
     """
+    d = with_arrival_watermark(df, ts, order, delay, bucket_width, "_wm")
+    emits, too_late = counts_with_grace(d, key, size, grace, ts, order, "_wm")
+    return emits, too_late.drop("_wm")
+
+
+def counts_with_grace(df: DataFrame, key: str, size="5 seconds", grace="5 seconds", ts: str = "ts", order: str = "seq",
+                      wm: str = "wm") -> tuple[DataFrame, DataFrame]:
+    """``allowed_lateness`` over rows that carry the watermark of their arrival in ``wm``."""
     g = micros(grace)
-    d = with_tumbling_window(with_arrival_watermark(df, ts, order, delay, bucket_width, "_wm"), ts, size)
+    d = with_tumbling_window(df, ts, size)
     c = epoch_us("window_end") - F.lit(1000)
-    wm = epoch_us("_wm")
     kind = (
-        F.when(F.col("_wm").isNull() | (c > wm), F.lit(0))
-        .when(c + F.lit(g) > wm, F.lit(1))
+        F.when(F.col(wm).isNull() | (c > epoch_us(wm)), F.lit(0))
+        .when(c + F.lit(g) > epoch_us(wm), F.lit(1))
         .otherwise(F.lit(2))
     )
     d = d.withColumn("_kind", kind)
-    too_late = d.where(F.col("_kind") == 2).drop("_kind", "_wm", "window_start", "window_end")
+    too_late = d.where(F.col("_kind") == 2).drop("_kind", "window_start", "window_end")
     kept = d.where(F.col("_kind") < 2)
     whole = Window.partitionBy(key, "window_start")
     upto = whole.orderBy(order, "_kind").rowsBetween(Window.unboundedPreceding, 0)

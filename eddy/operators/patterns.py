@@ -181,3 +181,28 @@ def consecutive_failure_alerts(df: DataFrame, key: str, outcome: str, fail: str,
     ev = running(ev, "_t", [Running("_at_reset", "max", at_reset)], keys=[key], tie=[seq], bucket_width=width)
     streak = F.col("_fails") - F.coalesce(F.col("_at_reset"), F.lit(0))
     return ev.where((F.col(outcome) == F.lit(fail)) & (streak >= F.lit(threshold))).select(key, seq, ts)
+
+
+def orders_after_failures(df: DataFrame, key: str, threshold: int = 3, ts: str = "ts", seq: str = "seq",
+                          bucket=DEFAULT_BUCKET) -> DataFrame:
+    """Orders of a session whose login came after ``threshold`` or more failed attempts in a row.
+
+    ``df`` holds both feeds; ``kind`` is ``fail``, ``success`` or ``order``, and
+    ``order_id`` is null for logins.  Copies of a row count once.  An order belongs to
+    the key's latest success at or before its time.  Output ``order_seq, order_id, key,
+    order_ts, login_seq, login_ts, failures``.
+    """
+    d = df.select(key, seq, ts, "kind", "order_id").distinct().withColumn("_t", epoch_us(ts))
+    width = micros(bucket)
+    logins = running(d.where(F.col("kind") != "order"), "_t", [Running("_fails", "sum", F.when(F.col("kind") == "fail", 1).otherwise(0))],
+                     keys=[key], tie=[seq], bucket_width=width).where(F.col("kind") == "success")
+    logins = running(logins, "_t", [Running("_earlier", "max", F.col("_fails"))], keys=[key], tie=[seq], strict=True, bucket_width=width)
+    both = logins.withColumn("failures", (F.col("_fails") - F.coalesce("_earlier", F.lit(0))).cast("long")).drop("_fails", "_earlier").unionByName(
+        d.where(F.col("kind") == "order").withColumn("failures", F.lit(None).cast("long")))
+    # logins before orders at equal times
+    both = both.withColumn("_o", F.col("_t") * 2 + F.when(F.col("kind") == "order", 1).otherwise(0))
+    latest = F.when(F.col("kind") == "success", F.struct("_o", seq, ts, "failures"))
+    both = running(both, "_o", [Running("_login", "max", latest)], keys=[key], tie=[seq], bucket_width=2 * width)
+    return both.where((F.col("kind") == "order") & (F.col("_login.failures") >= threshold)).select(
+        F.col(seq).alias("order_seq"), "order_id", key, F.col(ts).alias("order_ts"), F.col(f"_login.{seq}").alias("login_seq"),
+        F.col(f"_login.{ts}").alias("login_ts"), F.col("_login.failures").alias("failures"))

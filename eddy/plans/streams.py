@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eddy.functions.time import epoch_us, micros
 from eddy.operators.joins import as_of_filter
 from eddy.operators.patterns import consecutive_failure_alerts, deadlines
 from eddy.operators.ranking import top_n_by_count
@@ -359,13 +360,15 @@ def run_reconciliation(spark: SparkSession, events: DataFrame, tolerance: str =
         return reconcile(ledgers.where("shop"), ledgers.where("NOT shop"), "order_id", "payment_id", "txn_id", "ts",
                          tolerance, ("app", "gateway"), decided="decided_at")
 
-    await_done(revised(events, "order_id", matched, out, checkpoint, trigger=trigger))
+    pause = None if tolerance is None else micros(tolerance)
+    await_done(revised(events, "order_id", matched, out, checkpoint, seq=None, due="decided_at", trigger=trigger,
+                       cut=pause and (lambda w: epoch_us("ts") - epoch_us(F.lag("ts").over(w)) > pause)))
     return out
 
 
 def reconciliation_result(spark: SparkSession, out: str, ended: bool = True) -> DataFrame:
     """Matches and unmatched entries; unless the input has ``ended``, only entries whose wait is over."""
-    return standing(spark, out, RECONCILED, None if ended else "decided_at").drop("decided_at")
+    return standing(spark, out, RECONCILED, ended).drop("decided_at")
 
 
 def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -433,7 +436,7 @@ def run_state_machine(spark: SparkSession, logins: DataFrame, trigger: str | Non
     out = out or work_path(spark, "login_machine")
     checkpoint = checkpoint or work_path(spark, "login_machine_ck")
     await_done(revised(logins, "user_id", lambda e: consecutive_failure_alerts(e, "user_id", "outcome", "fail", "success"),
-                       out, checkpoint, trigger=trigger))
+                       out, checkpoint, cut=lambda w: F.col("outcome") == "success", trigger=trigger))
     return out
 
 
@@ -457,13 +460,13 @@ def run_order_deadlines(spark: SparkSession, orders: DataFrame, trigger: str | N
         return found.withColumn("status", F.when(F.col("status") == "closed", "paid").otherwise(F.col("status")))
 
     # an event bears on deadlines up to 5 s after it, and these on events up to 5 s before them
-    await_done(revised(orders, "order_id", judged, out, checkpoint, reach="10 seconds", trigger=trigger))
+    await_done(revised(orders, "order_id", judged, out, checkpoint, reach="10 seconds", due="event_ts", trigger=trigger))
     return out
 
 
 def order_deadline_result(spark: SparkSession, out: str, ended: bool = True) -> DataFrame:
     """Paid and timed-out orders; unless the input has ``ended``, only deadlines that time has passed."""
-    return standing(spark, out, "order_id long, status string, event_ts timestamp", None if ended else "event_ts")
+    return standing(spark, out, "order_id long, status string, event_ts timestamp", ended)
 
 
 def streaming_order_deadline(spark: SparkSession, folder: str) -> DataFrame:
