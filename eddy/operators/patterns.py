@@ -163,26 +163,6 @@ def deadlines(df: DataFrame, key: str, event: str, opener: str, closer: str, aft
     return closed.unionByName(timeouts)
 
 
-def consecutive_failure_alerts(df: DataFrame, key: str, outcome: str, fail: str, success: str, threshold: int = 3,
-                               ts: str = "ts", seq: str = "seq", bucket=DEFAULT_BUCKET) -> DataFrame:
-    """A per-key state machine: ``fail`` advances INITIAL -> S1 -> S2, at S2 each
-    further ``fail`` alerts; ``success`` resets to INITIAL; anything else is ignored.
-
-    Equivalent closed form: an event alerts when it is a failure and the
-    failures since the last success number at least ``threshold``.  Both
-    counts are bucketed running aggregates.  Output ``key, seq, ts``.
-    """
-    ev = distinct_events(df.where(F.col(outcome).isin(fail, success)), key, ts, seq, bucket).drop("_b")
-    ev = ev.withColumn("_t", epoch_us(ts))
-    width = micros(bucket)
-    is_fail = F.when(F.col(outcome) == F.lit(fail), 1).otherwise(0)
-    ev = running(ev, "_t", [Running("_fails", "sum", is_fail)], keys=[key], tie=[seq], bucket_width=width)
-    at_reset = F.when(F.col(outcome) == F.lit(success), F.col("_fails"))
-    ev = running(ev, "_t", [Running("_at_reset", "max", at_reset)], keys=[key], tie=[seq], bucket_width=width)
-    streak = F.col("_fails") - F.coalesce(F.col("_at_reset"), F.lit(0))
-    return ev.where((F.col(outcome) == F.lit(fail)) & (streak >= F.lit(threshold))).select(key, seq, ts)
-
-
 def orders_after_failures(df: DataFrame, key: str, threshold: int = 3, ts: str = "ts", seq: str = "seq",
                           bucket=DEFAULT_BUCKET) -> DataFrame:
     """Orders of a session whose login came after ``threshold`` or more failed attempts in a row.

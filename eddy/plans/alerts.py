@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.operators.patterns import adjacent_matches, consecutive_failure_alerts
+from eddy.operators.machines import run_machine
+from eddy.operators.patterns import adjacent_matches
 from eddy.operators.timers import rising_alerts
 from eddy.sources.tables import read_table
 
@@ -28,10 +29,27 @@ SELECT user_id, seq AS first_seq, ts AS first_ts, t1 AS second_ts, t2 AS third_t
 """
 
 
+#: Failed logins in a row; from ``S2`` on each further one raises an alert.
+LOGIN_MACHINE = {
+    ("INITIAL", "fail"): "S1",
+    ("S1", "fail"): "S2",
+    ("S2", "fail"): "S2",
+    ("INITIAL", "success"): "INITIAL",
+    ("S1", "success"): "INITIAL",
+    ("S2", "success"): "INITIAL",
+}
+
+
+def failed_again(logins: DataFrame) -> DataFrame:
+    """Failures that the login machine meets in ``S2``; outcomes it doesn't know are left out."""
+    known = logins.where(F.col("outcome").isin("fail", "success"))
+    run = run_machine(known, "user_id", "outcome", LOGIN_MACHINE, "INITIAL")
+    return run.where((F.col("met") == "S2") & (F.col("outcome") == "fail")).select("user_id", "seq", "ts")
+
+
 def state_machine_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts on the third and every further consecutive failed login; a success resets."""
-    logins = read_table(spark, folder, "logins")
-    return consecutive_failure_alerts(logins, "user_id", "outcome", "fail", "success", 3).select("user_id", "seq", "ts")
+    return failed_again(read_table(spark, folder, "logins"))
 
 
 STATE_MACHINE_ALERTS_SQL = """

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.operators.custom import keyed_fold as _keyed_fold
-from eddy.operators.patterns import deadlines, followed_within
+from eddy.operators.machines import run_machine
+from eddy.operators.patterns import deadlines, distinct_events, followed_within, with_next
 from eddy.operators.transforms import tag_outputs, write_outputs
 from eddy.session import work_path
 from eddy.sources.tables import read_table
@@ -121,3 +122,41 @@ SELECT order_id, seq AS pay_seq, CAST(pay_number AS INTEGER) AS pay_number,
        (t - first_create) / 1e6 AS seconds_since_create
 FROM w WHERE event = 'pay-order'
 """
+
+
+#: How an order's status may change.
+ORDER_STATUS = {("new", CREATE): "open", ("open", MODIFY): "open", ("open", PAY): "paid"}
+
+
+def status_history(events: DataFrame, table: dict[tuple[str, str], str] = ORDER_STATUS, initial: str = "new") -> tuple[DataFrame, DataFrame]:
+    """Each order's statuses with the time they held, and the events that ``table`` doesn't allow.
+
+    An impossible event changes nothing; it comes back with the status it ``met``.
+    """
+    run = run_machine(events.select("order_id", "seq", "event", "ts"), "order_id", "event", table, initial, unknown="stay")
+    allowed = distinct_events(run.where(F.col("state").isNotNull()), "order_id").select("order_id", "seq", "state", "ts", "_b")
+    spans = with_next(allowed, "order_id", ["ts"], 1).select(
+        "order_id", "seq", F.col("state").alias("status"), F.col("ts").alias("valid_from"), F.col("_next1_ts").alias("valid_to"))
+    return spans, run.where(F.col("state").isNull()).drop("state")
+
+
+def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """When each order was open and paid; impossible events go to a side output with the status they met."""
+    spans, impossible = status_history(orders(spark, folder))
+    impossible.write.parquet(work_path(spark, "impossible_order_events"))
+    return spans
+
+
+ORDER_STATUS_HISTORY_SQL = """
+WITH e AS (SELECT DISTINCT seq, order_id, event, ts FROM order_events),
+c AS (SELECT *, count(CASE WHEN event = 'create-order' THEN 1 END) OVER w AS creates FROM e
+      WINDOW w AS (PARTITION BY order_id ORDER BY ts, seq)),
+-- the first create opens an order, the first pay after it closes it
+p AS (SELECT *, count(CASE WHEN event = 'pay-order' AND creates > 0 THEN 1 END) OVER w AS pays FROM c
+      WINDOW w AS (PARTITION BY order_id ORDER BY ts, seq)),
+k AS (SELECT order_id, seq, ts, CASE WHEN event = 'pay-order' THEN 'paid' ELSE 'open' END AS status FROM p
+      WHERE event = 'create-order' AND creates = 1
+         OR event = 'modify-order' AND creates > 0 AND pays = 0
+         OR event = 'pay-order' AND creates > 0 AND pays = 1)
+SELECT order_id, seq, status, ts AS valid_from, lead(ts) OVER (PARTITION BY order_id ORDER BY ts, seq) AS valid_to FROM k
+"""

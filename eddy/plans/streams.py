@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from eddy.functions.time import epoch_us, micros
 from eddy.operators.joins import as_of_filter
-from eddy.operators.patterns import consecutive_failure_alerts, deadlines
+from eddy.operators.patterns import deadlines
 from eddy.operators.ranking import top_n_by_count
 from eddy.operators.reconcile import reconcile
 from eddy.operators.transforms import tokenize
 from eddy.operators.windows import gapped_count, pane_counts, tumbling_count, windows_from_panes
 from eddy.session import work_path
+from eddy.plans.alerts import failed_again
 from eddy.plans.landing import BEHAVIOR_FIELDS_SQL, KEYED_FIELDS_SQL, WORD_COUNTS_SQL
 from eddy.sources.landing import BEHAVIOR_PREFIX, KEYED_PREFIX, TEXT_PREFIX, classify_behavior, classify_keyed, lines_under
 from eddy.sources.kafka import classify_behavior_records, line_records
@@ -435,8 +436,7 @@ def run_state_machine(spark: SparkSession, logins: DataFrame, trigger: str | Non
     """The login state machine over a login stream."""
     out = out or work_path(spark, "login_machine")
     checkpoint = checkpoint or work_path(spark, "login_machine_ck")
-    await_done(revised(logins, "user_id", lambda e: consecutive_failure_alerts(e, "user_id", "outcome", "fail", "success"),
-                       out, checkpoint, cut=lambda w: F.col("outcome") == "success", trigger=trigger))
+    await_done(revised(logins, "user_id", failed_again, out, checkpoint, cut=lambda w: F.col("outcome") == "success", trigger=trigger))
     return out
 
 

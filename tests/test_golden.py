@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from eddy.operators import aggregates, joins, lateness, patterns, ranking, reconcile, timers, transforms, windows
 from eddy.operators.graph import dag_paths
+from eddy.operators.machines import run_machine
+from eddy.plans.alerts import LOGIN_MACHINE, failed_again
 
 
 def ts(seconds):
@@ -189,7 +191,7 @@ def test_three_failures(spark):
     fail = F.col("outcome") == "fail"
     m = patterns.adjacent_matches(df, "user", [fail, fail, fail]).collect()
     assert sorted((secs(r.ts_1), secs(r.ts_2), secs(r.ts_3)) for r in m) == [(110, 125, 140), (125, 140, 190)]
-    alerts = patterns.consecutive_failure_alerts(df, "user", "outcome", "fail", "success").collect()
+    alerts = failed_again(df.withColumnRenamed("user", "user_id")).collect()
     assert sorted(secs(r.ts) for r in alerts) == [140, 190]
 
 
@@ -240,8 +242,8 @@ def test_detectors_agree_across_bucket_sizes(spark):
     for small, big in [("1 second", "1 day")]:
         assert rows(patterns.adjacent_matches(lg, "user", [fail] * 3, bucket=small)) == \
             rows(patterns.adjacent_matches(lg, "user", [fail] * 3, bucket=big))
-        assert rows(patterns.consecutive_failure_alerts(lg, "user", "outcome", "fail", "success", bucket=small)) == \
-            rows(patterns.consecutive_failure_alerts(lg, "user", "outcome", "fail", "success", bucket=big))
+        assert rows(run_machine(lg, "user", "outcome", LOGIN_MACHINE, "INITIAL", "stay", bucket=small)) == \
+            rows(run_machine(lg, "user", "outcome", LOGIN_MACHINE, "INITIAL", "stay", bucket=big))
         assert rows(patterns.followed_within(od, "order_id", "event", "create-order", "pay-order", bucket=small)) == \
             rows(patterns.followed_within(od, "order_id", "event", "create-order", "pay-order", bucket=big))
         assert rows(patterns.deadlines(od, "order_id", "event", "create-order", "pay-order", bucket=small)) == \

@@ -45,6 +45,7 @@ CASES = [
     (orders.route_outputs, orders.ROUTE_OUTPUTS_SQL, ["order_events"]),
     (orders.order_payment_timeouts, orders.ORDER_PAYMENT_TIMEOUTS_SQL, ["order_events"]),
     (orders.order_deadline, orders.ORDER_DEADLINE_SQL, ["order_events"]),
+    (orders.order_status_history, orders.ORDER_STATUS_HISTORY_SQL, ["order_events"]),
     (orders.keyed_fold, orders.KEYED_FOLD_SQL, ["order_events"]),
     (behavior.approx_hot_items, behavior.APPROX_HOT_ITEMS_SQL, ["user_behavior"]),
     (alerts.login_failure_alerts, alerts.LOGIN_FAILURE_ALERTS_SQL, ["logins"]),

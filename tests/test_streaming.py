@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eddy.operators import lateness, patterns
 from eddy.plans import streams
+from eddy.plans.alerts import failed_again
 from eddy.session import work_path
 from eddy.sources.tables import read_stream_dir, schema_of
 from eddy.streaming.upsert import UpsertByKey
@@ -82,7 +83,7 @@ def test_login_machine_with_disorder_across_batches(spark):
     out = streams.run_state_machine(spark, stream_of(spark, folder, "logins"))
     got = sorted(map(tuple, streams.state_machine_result(spark, out).collect()))
     batch = spark.createDataFrame(rows, schema_of("logins"))
-    want = sorted(map(tuple, patterns.consecutive_failure_alerts(batch, "user_id", "outcome", "fail", "success").collect()))
+    want = sorted(map(tuple, failed_again(batch).collect()))
     assert got == want and len(want) == 4
 
 
