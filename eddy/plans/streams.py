@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from eddy.functions.time import epoch_us, micros
 from eddy.operators.joins import as_of_filter
@@ -17,7 +18,7 @@ from eddy.operators.patterns import deadlines
 from eddy.operators.ranking import top_n_by_count
 from eddy.operators.reconcile import reconcile
 from eddy.operators.transforms import tokenize
-from eddy.operators.windows import gapped_count, pane_counts, tumbling_count, windows_from_panes
+from eddy.operators.windows import gapped_count, tumbling_count
 from eddy.session import work_path
 from eddy.plans.alerts import failed_again
 from eddy.plans.landing import BEHAVIOR_FIELDS_SQL, KEYED_FIELDS_SQL, WORD_COUNTS_SQL
@@ -28,6 +29,7 @@ from eddy.streaming import jobs
 from eddy.streaming.revisions import revised, standing
 from eddy.streaming.runner import await_done, read_log
 from eddy.streaming.upsert import UpsertByKey
+from eddy.streaming.windows import WindowTable
 
 VIEW = "pv"
 #: Delay for which no row is too late.  State then covers the whole stream; name the real disorder to bound it.
@@ -64,38 +66,56 @@ def _behavior_parse(batch):
 
 # ------------------------------------------------------------------ behaviour CSV files as a stream
 
-def csv_sliding_view_counts(spark: SparkSession, folder: str, trigger: str | None = None) -> DataFrame:
-    """Views per product (exact string) in 1-hour windows sliding by 5 minutes, from behaviour CSV files read as a stream.
+def _top3(counts: DataFrame) -> DataFrame:
+    return top_n_by_count(counts, ["window_start"], "product_id", 3)
 
-    Each batch commits its views per (product, 5-minute pane); windows are summed from the panes when read.
-    """
-    out, ck = work_path(spark, "csv_sliding_counts"), work_path(spark, "csv_sliding_counts_ck")
-    q = jobs.parsed_partials(
-        _behavior_lines(spark, folder, "5 seconds"), out, ck, _behavior_parse,
-        lambda rows: pane_counts(_views_of(rows), ["product_id"], "ts", "5 minutes"), trigger,
-    )
-    await_done(q)
-    panes = read_log(spark, f"{out}/partials", "product_id string, _pane long, _n long")
-    return windows_from_panes(panes, ["product_id"], "1 hour", "5 minutes").select(
-        "product_id", "window_start", "window_end", "cnt")
 
+#: Views per product (exact string) in 1-hour windows sliding by 5 minutes, due 5 seconds after a window's end.
+CSV_VIEW_COUNTS = WindowTable("product_id string", "1 hour", "5 minutes", "5 seconds")
+#: Top 3 viewed products per 10-minute window sliding by 2 minutes, published as they change.
+CSV_HOT_ITEMS = WindowTable("product_id string", "10 minutes", "2 minutes", None, _top3, "rank int")
+#: Lines per key in 10-second windows, due 5 seconds after a window's end.
+KEYED_COUNTS = WindowTable("key string", "10 seconds", "10 seconds", "5 seconds")
+#: Top 3 viewed products per 1-hour window sliding by 5 minutes, once a day of disorder has passed.
+HOT_ITEMS = WindowTable("product_id long", "1 hour", "5 minutes", "1 day", _top3, "rank int")
 
-def csv_hot_items_top3(spark: SparkSession, folder: str, trigger: str | None = None) -> DataFrame:
-    """Top 3 viewed products per 10-minute window sliding by 2 minutes, from behaviour CSV files read as a stream.
 
-    Each batch commits its views per (product, 2-minute pane); the ranking is published to a result table.
-    """
+def _valid_views(batch: DataFrame) -> DataFrame:
+    return _views_of(batch.where("valid"))
+
+
+QUARANTINE = {"quarantine": lambda batch: batch.where("NOT valid").select("path", "line_no", "line")}
+
+
+def run_csv_windows(table: WindowTable, lines: DataFrame, out: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Keep ``table`` current over the views in a stream of landed lines; invalid lines go to ``out/quarantine``."""
+    lines = classify_behavior(lines_under(lines, BEHAVIOR_PREFIX))
+    return table.run(lines, out, checkpoint, _valid_views, QUARANTINE, trigger)
+
+
+def run_keyed_windows(lines: DataFrame, out: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Keep ``KEYED_COUNTS`` current over a stream of landed lines; invalid lines go to ``out/quarantine``."""
+    lines = classify_keyed(lines_under(lines, KEYED_PREFIX))
+    return KEYED_COUNTS.run(lines, out, checkpoint, lambda batch: batch.where("valid"), QUARANTINE, trigger)
+
+
+def run_hot_items(behavior: DataFrame, out: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Keep ``HOT_ITEMS`` current over the behaviour stream."""
+    return HOT_ITEMS.run(behavior, out, checkpoint, _views_of, trigger=trigger)
+
+
+def csv_sliding_view_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Views per product in 1-hour windows sliding by 5 minutes, from behaviour CSV files read as a stream."""
+    out, ck = work_path(spark, "csv_sliding_counts"), work_path(spark, "csv_sliding_counts_ck")
+    await_done(run_csv_windows(CSV_VIEW_COUNTS, read_table_stream(spark, folder, "landing_lines"), out, ck))
+    return CSV_VIEW_COUNTS.result(spark, out, ended=True)
+
+
+def csv_hot_items_top3(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 3 viewed products per 10-minute window sliding by 2 minutes, from behaviour CSV files read as a stream."""
     out, ck = work_path(spark, "csv_hot_items"), work_path(spark, "csv_hot_items_ck")
-    q = jobs.parsed_partials(
-        _behavior_lines(spark, folder), out, ck, _behavior_parse,
-        lambda rows: pane_counts(_views_of(rows), ["product_id"], "ts", "2 minutes"), trigger,
-    )
-    await_done(q)
-    panes = read_log(spark, f"{out}/partials", "product_id string, _pane long, _n long")
-    counts = windows_from_panes(panes, ["product_id"], "10 minutes", "2 minutes")
-    ranked = top_n_by_count(counts, ["window_start"], "product_id", 3)
-    ranked.select("window_start", "window_end", "rank", "product_id", "cnt").write.parquet(f"{out}/ranking")
-    return spark.read.parquet(f"{out}/ranking")
+    await_done(run_csv_windows(CSV_HOT_ITEMS, read_table_stream(spark, folder, "landing_lines"), out, ck))
+    return CSV_HOT_ITEMS.result(spark, out, ended=True).select("window_start", "window_end", "rank", "product_id", "cnt")
 
 
 def csv_hourly_unique_visitors(spark: SparkSession, folder: str, trigger: str | None = None) -> DataFrame:
@@ -115,17 +135,11 @@ def csv_hourly_unique_visitors(spark: SparkSession, folder: str, trigger: str |
     return spark.read.parquet(f"{out}/hourly")
 
 
-def keyed_line_window_counts(spark: SparkSession, folder: str, trigger: str | None = None) -> DataFrame:
+def keyed_line_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Lines per key in 10-second event-time windows, from ``"key seconds"`` lines read as a stream."""
     out, ck = work_path(spark, "keyed_windows"), work_path(spark, "keyed_windows_ck")
-    lines = classify_keyed(_landing_stream(spark, folder, KEYED_PREFIX)).withWatermark("ts", "5 seconds")
-    q = jobs.parsed_partials(
-        lines, out, ck, lambda b: _valid(b, ["path", "line_no", "key", "ts"]),
-        lambda rows: tumbling_count(rows, ["key"], "ts", "10 seconds"), trigger,
-    )
-    await_done(q)
-    return jobs.summed(spark, out, ["key", "window_start", "window_end"],
-                       "key string, window_start timestamp, window_end timestamp, cnt long")
+    await_done(run_keyed_windows(read_table_stream(spark, folder, "landing_lines"), out, ck))
+    return KEYED_COUNTS.result(spark, out, ended=True)
 
 
 def streaming_word_count(spark: SparkSession, folder: str, trigger: str | None = None) -> DataFrame:
@@ -245,19 +259,11 @@ def run_sql_top(spark: SparkSession, stream: DataFrame, trigger: str | None = No
     return out
 
 
-def streaming_hot_items_top_n(spark: SparkSession, folder: str, delay: str = NEVER_LATE, trigger: str | None = None) -> DataFrame:
-    """Top 3 per 1-hour window sliding by 5 minutes, each window ranked once it is complete.
-
-    ``delay`` is the disorder tolerated before a window counts as complete; at
-    the end of the input the windows still open are ranked from the state store.
-    """
+def streaming_hot_items_top_n(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 3 viewed products per 1-hour window sliding by 5 minutes, each window ranked once it is complete."""
     out, ck = work_path(spark, "stream_top"), work_path(spark, "stream_top_ck")
-    await_done(jobs.ranked_when_complete(_views_stream(spark, folder), out, ck, "1 hour", "5 minutes", delay,
-                                         trigger=trigger))
-    jobs.finish_rankings(spark, out, ck, "1 hour", "5 minutes")
-    r = read_log(spark, f"{out}/rankings",
-                 "window_start timestamp, window_end timestamp, product_id long, cnt long, rank int")
-    return r.select("window_start", "window_end", "rank", "product_id", "cnt")
+    await_done(run_hot_items(read_table_stream(spark, folder, "user_behavior"), out, ck))
+    return HOT_ITEMS.result(spark, out, ended=True).select("window_start", "window_end", "rank", "product_id", "cnt")
 
 
 def streaming_late_row_split(spark: SparkSession, folder: str, trigger: str | None = None) -> DataFrame:
