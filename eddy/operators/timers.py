@@ -1,4 +1,4 @@
-"""Timer-driven operators: scheduled follow-ups, throttled statistics and
+"""Timer-driven operators: scheduled follow-ups and
 rising-value alerts, evaluated over event time so results can be replayed.
 
 At equal times, rows are handled before timers; at the end of the input every
@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from eddy.functions.time import epoch_us, from_us, micros
 from eddy.operators.patterns import with_previous
-from eddy.operators.running import Running, auto_bucket_width, running
+from eddy.operators.running import Running, running
 from eddy.operators.scan import KeyedProcessor, ordered_scan
-from eddy.session import checkpoint_root
 
 
 def delayed_followups(df: DataFrame, key: str, ts: str, delay) -> DataFrame:
@@ -22,107 +21,6 @@ def delayed_followups(df: DataFrame, key: str, ts: str, delay) -> DataFrame:
     return df.select(F.col(key), from_us(epoch_us(ts) + F.lit(micros(delay))).alias("fire_ts")).distinct()
 
 
-class _ThrottleChain(KeyedProcessor):
-    """Emission times: a timer is set ``interval`` after the first row seen while none is pending."""
-
-    def __init__(self, key, interval_us: int):
-        super().__init__(key)
-        self.interval = interval_us
-        self.due = None
-
-    def process(self, row):
-        t = int(row[1])
-        out = []
-        if self.due is not None and self.due < t:
-            out.append((self.due,))
-            self.due = None
-        if self.due is None:
-            self.due = t + self.interval
-        return out
-
-    def finish(self):
-        return [(self.due,)] if self.due is not None else []
-
-
-def timer_chain(times: DataFrame, interval_us: int, max_rounds: int = 64) -> DataFrame:
-    """Emission times ``_e`` of the throttling timer over distinct event times ``_t`` (epoch us).
-
-    The first time starts a timer due ``interval`` later; the first time strictly
-    after a due time starts the next one.  With ``nxt(t)`` = the first time
-    after ``t + interval`` (a bucketed suffix minimum), the starts are the chain
-    ``s0, nxt(s0), nxt(nxt(s0)), ...``.  Pointer doubling finds it in about
-    log2(chain length) rounds of joins: the reached prefix doubles each round
-    (``R := R + J(R)``) while the pointer jumps twice as far (``J := J o J``).
-    Every round is checkpointed to the shared folder to cut the lineage.
-    """
-    checkpoint_root(times.sparkSession)
-    ev = times.select((F.col("_t") * F.lit(-2)).alias("_ro"), F.col("_t").alias("_v"), F.lit(None).cast("long").alias("_src"))
-    qs = times.select(((F.col("_t") + F.lit(interval_us)) * F.lit(-2) - F.lit(1)).alias("_ro"),
-                      F.lit(None).cast("long").alias("_v"), F.col("_t").alias("_src"))
-    both = ev.unionByName(qs)
-    # reversed order: rows "before" a query are the later times, so a strict running min is the successor
-    succ = running(both, "_ro", [Running("_y", "min", F.col("_v"))], strict=True,
-                   bucket_width=auto_bucket_width(both, "_ro"))
-    jump = succ.where(F.col("_src").isNotNull()).select(F.col("_src").alias("_x"), "_y").checkpoint()
-    reached = times.agg(F.min("_t").alias("_x")).where(F.col("_x").isNotNull()).checkpoint()
-    for _ in range(max_rounds):
-        further = reached.join(jump, "_x").where(F.col("_y").isNotNull()).select(F.col("_y").alias("_x"))
-        if further.isEmpty():
-            break
-        reached = reached.unionByName(further).checkpoint()
-        j2 = jump.select(F.col("_x").alias("_m"), F.col("_y").alias("_y2"))
-        jump = (jump.join(j2, jump["_y"] == j2["_m"], "left")
-                .select("_x", F.col("_y2").alias("_y")).checkpoint())
-    else:
-        raise RuntimeError("timer chain longer than 2^max_rounds")
-    return reached.select((F.col("_x") + F.lit(interval_us)).alias("_e"))
-
-
-def throttled_stats(df: DataFrame, value: str, interval="10 seconds", ts: str = "ts",
-                    single_task_times: int = 5_000_000) -> DataFrame:
-    """Running max/min/sum/count/avg of ``value`` emitted ``interval`` after the first row since the last emission.
-
-    Totals never reset.  Rows at a timer's exact time are counted before it.
-
-    The emission times depend only on the distinct event times, so rows are
-    first reduced to one summary per distinct ``ts`` (partial aggregation).
-    Up to ``single_task_times`` distinct times the chain of timers is walked
-    in order in one task; beyond that it is found by pointer doubling
-    (``timer_chain``), fully distributed.  The statistics at each emission are
-    running aggregates over (time, kind) computed in parallel buckets.
-    """
-    step = micros(interval)
-    per_ts = df.groupBy(epoch_us(ts).alias("_t")).agg(
-        F.max(value).alias("_mx"), F.min(value).alias("_mn"), F.sum(F.col(value).cast("long")).alias("_sm"),
-        F.count(value).alias("_ct"),
-    )
-    if per_ts.count() <= single_task_times:
-        times = per_ts.select(F.lit(0).alias("_g"), F.col("_t").alias("_1"))
-        emits = ordered_scan(times, ["_g"], ["_1"], lambda k: _ThrottleChain(k, step), "emit_us long")
-    else:
-        emits = timer_chain(per_ts.select("_t"), step).select(F.col("_e").alias("emit_us"))
-    events = per_ts.select((F.col("_t") * F.lit(2)).alias("_o"), "_mx", "_mn", "_sm", "_ct").unionByName(
-        emits.select(
-            (F.col("emit_us") * F.lit(2) + F.lit(1)).alias("_o"),
-            F.lit(None).cast("int").alias("_mx"), F.lit(None).cast("int").alias("_mn"),
-            F.lit(None).cast("long").alias("_sm"), F.lit(0).cast("long").alias("_ct"),
-        )
-    )
-    width = auto_bucket_width(per_ts.select((F.col("_t") * F.lit(2)).alias("_o")), "_o")
-    acc = running(
-        events, "_o",
-        [Running("max_n", "max", F.col("_mx")), Running("min_n", "min", F.col("_mn")),
-         Running("sum_n", "sum", F.col("_sm")), Running("cnt", "sum", F.col("_ct"))],
-        bucket_width=width,
-    )
-    return acc.where(F.col("_o") % 2 == 1).select(
-        from_us(F.floor(F.col("_o") / 2).cast("long")).alias("emit_ts"),
-        F.col("max_n").cast("int").alias("max_n"), F.col("min_n").cast("int").alias("min_n"),
-        F.col("sum_n").cast("long").alias("sum_n"), F.col("cnt").cast("long").alias("cnt"),
-        F.expr("sum_n div cnt").cast("long").alias("avg_n"),
-    )
-
-
 class _RiseAlert(KeyedProcessor):
     """A rise starts a timer unless one runs; a fall cancels it; expiry alerts.
 

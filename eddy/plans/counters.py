@@ -15,7 +15,7 @@ from eddy.operators.aggregates import sorted_history as _sorted_history
 from eddy.operators.custom import map_with_setup as _map_with_setup
 from eddy.operators.layout import write_shards
 from eddy.operators.running import auto_bucket_width
-from eddy.operators.timers import throttled_stats as _throttled_stats
+from eddy.operators.throttle import throttled_stats as _throttled_stats
 from eddy.session import work_path
 from eddy.sources.tables import read_table
 
@@ -82,7 +82,7 @@ FROM range(4) r(s) LEFT JOIN int_stream ON n % 3 = s GROUP BY s
 
 def throttled_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Running statistics emitted 10 s after the first row since the previous emission."""
-    return _throttled_stats(counters(spark, folder), "n", "10 seconds")
+    return _throttled_stats(counters(spark, folder), "n", 10_000_000)
 
 
 THROTTLED_STATS_SQL = """

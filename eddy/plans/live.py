@@ -25,6 +25,7 @@ from eddy.sources.landing import KEYED_PREFIX, classify_keyed, lines_under
 from eddy.sources.tables import read_table_stream
 from eddy.streaming.revisions import revised, standing
 from eddy.streaming.runner import await_done, read_log
+from eddy.streaming.throttle import throttled, watch_throttled
 
 
 def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -175,6 +176,15 @@ def streaming_allowed_lateness(spark: SparkSession, folder: str) -> DataFrame:
     return product_counts(spark, out, ended=True)
 
 
+# ------------------------------------------------------------------ counters
+
+def streaming_throttled_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Running statistics of the counter stream, 10 seconds after the first row since the last emission."""
+    out, ck = _folders(spark, "throttled")
+    await_done(watch_throttled(read_table_stream(spark, folder, "int_stream"), "n", out, ck))
+    return throttled(spark, out, ended=True)
+
+
 # ------------------------------------------------------------------ orders after failed logins
 
 FLAGS = "order_seq long, order_id long, user_id long, order_ts timestamp, login_seq long, login_ts timestamp, failures long"

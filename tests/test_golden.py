@@ -6,7 +6,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from eddy.operators import aggregates, joins, lateness, patterns, ranking, reconcile, timers, transforms, windows
+from eddy.operators import aggregates, joins, lateness, patterns, ranking, reconcile, throttle, timers, transforms, windows
 from eddy.operators.graph import dag_paths
 from eddy.operators.machines import run_machine
 from eddy.plans.alerts import LOGIN_MACHINE, failed_again
@@ -162,7 +162,7 @@ def test_allowed_lateness_updates(spark):
 
 def test_throttled_stats(spark):
     df = spark.createDataFrame([(1, ts(0)), (2, ts(4)), (3, ts(25))], "n int, ts timestamp")
-    out = timers.throttled_stats(df, "n", "10 seconds").orderBy("emit_ts").collect()
+    out = throttle.throttled_stats(df, "n", 10_000_000).orderBy("emit_ts").collect()
     assert [(secs(r.emit_ts), r.sum_n) for r in out] == [(10, 3), (35, 6)]
 
 
@@ -337,15 +337,3 @@ def test_rising_alerts_match_a_model_across_segments(spark):
         got = sorted((r.sensor, round(secs(r.alert_ts), 3)) for r in
                      timers.rising_alerts(df, "sensor", "v", "1 second", bucket=bucket).collect())
         assert got == want
-
-
-def test_throttle_chain_by_doubling_matches_single_task(spark):
-    import random
-
-    rnd = random.Random(5)
-    rows = [(rnd.randint(0, 999), ts(round(rnd.random() * 400, 3))) for _ in range(300)]
-    rows += [(5, ts(100)), (6, ts(110)), (7, ts(110.0001))]
-    df = spark.createDataFrame(rows, "n int, ts timestamp")
-    single = sorted(map(tuple, timers.throttled_stats(df, "n", "10 seconds").collect()))
-    doubled = sorted(map(tuple, timers.throttled_stats(df, "n", "10 seconds", single_task_times=0).collect()))
-    assert single == doubled and len(single) > 10
