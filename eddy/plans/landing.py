@@ -140,3 +140,32 @@ WORD_COUNTS_SQL = f"""
 WITH {TEXT_WORDS_SQL}
 SELECT word, count(*) AS cnt FROM (SELECT unnest(w) AS word FROM t) GROUP BY word
 """
+
+
+# Quotes are ordinary characters and only a line feed ends a line.  A line that hasn't five fields comes whole
+# in ``malformed``; it is still valid if the fields beyond the fifth are empty.
+CSV_SOURCE_SQL = """
+CREATE TABLE {table} (user_id STRING, product_id STRING, category_id STRING, type STRING, epoch_seconds STRING, malformed STRING)
+USING csv OPTIONS (path '{path}', recursiveFileLookup 'true', header 'false', quote '', lineSep '\\n', mode 'PERMISSIVE',
+                   columnNameOfCorruptRecord 'malformed', columnPruning 'false')
+"""
+
+USER_COUNTS_INSERT_SQL = """
+INSERT INTO {sink}
+SELECT user_id, COUNT(*) FROM (
+  SELECT COALESCE(user_id, '') AS user_id, ltrim('0', epoch_seconds) AS seconds FROM {source}
+  WHERE epoch_seconds RLIKE '^[0-9]+\\\\z' AND (malformed IS NULL OR malformed RLIKE '^([^,]*,){{4}}[^,]*,+\\\\z'))
+WHERE length(seconds) < 12 OR length(seconds) = 12 AND seconds <= '253402300799'
+GROUP BY user_id
+"""
+
+
+def csv_user_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Actions per user, from a table declared over the behaviour CSV files under ``path`` to a declared sink, in SQL."""
+    location = work_path(spark, "csv_user_counts")
+    tag = location.rsplit("-", 1)[-1]
+    source, sink = f"behavior_csv_{tag}", f"user_counts_{tag}"
+    spark.sql(CSV_SOURCE_SQL.format(table=source, path=path))
+    spark.sql(f"CREATE TABLE {sink} (user_id STRING, cnt BIGINT) USING parquet LOCATION '{location}'")
+    spark.sql(USER_COUNTS_INSERT_SQL.format(sink=sink, source=source))
+    return spark.table(sink)

@@ -50,6 +50,7 @@ CASES = [
     (behavior.approx_hot_items, behavior.APPROX_HOT_ITEMS_SQL, ["user_behavior"]),
     (alerts.login_failure_alerts, alerts.LOGIN_FAILURE_ALERTS_SQL, ["logins"]),
     (alerts.state_machine_alerts, alerts.STATE_MACHINE_ALERTS_SQL, ["logins"]),
+    (graphs.task_run_order, graphs.TASK_RUN_ORDER_SQL, ["task_edges"]),
     (graphs.dag_paths, graphs.DAG_PATHS_SQL, ["task_edges"]),
 ]
 
