@@ -1,28 +1,35 @@
 """Token counts of documents without building their token ids.
 
-A tokenizer splits text into pre-tokens and encodes each on its own, so the
-pieces of a pre-token are counted once and reused wherever it occurs.  The
-counts are kept per task and joined there to each document's pre-token
-frequencies: only one row per document leaves the task, whereas a shuffled join
-would move one row per document and distinct pre-token, about the size of the
-corpus itself.
+A tokenizer splits text into pre-tokens and encodes each on its own, so the pieces of
+a pre-token are counted once in the whole corpus and joined to the documents' pre-token
+frequencies.  The commonest pre-tokens make up most of what documents hold; their
+counts, a table of bounded size, go to every task and are summed there.  Only the
+others leave the tasks, to be joined by a shuffle.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from eddy.llm.tables import batches, utf8
+from eddy.llm.tables import batches, stage, utf8
 
-#: Pre-tokens remembered by one task; beyond that it starts afresh and counts them again.
-REMEMBERED = 400_000
+#: Pre-tokens whose counts go to every task, and the longest of them in bytes.
+COMMON = 400_000
+LONGEST = 40
+#: Distinct pre-tokens that one task gathers before it hands them on.
+GATHERED = 1_000_000
 
-COUNTS = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_tokens", pa.int64()), ("over_limit", pa.bool_())])
+WORDS = pa.schema([("word", pa.binary()), ("docs", pa.int64())])
+PIECES = pa.schema([("word", pa.binary()), ("docs", pa.int64()), ("pieces", pa.int64())])
+PARTS = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("known", pa.int64()),
+                   ("words", pa.list_(pa.binary())), ("times", pa.list_(pa.int64()))])
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 2048) -> DataFrame:
@@ -32,29 +39,68 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 2048) -> Dat
     joins text across white space.  A null or empty text has no tokens; repeated
     rows are counted each; a null ``doc_id`` stays null; other columns are ignored.
     """
-    model = Path(tokenizer_file).read_text()
+    docs = docs.select(F.col("doc_id").cast("long"), utf8().alias("text"))
+    words = docs.select("text").mapInArrow(_distinct, "word binary, docs long").groupBy("word").agg(F.sum("docs").alias("docs"))
+    pieces = stage(words.mapInArrow(_encoder(Path(tokenizer_file).read_text()), "word binary, docs long, pieces long"), "pieces", "zstd")
+
+    common = pieces.where(F.length("word") <= LONGEST).orderBy(F.desc("docs"), "word").limit(COMMON).select("word", "pieces")
+    sent = docs.sparkSession.sparkContext.broadcast({bytes(w): n for w, n in common.toArrow().to_pandas().itertuples(index=False)})
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = sent.value
+
+        def rows() -> Iterator[tuple]:
+            row = TaskContext.get().partitionId() << 40
+            for part in parts:
+                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1)):
+                    data, total, words, times = text.as_py(), 0, [], []
+                    for word, n in Counter(data.split()).items():
+                        if (size := known.get(word)) is None:
+                            words.append(word)
+                            times.append(n)
+                        else:
+                            total += size * n
+                    yield row, doc_id, len(data), total, words, times
+                    row += 1
+
+        return batches(rows(), PARTS, 2000)
+
+    counted = docs.mapInArrow(count, "row long, doc_id long, n_bytes long, known long, words array<binary>, times array<long>")
+    counted = stage(counted, "counted", "zstd")
+    rare = counted.select("row", F.explode(F.arrays_zip("words", "times")).alias("_w")).select("row", F.col("_w.words").alias("word"), F.col("_w.times").alias("times"))
+    rare = rare.join(pieces.select("word", "pieces"), "word").groupBy("row").agg(F.sum(F.col("times") * F.col("pieces")).alias("rare"))
+    n = F.col("known") + F.coalesce("rare", F.lit(0))
+    return counted.select("row", "doc_id", "n_bytes", "known").join(rare, "row", "left").select(
+        "doc_id", "n_bytes", n.alias("n_tokens"), (n > limit).alias("over_limit"))
+
+
+def _distinct(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every pre-token of a task with the number of its documents."""
+
+    def rows() -> Iterator[tuple]:
+        found = Counter()
+        for part in parts:
+            for text in part.column(0):
+                found.update(set(text.as_py().split()))
+                if len(found) > GATHERED:
+                    yield from found.items()
+                    found.clear()
+        yield from found.items()
+
+    return batches(rows(), WORDS)
+
+
+def _encoder(model: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds how many tokens each pre-token makes."""
+
+    def encode(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
 
-        tokenizer, pieces = Tokenizer.from_str(model), {}
+        tokenizer = Tokenizer.from_str(model)
         tokenizer.no_padding()
         tokenizer.no_truncation()
+        for part in parts:
+            found = tokenizer.encode_batch_fast([w.as_py().decode() for w in part.column(0)], add_special_tokens=False)
+            yield pa.record_batch([*part.columns, pa.array(map(len, found), pa.int64())], schema=PIECES)
 
-        def rows() -> Iterator[tuple]:
-            for part in parts:
-                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1)):
-                    data = text.as_py()
-                    frequencies = Counter(data.split())
-                    new = [w for w in frequencies if w not in pieces]
-                    if len(pieces) + len(new) > REMEMBERED:
-                        pieces.clear()
-                        new = list(frequencies)
-                    found = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-                    pieces.update(zip(new, map(len, found)))
-                    n = sum(pieces[w] * k for w, k in frequencies.items())
-                    yield doc_id, len(data), n, n > limit
-
-        return batches(rows(), COUNTS)
-
-    return docs.select("doc_id", utf8().alias("text")).mapInArrow(count, "doc_id long, n_bytes long, n_tokens long, over_limit boolean")
+    return encode
