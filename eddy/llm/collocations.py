@@ -78,12 +78,12 @@ def candidates(docs: DataFrame, min_count: int) -> tuple[np.ndarray, DataFrame]:
                 found, counts = np.unique(np.concatenate([h[h != 0] for h in phrase_hashes(hashes)]), return_counts=True)
                 buckets = found >> np.uint64(64 - bucket_bits)
                 cuts = np.flatnonzero(np.diff(buckets)) + 1
-                rest = (found >> np.uint64(32 - bucket_bits)).astype(np.uint32)
+                rest = packed(found >> np.uint64(40 - bucket_bits))
                 counts = np.minimum(counts, min_count).astype(counted_as)
                 yield lang, shard, -1, n, b"", b""
                 if len(found):
                     for start, end in zip([0, *cuts], [*cuts, len(found)]):
-                        yield lang, shard, int(buckets[start]), 0, rest[start:end].tobytes(), counts[start:end].tobytes()
+                        yield lang, shard, int(buckets[start]), 0, rest[3 * start : 3 * end], counts[start:end].tobytes()
 
         return batches(rows(), COUNTED, 256)
 
@@ -97,14 +97,14 @@ def candidates(docs: DataFrame, min_count: int) -> tuple[np.ndarray, DataFrame]:
         bits = np.zeros(1 << (table_bits - bucket_bits), bool)
         phrases = defaultdict(list)
         for lang, shard, least, keys, counts in zip(*(group.column(c) for c in ("lang", "shard", "support", "phrases", "counts"))):
-            phrases[lang.as_py(), shard.as_py(), least.as_py()].append((np.frombuffer(keys.as_buffer(), np.uint32), np.frombuffer(counts.as_buffer(), counted_as)))
+            phrases[lang.as_py(), shard.as_py(), least.as_py()].append((unpacked(keys.as_buffer()), np.frombuffer(counts.as_buffer(), counted_as)))
         for (_, _, least), found in phrases.items():
             keys, counts = (np.concatenate(c) for c in zip(*found))
             order = np.argsort(keys)
             keys, counts = keys[order], counts[order].astype(np.int64)
             starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
             kept = keys[starts][np.add.reduceat(counts, starts) >= least]
-            bits[kept >> np.uint32(32 - (table_bits - bucket_bits))] = True
+            bits[kept >> np.uint32(24 - (table_bits - bucket_bits))] = True
         return pa.table({"bucket": pa.array([group.column("bucket")[0].as_py()], pa.int64()), "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
 
     kept = counted.where("bucket >= 0").join(support, ["lang", "shard"]).select("bucket", "lang", "shard", "support", "phrases", "counts")
@@ -115,6 +115,17 @@ def candidates(docs: DataFrame, min_count: int) -> tuple[np.ndarray, DataFrame]:
     return table, total
 
 
+def packed(hashes: np.ndarray) -> bytes:
+    """The lowest 24 bits of each hash: as buckets grow in number with the corpus, they tell enough phrases apart."""
+    return hashes.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].tobytes()
+
+
+def unpacked(data: pa.Buffer) -> np.ndarray:
+    wide = np.zeros((len(data) // 3, 4), np.uint8)
+    wide[:, :3] = np.frombuffer(data, np.uint8).reshape(-1, 3)
+    return wide.view("<u4").ravel()
+
+
 def count(docs: DataFrame, table: np.ndarray) -> DataFrame:
     """``lang, phrase, size, n`` for all words and for the phrases that ``table`` lets through."""
     sent = docs.sparkSession.sparkContext.broadcast(table)

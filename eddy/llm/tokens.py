@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from eddy.llm.tables import batches, stage, utf8
 
 #: Pre-tokens whose counts go to every task, and the longest of them in bytes.
-COMMON = 400_000
+COMMON = 200_000
 LONGEST = 40
 #: Distinct pre-tokens that one task gathers before it hands them on.
-GATHERED = 1_000_000
+GATHERED = 300_000
 
 WORDS = pa.schema([("word", pa.binary()), ("docs", pa.int64())])
 PIECES = pa.schema([("word", pa.binary()), ("docs", pa.int64()), ("pieces", pa.int64())])
