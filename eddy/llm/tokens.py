@@ -24,7 +24,7 @@ from eddy.llm.tables import batches, stage, utf8
 COMMON = 200_000
 LONGEST = 40
 #: Distinct pre-tokens that one task gathers before it hands them on.
-GATHERED = 300_000
+GATHERED = 100_000
 
 WORDS = pa.schema([("word", pa.binary()), ("docs", pa.int64())])
 PIECES = pa.schema([("word", pa.binary()), ("docs", pa.int64()), ("pieces", pa.int64())])
@@ -99,7 +99,7 @@ def _encoder(model: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
         tokenizer = Tokenizer.from_str(model)
         tokenizer.no_padding()
         tokenizer.no_truncation()
-        for part in parts:
+        for part in (whole.slice(at, 1000) for whole in parts for at in range(0, len(whole), 1000)):
             found = tokenizer.encode_batch_fast([w.as_py().decode() for w in part.column(0)], add_special_tokens=False)
             yield pa.record_batch([*part.columns, pa.array(map(len, found), pa.int64())], schema=PIECES)
 
