@@ -1,9 +1,9 @@
 """Streaming jobs over the feeds, each run over the input available now and
 read back from what it committed.
 
-Every job here also runs continuously: pass a processing-time ``trigger``
-(the checkpoint is then written every trigger, 10 s by default) and keep the
-returned query running; the ``*_result`` readers give the current result.
+The ``run_*`` jobs also run continuously: with a processing-time ``trigger`` they leave
+the query running, with a checkpoint at every trigger, and the ``*_result`` readers give
+the current result.  Without one they read what there is and end.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from eddy.operators.ranking import top_n_by_count
 from eddy.operators.reconcile import reconcile
 from eddy.operators.transforms import tokenize
 from eddy.operators.windows import gapped_count, tumbling_count
-from eddy.session import work_path
+from eddy.session import is_folder, work_path
 from eddy.plans.alerts import failed_again
 from eddy.plans.landing import BEHAVIOR_FIELDS_SQL, KEYED_FIELDS_SQL, WORD_COUNTS_SQL
 from eddy.sources.landing import BEHAVIOR_PREFIX, KEYED_PREFIX, TEXT_PREFIX, classify_behavior, classify_keyed, lines_under
@@ -27,7 +27,7 @@ from eddy.sources.kafka import classify_behavior_records, line_records
 from eddy.sources.tables import declared_source, read_table, read_table_stream
 from eddy.streaming import jobs
 from eddy.streaming.revisions import revised, standing
-from eddy.streaming.runner import await_done, read_log
+from eddy.streaming.runner import await_done, read_log, stop_when_read
 from eddy.streaming.upsert import UpsertByKey
 from eddy.streaming.windows import WindowTable
 
@@ -118,7 +118,7 @@ def csv_hot_items_top3(spark: SparkSession, folder: str) -> DataFrame:
     return CSV_HOT_ITEMS.result(spark, out, ended=True).select("window_start", "window_end", "rank", "product_id", "cnt")
 
 
-def csv_hourly_unique_visitors(spark: SparkSession, folder: str, trigger: str | None = None) -> DataFrame:
+def csv_hourly_unique_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """Exact distinct viewing users per hour, from behaviour CSV files read as a stream."""
     out, ck = work_path(spark, "csv_hourly_uv"), work_path(spark, "csv_hourly_uv_ck")
 
@@ -127,7 +127,7 @@ def csv_hourly_unique_visitors(spark: SparkSession, folder: str, trigger: str |
         hours = tumbling_count(v, ["user_id"], "ts", "1 hour")
         return hours.select("window_start", "window_end", "user_id")
 
-    q = jobs.parsed_partials(_behavior_lines(spark, folder), out, ck, _behavior_parse, partial, trigger)
+    q = jobs.parsed_partials(_behavior_lines(spark, folder), out, ck, _behavior_parse, partial)
     await_done(q)
     seen = read_log(spark, f"{out}/partials", "window_start timestamp, window_end timestamp, user_id string")
     result = seen.groupBy("window_start", "window_end").agg(F.countDistinct("user_id").alias("uv"))
@@ -142,14 +142,23 @@ def keyed_line_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     return KEYED_COUNTS.result(spark, out, ended=True)
 
 
-def streaming_word_count(spark: SparkSession, folder: str, trigger: str | None = None) -> DataFrame:
-    """Running count of every word of the prose files; each batch publishes the counts it changed."""
-    out, ck = work_path(spark, "word_counts"), work_path(spark, "word_counts_ck")
-    words = tokenize(_landing_stream(spark, folder, TEXT_PREFIX), "line").select(F.col("token").alias("word"))
-    await_done(jobs.updated_counts(words, ["word"], out, ck, trigger))
+def run_word_counts(lines: DataFrame, out: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Count every word of a stream of landed lines; each batch publishes the counts it changed."""
+    words = tokenize(lines_under(lines, TEXT_PREFIX), "line").select(F.col("token").alias("word"))
+    return jobs.updated_counts(words, ["word"], out, checkpoint, trigger)
+
+
+def word_counts_result(spark: SparkSession, out: str) -> DataFrame:
     return jobs.latest_counts(spark, out, ["word"], "word string, cnt long")
 
 
+def streaming_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Running count of every word of the prose files, read as a stream."""
+    out, ck = work_path(spark, "word_counts"), work_path(spark, "word_counts_ck")
+    await_done(run_word_counts(read_table_stream(spark, folder, "landing_lines"), out, ck))
+    return word_counts_result(spark, out)
+
+
 # ------------------------------------------------------------------ the behaviour log as a stream
 
 def _views_stream(spark, folder):
@@ -183,12 +192,12 @@ GROUP BY product_id, w
 PANE_SCHEMA = "product_id long, pane long, n long"
 
 
-def sql_hop_view_counts(spark: SparkSession, folder: str, trigger: str | None = None) -> DataFrame:
+def sql_hop_view_counts(spark: SparkSession, folder: str) -> DataFrame:
     """SQL over the behaviour stream: views per product in 1-hour windows starting every 5 minutes."""
     out, ck = work_path(spark, "sql_hop"), work_path(spark, "sql_hop_ck")
     view = _view_name(out, "behavior_batch")
     stream = read_table_stream(spark, folder, "user_behavior").withWatermark("ts", "5 seconds")
-    await_done(jobs.sql_partials(stream, view, PANE_COUNTS_SQL.format(view=view), out, ck, trigger))
+    await_done(jobs.sql_partials(stream, view, PANE_COUNTS_SQL.format(view=view), out, ck))
     panes = _view_name(out, "behavior_pane_counts")
     read_log(spark, f"{out}/partials", PANE_SCHEMA).createOrReplaceTempView(panes)
     return spark.sql(HOP_FROM_PANES_SQL.format(panes=panes)).select(
@@ -206,10 +215,10 @@ TOP_KEYS, TOP_VALUES = ["window_end", "row_num"], ["window_start", "product_id",
 TOP_LOG_SCHEMA = "op string, window_end timestamp, row_num int, window_start timestamp, product_id long, cnt long"
 
 
-def sql_hot_items(spark: SparkSession, folder: str, trigger: str | None = None) -> DataFrame:
+def sql_hot_items(spark: SparkSession, folder: str) -> DataFrame:
     """SQL top 3 per sliding window over the behaviour stream, published as a changelog of inserts and updates."""
     stream = read_table_stream(spark, folder, "user_behavior").withWatermark("ts", "5 seconds")
-    return sql_top_result(spark, run_sql_top(spark, stream, trigger))
+    return sql_top_result(spark, run_sql_top(spark, stream))
 
 
 def sql_top_result(spark: SparkSession, out: str) -> DataFrame:
@@ -255,7 +264,7 @@ def run_sql_top(spark: SparkSession, stream: DataFrame, trigger: str | None = No
     log = jobs.BatchLog(out, derive)
 
     w = stream.writeStream.foreachBatch(log).option("checkpointLocation", ck)
-    await_done(jobs.with_trigger(w, trigger).start())
+    await_done(jobs.with_trigger(w, trigger).start(), trigger)
     return out
 
 
@@ -266,16 +275,16 @@ def streaming_hot_items_top_n(spark: SparkSession, folder: str) -> DataFrame:
     return HOT_ITEMS.result(spark, out, ended=True).select("window_start", "window_end", "rank", "product_id", "cnt")
 
 
-def streaming_late_row_split(spark: SparkSession, folder: str, trigger: str | None = None) -> DataFrame:
+def streaming_late_row_split(spark: SparkSession, folder: str) -> DataFrame:
     """Behaviour rows tagged on time or late against the arrival watermark, across micro-batches."""
-    return late_split_result(spark, run_late_split(spark, read_table_stream(spark, folder, "user_behavior"), trigger))
+    return late_split_result(spark, run_late_split(spark, read_table_stream(spark, folder, "user_behavior")))
 
 
 def run_late_split(spark: SparkSession, rows: DataFrame, trigger: str | None = None, out: str | None = None,
                    checkpoint: str | None = None) -> str:
     out = out or work_path(spark, "late_split")
     checkpoint = checkpoint or work_path(spark, "late_split_ck")
-    await_done(jobs.late_split_stream(rows.select("seq", "product_id", "ts"), out, checkpoint, trigger=trigger))
+    await_done(jobs.late_split_stream(rows.select("seq", "product_id", "ts"), out, checkpoint, trigger=trigger), trigger)
     return out
 
 
@@ -286,20 +295,21 @@ def late_split_result(spark: SparkSession, out: str) -> DataFrame:
 
 # ------------------------------------------------------------------ counter feed to files
 
-def exactly_once_file_sink(spark: SparkSession, folder: str, trigger: str | None = None) -> DataFrame:
+CHECKPOINT_INTERVAL = "10 seconds"
+
+
+def exactly_once_file_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Every counter row as a ``seq,n`` text line in files that appear only on commit."""
-    out = run_line_sink(spark, read_table_stream(spark, folder, "int_stream"), trigger=trigger)
+    out, ck = work_path(spark, "counter_lines"), work_path(spark, "counter_lines_ck")
+    stop_when_read(run_line_sink(read_table_stream(spark, folder, "int_stream"), out, ck, CHECKPOINT_INTERVAL))
     return committed_lines(spark, out)
 
 
-def run_line_sink(spark: SparkSession, rows: DataFrame, out: str | None = None, checkpoint: str | None = None,
-                  trigger: str | None = None) -> str:
-    out = out or work_path(spark, "counter_lines")
-    checkpoint = checkpoint or work_path(spark, "counter_lines_ck")
+def run_line_sink(rows: DataFrame, out: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Write counter rows as lines; every trigger commits its files and the checkpoint together."""
     lines = rows.select(F.concat_ws(",", F.col("seq").cast("string"), F.col("n").cast("string")).alias("value"))
     w = lines.writeStream.format("text").option("checkpointLocation", checkpoint)
-    await_done(jobs.with_trigger(w, trigger).start(out))
-    return out
+    return await_done(jobs.with_trigger(w, trigger).start(out), trigger)
 
 
 def committed_lines(spark: SparkSession, out: str) -> DataFrame:
@@ -309,9 +319,9 @@ def committed_lines(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.text(out).select(parts[0].cast("long").alias("seq"), parts[1].cast("int").alias("n"))
 
 
-def run_view_counts(spark: SparkSession, rows: DataFrame, out: str, checkpoint: str, trigger: str | None = None) -> None:
+def run_view_counts(rows: DataFrame, out: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
     """Incremental views per product over a growing log; resumes from ``checkpoint``."""
-    await_done(jobs.updated_counts(_views_of(rows), ["product_id"], out, checkpoint, trigger))
+    return await_done(jobs.updated_counts(_views_of(rows), ["product_id"], out, checkpoint, trigger), trigger)
 
 
 def view_counts_result(spark: SparkSession, out: str) -> DataFrame:
@@ -320,10 +330,10 @@ def view_counts_result(spark: SparkSession, out: str) -> DataFrame:
 
 # ------------------------------------------------------------------ payments as streams
 
-def streaming_interval_join(spark: SparkSession, folder: str, delay: str = NEVER_LATE, trigger: str | None = None) -> DataFrame:
+def streaming_interval_join(spark: SparkSession, folder: str, delay: str = NEVER_LATE) -> DataFrame:
     """Stream-stream interval join of the ledgers: same order, gateway within 5 s of the shop time."""
     out = run_interval_join(spark, read_table_stream(spark, folder, "app_payments"),
-                            read_table_stream(spark, folder, "gateway_payments"), delay, trigger)
+                            read_table_stream(spark, folder, "gateway_payments"), delay)
     return spark.read.parquet(out)
 
 
@@ -343,7 +353,7 @@ def run_interval_join(spark: SparkSession, app_rows: DataFrame, gateway_rows: Da
         "gateway_ts BETWEEN app_ts - INTERVAL 5 SECONDS AND app_ts + INTERVAL 5 SECONDS")
     pairs = a.join(g, cond, "inner").select("order_id", "payment_id", "txn_id", "app_ts", "gateway_ts")
     w = pairs.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    await_done(jobs.with_trigger(w, trigger).start(out))
+    await_done(jobs.with_trigger(w, trigger).start(out), trigger)
     return out
 
 
@@ -369,7 +379,7 @@ def run_reconciliation(spark: SparkSession, events: DataFrame, tolerance: str =
 
     pause = None if tolerance is None else micros(tolerance)
     await_done(revised(events, "order_id", matched, out, checkpoint, seq=None, due="decided_at", trigger=trigger,
-                       cut=pause and (lambda w: epoch_us("ts") - epoch_us(F.lag("ts").over(w)) > pause)))
+                       cut=pause and (lambda w: epoch_us("ts") - epoch_us(F.lag("ts").over(w)) > pause)), trigger)
     return out
 
 
@@ -396,15 +406,17 @@ def run_watched_clicks(spark: SparkSession, clicks: DataFrame, requests: DataFra
     out = out or work_path(spark, "watched_clicks")
     control = f"{out}/control"
     w = requests.writeStream.format("parquet").option("checkpointLocation", f"{out}/_control_ck")
-    await_done(jobs.with_trigger(w, trigger).start(control))
+    await_done(jobs.with_trigger(w, trigger).start(control), trigger)
 
     def derive(batch: DataFrame, _bid: int):
-        requests_so_far = batch.sparkSession.read.schema(requests.schema).parquet(control)
+        spark = batch.sparkSession
+        committed = is_folder(spark, control)  # not before the first request
+        requests_so_far = spark.read.schema(requests.schema).parquet(control) if committed else spark.createDataFrame([], requests.schema)
         return {"rows": as_of_filter(batch, requests_so_far, "username", "ts", "ts", "seq", "username", initial="")}
 
     w = clicks.select("seq", "username", "url", "ts").writeStream.foreachBatch(jobs.BatchLog(out, derive)).option(
         "checkpointLocation", f"{out}/_clicks_ck")
-    await_done(jobs.with_trigger(w, trigger).start())
+    await_done(jobs.with_trigger(w, trigger).start(), trigger)
     return out
 
 
@@ -416,22 +428,22 @@ def watched_user_clicks(spark: SparkSession, folder: str) -> DataFrame:
     return read_log(spark, f"{out}/rows", "seq long, username string, url string, ts timestamp").drop("batch_id")
 
 
-def click_count_changelog(spark: SparkSession, folder: str, trigger: str | None = None) -> DataFrame:
+def click_count_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks per user name as a per-row changelog (``+I`` then ``-U``/``+U`` pairs)."""
     out, ck = work_path(spark, "click_changelog"), work_path(spark, "click_changelog_ck")
-    await_done(jobs.count_changelog(read_table_stream(spark, folder, "click_log"), "username", "seq", out, ck, trigger))
+    await_done(jobs.count_changelog(read_table_stream(spark, folder, "click_log"), "username", "seq", out, ck))
     return read_log(spark, f"{out}/rows", "seq long, op string, username string, cnt long").select(
         "seq", "op", "username", "cnt")
 
 
-def upsert_user_counts(spark: SparkSession, folder: str, buckets: int = 16, trigger: str | None = None) -> DataFrame:
+def upsert_user_counts(spark: SparkSession, folder: str, buckets: int = 16) -> DataFrame:
     """Clicks per user name merged batch by batch into a keyed table (replays leave it unchanged)."""
     target, ck = work_path(spark, "user_counts_table"), work_path(spark, "user_counts_ck")
     clicks = read_table_stream(spark, folder, "click_log").where(F.col("username").isNotNull())
     counts = clicks.groupBy("username").agg(F.count(F.lit(1)).alias("cnt"))
     sink = UpsertByKey(target, "username", buckets)
     w = counts.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", ck)
-    await_done(jobs.with_trigger(w, trigger).start())
+    await_done(jobs.with_trigger(w, None).start())
     return sink.read(spark)
 
 
@@ -442,7 +454,7 @@ def run_state_machine(spark: SparkSession, logins: DataFrame, trigger: str | Non
     """The login state machine over a login stream."""
     out = out or work_path(spark, "login_machine")
     checkpoint = checkpoint or work_path(spark, "login_machine_ck")
-    await_done(revised(logins, "user_id", failed_again, out, checkpoint, cut=lambda w: F.col("outcome") == "success", trigger=trigger))
+    await_done(revised(logins, "user_id", failed_again, out, checkpoint, cut=lambda w: F.col("outcome") == "success", trigger=trigger), trigger)
     return out
 
 
@@ -466,7 +478,7 @@ def run_order_deadlines(spark: SparkSession, orders: DataFrame, trigger: str | N
         return found.withColumn("status", F.when(F.col("status") == "closed", "paid").otherwise(F.col("status")))
 
     # an event bears on deadlines up to 5 s after it, and these on events up to 5 s before them
-    await_done(revised(orders, "order_id", judged, out, checkpoint, reach="10 seconds", due="event_ts", trigger=trigger))
+    await_done(revised(orders, "order_id", judged, out, checkpoint, reach="10 seconds", due="event_ts", trigger=trigger), trigger)
     return out
 
 
@@ -495,7 +507,7 @@ FROM {view} GROUP BY username, window(ts, '5 seconds')
 """
 
 
-def sql_ddl_windowed_user_counts(spark: SparkSession, folder: str, trigger: str | None = None) -> DataFrame:
+def sql_ddl_windowed_user_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks per user name in 5-second windows, over a click source declared in SQL with event
     time and a 3-second watermark, inserted into a declared sink table."""
     tag = work_path(spark, "t").rsplit("-", 1)[-1]
@@ -506,7 +518,7 @@ def sql_ddl_windowed_user_counts(spark: SparkSession, folder: str, trigger: str
     spark.sql(f"CREATE TABLE {sink} (username STRING, window_start TIMESTAMP, window_end TIMESTAMP, cnt BIGINT) "
               f"USING parquet LOCATION '{work_path(spark, 'sql_windowed_sink')}'")
     stream = spark.sql(f"SELECT * FROM STREAM({src}) WATERMARK ts DELAY OF INTERVAL 3 SECONDS")
-    await_done(jobs.sql_partials(stream, view, WINDOWED_USER_COUNTS_SQL.format(view=view), out, ck, trigger))
+    await_done(jobs.sql_partials(stream, view, WINDOWED_USER_COUNTS_SQL.format(view=view), out, ck))
     read_log(spark, f"{out}/partials",
              "username string, window_start timestamp, window_end timestamp, cnt long").createOrReplaceTempView(f"{view}_parts")
     spark.sql(f"INSERT INTO {sink} SELECT username, window_start, window_end, SUM(cnt) FROM {view}_parts "

@@ -26,14 +26,25 @@ def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWri
     return writer.trigger(processingTime=trigger)
 
 
-def await_done(query: StreamingQuery) -> StreamingQuery:
-    """Wait until the query ends, however long it runs; re-raise its failure."""
+def await_done(query: StreamingQuery, trigger: str | None = None) -> StreamingQuery:
+    """Wait until the query has read what there is and ends; re-raise its failure.
+
+    A query with a ``trigger`` goes on until it is stopped, so it is returned at once.
+    """
+    if trigger is not None:
+        return query
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
     return query
 
 
+def stop_when_read(query: StreamingQuery) -> None:
+    """Let a running query commit all input there is at its next triggers, then stop it."""
+    query.processAllAvailable()
+    query.stop()
+
+
 class BatchLog:
     """A ``foreachBatch`` function writing ``derive(batch, batch_id)`` to ``<path>/batch_id=<b>``.
 

@@ -49,9 +49,9 @@ def test_file_sink_restart_neither_loses_nor_repeats(spark):
     folder, out, ck = work_path(spark, "in_ints"), work_path(spark, "lines"), work_path(spark, "lines_ck")
     chunks = [[(i, i % 1000, ts(i)) for i in range(a, a + 50)] for a in (0, 50, 100, 150)]
     land(spark, folder, "int_stream", chunks[:2])
-    streams.run_line_sink(spark, stream_of(spark, folder, "int_stream"), out, ck)
+    streams.run_line_sink(stream_of(spark, folder, "int_stream"), out, ck)
     land(spark, os.path.join(folder, "more"), "int_stream", chunks[2:])
-    streams.run_line_sink(spark, stream_of(spark, folder, "int_stream"), out, ck)
+    streams.run_line_sink(stream_of(spark, folder, "int_stream"), out, ck)
     got = sorted((r.seq, r.n) for r in streams.committed_lines(spark, out).collect())
     assert got == [(i, i % 1000) for i in range(200)]
 
@@ -60,9 +60,9 @@ def test_view_counts_resume_from_checkpoint(spark):
     folder, out, ck = work_path(spark, "in_views"), work_path(spark, "views"), work_path(spark, "views_ck")
     rows = [(i, i % 5, 10 + i % 3, 4, "pv" if i % 4 else " pv", ts(i)) for i in range(120)]
     land(spark, folder, "user_behavior", [rows[:40], rows[40:80]])
-    streams.run_view_counts(spark, stream_of(spark, folder, "user_behavior"), out, ck)
+    streams.run_view_counts(stream_of(spark, folder, "user_behavior"), out, ck)
     land(spark, os.path.join(folder, "later"), "user_behavior", [rows[80:]])
-    streams.run_view_counts(spark, stream_of(spark, folder, "user_behavior"), out, ck)
+    streams.run_view_counts(stream_of(spark, folder, "user_behavior"), out, ck)
     got = {r.product_id: r.cnt for r in streams.view_counts_result(spark, out).collect()}
     want = {}
     for r in rows:
@@ -299,3 +299,22 @@ def test_partial_counts_resume_and_replay(spark):
     log(part, 7)
     log(part, 7)
     assert spark.read.parquet(log.path).count() == 2
+
+
+def test_word_counts_resume(spark):
+    folder, out, ck = work_path(spark, "in_words"), work_path(spark, "words"), work_path(spark, "words_ck")
+    for k, text in enumerate(["a b  a", "b c", "a"]):
+        spark.createDataFrame([("landing/text/doc.txt", k, text)], schema_of("landing_lines")).write.mode("append").parquet(folder)
+        streams.await_done(streams.run_word_counts(spark.readStream.schema(schema_of("landing_lines")).parquet(folder), out, ck))
+    assert {r.word: r.cnt for r in streams.word_counts_result(spark, out).collect()} == {"a": 3, "b": 2, "": 1, "c": 1}
+
+
+def test_triggered_sink_commits_stops_and_resumes(spark):
+    folder, out, ck = work_path(spark, "in_ints"), work_path(spark, "lines"), work_path(spark, "lines_ck")
+    for part in range(3):
+        rows = [(k, k % 7, ts(k)) for k in range(100 * part, 100 * part + 100)]
+        spark.createDataFrame(rows, schema_of("int_stream")).write.mode("append").parquet(folder)
+        query = streams.run_line_sink(spark.readStream.schema(schema_of("int_stream")).parquet(folder), out, ck, "1 second")
+        assert query.isActive
+        streams.stop_when_read(query)
+        assert sorted((r.seq, r.n) for r in streams.committed_lines(spark, out).collect()) == [(k, k % 7) for k in range(100 * part + 100)]
