@@ -2,7 +2,9 @@
 
 A domain with few documents says little about itself, so its failure rate is
 shrunk towards that of all domains: the rates are given a beta prior fitted to
-the domains' own spread (by moments), and the posterior mean is judged.
+the domains' own spread (by moments).  A domain fails if most of its documents
+do, or if it is surely far worse than the others: their prior, fitted without it,
+sets the limit, so one bad domain can't widen the spread that it is judged by.
 """
 
 from __future__ import annotations
@@ -70,29 +72,43 @@ def repeated_words(words: Column, n: int = 3) -> Column:
     return F.when(F.size(words) >= n, let(let(words, windows), lambda s: covered(twice(s)))).otherwise(0)
 
 
-def judge_domains(features: DataFrame, rules: Mapping[str, str] = RULES, max_rate: float = 0.5) -> DataFrame:
+def judge_domains(features: DataFrame, rules: Mapping[str, str] = RULES, max_rate: float = 0.5, usual: float = 0.1, deviations: float = 4.0) -> DataFrame:
     """``domain, n_docs, rate_<rule>..., domain_kept``: shrunk failure rates and the verdict of each domain.
 
-    A domain is kept if no rule's shrunk rate exceeds ``max_rate``.  Documents
-    without a domain form one of their own.
+    A domain is dropped if a rule's shrunk rate exceeds ``max_rate``, or if it
+    lies, less two standard errors, more than ``deviations`` standard deviations
+    above the mean of all other domains and above ``usual``.  A domain without
+    others is judged by ``max_rate`` alone.  Documents without a domain form one
+    of their own.
     """
     failed = {r: F.coalesce(F.expr(c).cast("long"), F.lit(0)) for r, c in rules.items()}
     domains = features.groupBy("domain").agg(F.count("*").alias("n_docs"), *(F.sum(c).alias(r) for r, c in failed.items()))
-    # moments over domains of the observed rates, less the spread that sampling alone gives
-    moments = domains.agg(*(m for r in rules for m in (
-        (F.sum(r) / F.sum("n_docs")).alias(f"mean_{r}"),
-        F.coalesce(F.var_samp(F.col(r) / F.col("n_docs")), F.lit(0.0)).alias(f"var_{r}"),
-        F.avg(1 / F.col("n_docs")).alias(f"inverse_{r}"),
-    )))
-
-    def shrunk(r: str) -> Column:
-        mean, binomial = F.col(f"mean_{r}"), F.col(f"mean_{r}") * (1 - F.col(f"mean_{r}"))
-        spread = F.greatest(F.col(f"var_{r}") - binomial * F.col(f"inverse_{r}"), F.lit(1e-6))
-        weight = F.greatest(binomial / spread - 1, F.lit(1.0))  # of the prior, in documents
-        return (F.col(r) + weight * mean) / (F.col("n_docs") + weight)
-
-    rates = domains.crossJoin(F.broadcast(moments)).select("domain", "n_docs", *(shrunk(r).alias(f"rate_{r}") for r in rules))
-    return rates.withColumn("domain_kept", F.greatest(F.lit(0.0), *(f"rate_{r}" for r in rules)) <= max_rate)
+    # what the moments of the rates need, as sums from which a domain's own part can be taken
+    own = {"domains": F.lit(1.0), "n_docs": F.col("n_docs"), "inverse": 1 / F.col("n_docs")}
+    for r in rules:
+        own |= {r: F.col(r), f"rate_{r}": F.col(r) / F.col("n_docs"), f"square_{r}": (F.col(r) / F.col("n_docs")) ** 2}
+    totals = domains.agg(*(F.sum(c).alias(f"all_{name}") for name, c in own.items()))
+
+    def prior(r: str, others: bool) -> tuple[Column, Column]:
+        """Mean and variance of a rule's rate over all domains, or all others, less the spread that sampling alone gives."""
+        total = {name: F.col(f"all_{name}") - c if others else F.col(f"all_{name}") for name, c in own.items()}
+        mean = F.try_divide(total[r], total["n_docs"])
+        square = total[f"square_{r}"] - F.try_divide(total[f"rate_{r}"] ** 2, total["domains"])
+        sampling = mean * (1 - mean) * F.try_divide(total["inverse"], total["domains"])
+        return mean, F.greatest(F.try_divide(square, total["domains"] - 1) - sampling, F.lit(1e-6))
+
+    def judged(r: str) -> Column:
+        mean, spread = prior(r, others=False)
+        weight = F.greatest(mean * (1 - mean) / spread - 1, F.lit(1.0))  # of the prior, in documents
+        rate = (F.col(r) + weight * mean) / (F.col("n_docs") + weight)
+        error = F.sqrt(rate * (1 - rate) / (F.col("n_docs") + weight + 1))
+        mean, spread = prior(r, others=True)
+        far = (mean + deviations * F.sqrt(spread) < rate - 2 * error) & (rate - 2 * error > usual)
+        return F.struct(rate.alias("rate"), ((rate > max_rate) | F.coalesce(far, F.lit(False))).alias("fails"))
+
+    found = domains.crossJoin(F.broadcast(totals)).select("domain", "n_docs", *(judged(r).alias(r) for r in rules))
+    fails = F.exists(F.array(F.lit(False), *(F.col(r).fails for r in rules)), lambda x: x)
+    return found.select("domain", "n_docs", *(F.col(r).rate.alias(f"rate_{r}") for r in rules), (~fails).alias("domain_kept"))
 
 
 def filter_by_domain(docs: DataFrame, domain: str = "source", rules: Mapping[str, str] = RULES, max_rate: float = 0.5) -> DataFrame:

@@ -5,14 +5,22 @@ a pre-token are counted once in the whole corpus and joined to the documents' pr
 frequencies.  The commonest pre-tokens make up most of what documents hold; their
 counts, a table of bounded size, go to every task and are summed there.  Only the
 others leave the tasks, to be joined by a shuffle.
+
+Distinct pre-tokens travel in packed blocks, one row for many of them: as rows of
+their own they would be most of what the job shuffles.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import os
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -25,8 +33,12 @@ COMMON = 200_000
 LONGEST = 40
 #: Distinct pre-tokens that one task gathers before it hands them on.
 GATHERED = 100_000
+#: Groups that pre-tokens are dealt into by checksum; a task merges one at a time.
+BUCKETS = 1_024
+#: Pre-tokens encoded at once.
+ENCODED = 1_000
 
-WORDS = pa.schema([("word", pa.binary()), ("docs", pa.int64())])
+BLOCKS = pa.schema([("bucket", pa.int32()), ("words", pa.binary()), ("docs", pa.binary())])
 PIECES = pa.schema([("word", pa.binary()), ("docs", pa.int64()), ("pieces", pa.int64())])
 PARTS = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("known", pa.int64()),
                    ("words", pa.list_(pa.binary())), ("times", pa.list_(pa.int64()))])
@@ -40,8 +52,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 2048) -> Dat
     rows are counted each; a null ``doc_id`` stays null; other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), utf8().alias("text"))
-    words = docs.select("text").mapInArrow(_distinct, "word binary, docs long").groupBy("word").agg(F.sum("docs").alias("docs"))
-    pieces = stage(words.mapInArrow(_encoder(Path(tokenizer_file).read_text()), "word binary, docs long, pieces long"), "pieces", "zstd")
+    blocks = docs.select("text").mapInArrow(_distinct, "bucket int, words binary, docs binary").repartition("bucket").sortWithinPartitions("bucket")
+    pieces = stage(blocks.mapInArrow(_encoder(Path(tokenizer_file).read_text()), "word binary, docs long, pieces long"), "pieces", "zstd")
 
     common = pieces.where(F.length("word") <= LONGEST).orderBy(F.desc("docs"), "word").limit(COMMON).select("word", "pieces")
     sent = docs.sparkSession.sparkContext.broadcast({bytes(w): n for w, n in common.toArrow().to_pandas().itertuples(index=False)})
@@ -75,7 +87,14 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 2048) -> Dat
 
 
 def _distinct(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every pre-token of a task with the number of its documents."""
+    """Every pre-token of a task with the number of its documents, in blocks by bucket."""
+
+    def blocks(found: Counter) -> Iterator[tuple]:
+        buckets = defaultdict(list)
+        for word in found:
+            buckets[crc32(word) % BUCKETS].append(word)
+        for bucket, words in buckets.items():
+            yield bucket, b" ".join(words), np.array([found[w] for w in words], "<i8").tobytes()
 
     def rows() -> Iterator[tuple]:
         found = Counter()
@@ -83,24 +102,32 @@ def _distinct(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for text in part.column(0):
                 found.update(set(text.as_py().split()))
                 if len(found) > GATHERED:
-                    yield from found.items()
+                    yield from blocks(found)
                     found.clear()
-        yield from found.items()
+        yield from blocks(found)
 
-    return batches(rows(), WORDS)
+    return batches(rows(), BLOCKS, 1_000)
 
 
 def _encoder(model: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Adds how many tokens each pre-token makes."""
+    """Merges the blocks of each bucket, which follow one another, and adds how many tokens each pre-token makes."""
 
     def encode(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(model)
         tokenizer.no_padding()
         tokenizer.no_truncation()
-        for part in (whole.slice(at, 1000) for whole in parts for at in range(0, len(whole), 1000)):
-            found = tokenizer.encode_batch_fast([w.as_py().decode() for w in part.column(0)], add_special_tokens=False)
-            yield pa.record_batch([*part.columns, pa.array(map(len, found), pa.int64())], schema=PIECES)
+        blocks = (block for part in parts for block in zip(*(c.to_pylist() for c in part.columns)))
+        for _, same in groupby(blocks, itemgetter(0)):
+            docs = Counter()
+            for _, words, n in same:
+                for word, k in zip(words.split(), np.frombuffer(n, "<i8").tolist()):
+                    docs[word] += k
+            words = list(docs)
+            for some in (words[at : at + ENCODED] for at in range(0, len(words), ENCODED)):
+                found = tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+                yield pa.record_batch([pa.array(some, pa.binary()), pa.array([docs[w] for w in some]), pa.array([len(f) for f in found], pa.int64())], schema=PIECES)
 
     return encode

@@ -134,7 +134,21 @@ def test_failing_domain_goes_whole(spark):
     assert kept == set(range(60, 120))
 
 
-def test_token_counts(spark, texts):
+@pytest.mark.parametrize("usual, docs, kept", [(2, 500, False), (2, 10, True), (20, 500, True)])
+def test_domain_far_worse_than_others_goes(spark, usual, docs, kept):
+    """A fifth of a domain's documents fail: too many if 2 % are usual, unless they are few."""
+    sizes = {"judged": (docs, docs // 5), **{f"other{k}": (500, 5 * usual + k) for k in range(12)}}
+    rows = [(name, 10 if k < failing else 90) for name, (n, failing) in sizes.items() for k in range(n)]
+    features = spark.createDataFrame(rows, "domain string, n_words long")
+    found = {r.domain: r for r in hosts.judge_domains(features, {"short": "n_words < 50"}).collect()}
+    assert found.pop("judged").domain_kept == kept
+    assert all(r.domain_kept and 0 < r.rate_short < 0.25 for r in found.values())
+
+
+@pytest.mark.parametrize("common", [200_000, 5])
+def test_token_counts(spark, texts, monkeypatch, common):
+    monkeypatch.setattr(tokens, "COMMON", common)
+    monkeypatch.setattr(tokens, "GATHERED", common // 2)
     whole = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
     for r in tokens.count_tokens(table(spark, texts), tokenizer("word_bpe_49k.json"), limit=100).collect():
         n = len(whole.encode(texts[r.doc_id] or "", add_special_tokens=False).ids)
