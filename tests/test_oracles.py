@@ -6,7 +6,7 @@ import os
 import pytest
 from oracle import assert_same
 
-from eddy.plans import alerts, behavior, clicks, counters, graphs, landing, orders, payments
+from eddy.plans import alerts, analysis, behavior, clicks, counters, graphs, landing, orders, payments
 
 CASES = [
     (behavior.hot_items_top_n, behavior.HOT_ITEMS_TOP_N_SQL, ["user_behavior"]),
@@ -52,6 +52,12 @@ CASES = [
     (alerts.state_machine_alerts, alerts.STATE_MACHINE_ALERTS_SQL, ["logins"]),
     (graphs.task_run_order, graphs.TASK_RUN_ORDER_SQL, ["task_edges"]),
     (graphs.dag_paths, graphs.DAG_PATHS_SQL, ["task_edges"]),
+    (analysis.purchase_journeys, analysis.PURCHASE_JOURNEYS_SQL, ["user_behavior"]),
+    (analysis.user_retention, analysis.USER_RETENTION_SQL, ["user_behavior"]),
+    (analysis.disorder_profile, analysis.DISORDER_PROFILE_SQL, ["user_behavior"]),
+    (analysis.peak_visitors, analysis.PEAK_VISITORS_SQL, ["click_log"]),
+    (analysis.sensor_minutes, analysis.SENSOR_MINUTES_SQL, ["sensor_readings"]),
+    (analysis.settlement_differences, analysis.SETTLEMENT_DIFFERENCES_SQL, ["app_payments", "gateway_payments"]),
 ]
 
 
