@@ -5,6 +5,7 @@ import math
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from eddy.operators.layout import write_even_files, write_shards
@@ -35,6 +36,24 @@ def test_shards_follow_the_rule(spark, data_dir):
     assert back.count() == df.count()
 
 
+def test_large_shard_is_written_by_several_tasks(spark):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before, path = spark.conf.get(size), work_path(spark, "shards")
+    spark.conf.set(size, "100KB")
+    try:
+        write_shards(spark.range(0, 200_000, 1, 8), path, 4, F.when(F.col("id") < 10, 2).otherwise(1))
+    finally:
+        spark.conf.set(size, before)
+    assert len(glob.glob(os.path.join(path.replace("file:", ""), "shard=1", "*.parquet"))) > 1
+    assert spark.read.parquet(path).where("shard = 2").count() == 10
+
+
+@pytest.mark.parametrize("rule", [4, -1, None])
+def test_rule_outside_the_shards_fails(spark, rule):
+    with pytest.raises(Exception, match="shard from 0 to 3"):
+        write_shards(spark.range(3), work_path(spark, "shards"), 4, F.lit(rule))
+
+
 def test_one_pass_ingest_splits_every_line(spark, data_dir):
     from eddy.sources.landing import (BEHAVIOR_PREFIX, classify_behavior, lines_under, read_quarantine, read_typed,
                                       write_typed_and_quarantine)
