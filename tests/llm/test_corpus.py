@@ -244,6 +244,16 @@ def test_benchmark_overlap(spark, texts):
     assert [r.doc_id for r in apart] == [n - 1]
 
 
+def test_url_grams_are_never_broadcast(spark, tmp_path):
+    """A small file of URLs holds far more grams than the driver could gather."""
+    made_up = [(f"host{k}.example/{k * k}", k % 2, 1 - k % 2) for k in range(200)]
+    spark.createDataFrame(made_up, "text string, accepted long, rejected long").write.parquet(f"{tmp_path}/texts")
+    scores = urls.log_ratios(spark.read.parquet(f"{tmp_path}/texts"))
+    assert scores.count() == 200
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_url_filter(spark):
     rules = [("block", "net/"), ("allow", "example.net/en/"), ("block", "org/ads/")]
     urls_ = ["http://A.Example.net/en/1?x", "http://a.net/", "http://a.net", "https://b.org/ads/7#t", "http://c.org/ads9", None, "", "no scheme", "http://badnet/x"]
