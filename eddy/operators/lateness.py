@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eddy.functions.time import epoch_us, from_us, micros
-from eddy.operators.running import Running, auto_bucket_width, running
+from eddy.operators.running import Running, running
 from eddy.operators.windows import with_tumbling_window
 
 ON_TIME, LATE = "on_time", "late"
@@ -23,8 +23,7 @@ ON_TIME, LATE = "on_time", "late"
 def with_arrival_watermark(df: DataFrame, ts: str = "ts", order: str = "seq", delay="0 seconds",
                            bucket_width: int | None = None, name: str = "wm") -> DataFrame:
     """Add ``name``: max ``ts`` over rows with smaller ``order`` minus ``delay`` minus 1 ms (null for the first rows)."""
-    width = bucket_width or auto_bucket_width(df, order)
-    d = running(df, order, [Running("_max_before", "max", epoch_us(ts))], strict=True, bucket_width=width)
+    d = running(df, order, [Running("_max_before", "max", epoch_us(ts))], strict=True, bucket_width=bucket_width)
     return d.withColumn(name, from_us(F.col("_max_before") - F.lit(micros(delay) + 1000))).drop("_max_before")
 
 

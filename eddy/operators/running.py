@@ -24,9 +24,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Default rows of order values per bucket; large enough that the per-bucket
-# summary stays tiny next to the data, small enough that one bucket fits a task.
-DEFAULT_BUCKET_WIDTH = 1 << 20
+#: Rows of a bucket and of a task.  Both are fixed, so more rows make more tasks, not larger ones.
+BUCKET_ROWS = 1 << 16
+TASK_ROWS = 1 << 19
 
 _AGG = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
 
@@ -40,21 +40,27 @@ class Running:
     expr: Column
 
 
-def auto_bucket_width(df: DataFrame, order: str, target_buckets: int | None = None) -> int:
-    """A bucket width giving about ``target_buckets`` buckets over the order column's span.
+def tasks_for(rows: int) -> int | None:
+    """Tasks that share ``rows``; none for few rows, whose number of tasks is left to Spark.
 
-    Reads only ``min`` and ``max`` of the column (answered from Parquet footers
-    when aggregate push-down is on).  The default target is four buckets per
-    core, and never fewer rows per bucket than a few thousand.
+    Spark sizes tasks by their compressed bytes.  Ordered numbers and times shrink to a few
+    bytes a row, so that a task of its choice may hold tens of millions of rows to sort.
     """
-    lo, hi = df.agg(F.min(order), F.max(order)).first()
+    return -(-rows // TASK_ROWS) if rows > TASK_ROWS else None
+
+
+def auto_buckets(df: DataFrame, order: str) -> tuple[int, int | None]:
+    """The bucket width over the order column, and the number of tasks (``tasks_for``).
+
+    Reads only the row count, ``min`` and ``max`` of the column (answered from Parquet
+    footers when aggregate push-down is on).  There are at least four buckets per core,
+    none narrower than a few thousand values.
+    """
+    rows, lo, hi = df.agg(F.count("*"), F.min(order), F.max(order)).first()
     if lo is None:
-        return DEFAULT_BUCKET_WIDTH
-    span = int(hi) - int(lo) + 1
-    if target_buckets is None:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        target_buckets = max(4 * cores, span // (1 << 22))
-    return max(4096, -(-span // max(1, target_buckets)))
+        return BUCKET_ROWS, None
+    buckets = max(4 * df.sparkSession.sparkContext.defaultParallelism, rows // BUCKET_ROWS)
+    return max(4096, -(-(int(hi) - int(lo) + 1) // buckets)), tasks_for(rows)
 
 
 def running(df: DataFrame, order: str, specs: list[Running], keys: list[str] | tuple = (),
@@ -65,9 +71,10 @@ def running(df: DataFrame, order: str, specs: list[Running], keys: list[str] | t
     row's own (rows sharing an order value see each other); ``strict=True``
     only the rows with a smaller order value.  With ``tie`` the frame is a row
     frame ordered by ``[order] + tie`` instead (the order must then be unique).
-    Keys may be null; a null key is its own group.
+    Keys may be null; a null key is its own group.  Without ``bucket_width``
+    buckets and tasks are measured from the table.
     """
-    width = bucket_width or DEFAULT_BUCKET_WIDTH
+    width, tasks = (bucket_width, None) if bucket_width else auto_buckets(df, order)
     keys = list(keys)
     d = df.withColumn("_rb", F.floor(F.col(order) / F.lit(width)).cast("long"))
     d = d.select("*", *[s.expr.alias(f"_rv{i}") for i, s in enumerate(specs)])
@@ -77,8 +84,12 @@ def running(df: DataFrame, order: str, specs: list[Running], keys: list[str] | t
         *[F.col(k).alias(f"_rk{j}") for j, k in enumerate(keys)], F.col("_rb").alias("_rb2"),
         *[_AGG["sum" if s.fn == "count" else s.fn](f"_rt{i}").over(before).alias(f"_rp{i}") for i, s in enumerate(specs)],
     )
+    if tasks and not keys:
+        summary = F.broadcast(summary)  # a row for each bucket
     cond = [d["_rb"] == summary["_rb2"]] + [d[k].eqNullSafe(summary[f"_rk{j}"]) for j, k in enumerate(keys)]
     j = d.join(summary, cond, "inner").drop("_rb2", *[f"_rk{j}" for j in range(len(keys))])
+    if tasks:
+        j = j.repartition(tasks, *keys, "_rb")
     inner = Window.partitionBy(*keys, "_rb")
     if tie:
         inner = inner.orderBy(order, *tie).rowsBetween(Window.unboundedPreceding, -1 if strict else 0)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddy.functions.time import epoch_us, micros
-from eddy.operators.running import Running, auto_bucket_width, running
+from eddy.operators.running import Running, running
 from eddy.operators.series import even_series, peak_open
 from eddy.operators.windows import session_count
 from eddy.sources.tables import read_table
@@ -70,7 +70,7 @@ FROM user_behavior JOIN f USING (user_id) JOIN n USING (cohort_day) GROUP BY 1,
 def disorder_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How many behaviour rows need which tolerated disorder, in whole seconds, to be on time."""
     rows = read_table(spark, folder, "user_behavior").select("seq", epoch_us("ts").alias("at"))
-    rows = running(rows, "seq", [Running("latest", "max", F.col("at"))], strict=True, bucket_width=auto_bucket_width(rows, "seq"))
+    rows = running(rows, "seq", [Running("latest", "max", F.col("at"))], strict=True)
     behind = F.col("latest") - 1_000 - F.col("at")  # of a watermark without tolerance
     needed = F.when(behind > 0, F.ceil(behind / 1_000_000)).otherwise(0).cast("long")
     counted = rows.groupBy(needed.alias("delay_seconds")).agg(F.count("*").alias("cnt"))

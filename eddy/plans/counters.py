@@ -14,7 +14,6 @@ from eddy.operators.aggregates import running_sum as _running_sum
 from eddy.operators.aggregates import sorted_history as _sorted_history
 from eddy.operators.custom import map_with_setup as _map_with_setup
 from eddy.operators.layout import write_shards
-from eddy.operators.running import auto_bucket_width
 from eddy.operators.throttle import throttled_stats as _throttled_stats
 from eddy.session import work_path
 from eddy.sources.tables import read_table
@@ -27,7 +26,7 @@ def counters(spark: SparkSession, folder: str) -> DataFrame:
 def running_sum(spark: SparkSession, folder: str) -> DataFrame:
     """Per key ``n % 3``, the running sum of ``n`` in arrival order, one row per input row."""
     d = counters(spark, folder)
-    out = _running_sum(d, (F.col("n") % 3).cast("int"), "n", "seq", bucket_width=auto_bucket_width(d, "seq"))
+    out = _running_sum(d, (F.col("n") % 3).cast("int"), "n", "seq")
     return out.select("seq", "key", "running_sum")
 
 
@@ -41,7 +40,7 @@ FROM int_stream
 def running_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Running max, min, sum, count and integer average of ``n`` over all rows so far."""
     d = counters(spark, folder)
-    out = _running_stats(d, "n", "seq", bucket_width=auto_bucket_width(d, "seq"))
+    out = _running_stats(d, "n", "seq")
     return out.select("seq", "max_n", "min_n", "sum_n", "cnt", "avg_n")
 
 

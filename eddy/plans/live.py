@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eddy.functions.time import epoch_us, from_us, micros
 from eddy.operators.lateness import counts_with_grace
 from eddy.operators.patterns import orders_after_failures
-from eddy.operators.running import Running, auto_bucket_width, running
+from eddy.operators.running import Running, running
 from eddy.operators.timers import rising_alerts
 from eddy.operators.windows import fire_each_row, fire_periodic, session_count
 from eddy.session import work_path
@@ -138,7 +138,7 @@ def with_stream_watermark(batch: DataFrame, marks: DataFrame, earlier: DataFrame
     brought takes the watermark of that row.
     """
     mark = marks.first()
-    d = running(batch, "seq", [Running("_before", "max", epoch_us("ts"))], strict=True, bucket_width=auto_bucket_width(batch, "seq"))
+    d = running(batch, "seq", [Running("_before", "max", epoch_us("ts"))], strict=True)
     if mark is None or mark.last_us is None:
         return d.withColumn("wm", from_us(F.col("_before") - 1000)).drop("_before")
     d = d.withColumn("wm", from_us(F.greatest("_before", F.lit(mark.last_us)) - 1000)).drop("_before")

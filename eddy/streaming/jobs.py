@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eddy.functions.time import epoch_us
 from eddy.operators.lateness import LATE, ON_TIME
-from eddy.operators.running import Running, auto_bucket_width, running
+from eddy.operators.running import Running, running
 from eddy.streaming.runner import BatchLog, read_log, with_trigger
 
 Parser = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
@@ -128,8 +128,7 @@ def late_split_stream(rows: DataFrame, out: str, checkpoint: str, ts: str = "ts"
                           .select(order, "status").dropDuplicates([order]))
                 repeats = seen.join(logged, order, "inner").select(*batch.columns, "status")
                 fresh = batch.join(repeats.select(order).distinct(), order, "left_anti")
-        d = running(fresh, order, [Running("_m", "max", epoch_us(ts))], strict=True,
-                    bucket_width=auto_bucket_width(fresh, order))
+        d = running(fresh, order, [Running("_m", "max", epoch_us(ts))], strict=True)
         prev = F.lit(before).cast("long")
         wm = F.when(F.col("_m").isNull() & prev.isNull(), F.lit(None)).otherwise(F.greatest(F.col("_m"), prev)) - F.lit(1000)
         tagged = d.withColumn("status", F.when(wm.isNotNull() & (epoch_us(ts) < wm), F.lit(LATE)).otherwise(F.lit(ON_TIME))).drop("_m")
@@ -173,8 +172,7 @@ def count_changelog(stream: DataFrame, key: str, order: str, out: str, checkpoin
     def derive(batch: DataFrame, bid: int):
         totals = read_log(batch.sparkSession, f"{out}/totals", f"{key} {key_type}, n long").where(F.col("batch_id") < bid)
         before = totals.groupBy(F.col(key).alias("_key")).agg(F.sum("n").alias("_before"))
-        counted = running(batch, order, [Running("_n", "count", F.lit(1))], keys=[key], tie=[order],
-                          bucket_width=auto_bucket_width(batch, order))
+        counted = running(batch, order, [Running("_n", "count", F.lit(1))], keys=[key], tie=[order])
         counted = counted.join(before, counted[key].eqNullSafe(before["_key"]), "left")
         n = F.col("_n") + F.coalesce("_before", F.lit(0))
         image = lambda op, cnt: F.struct(F.lit(op).alias("op"), cnt.cast("long").alias("cnt"))
