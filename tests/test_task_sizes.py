@@ -26,6 +26,12 @@ def test_late_rows(arrivals):
     assert tagged.where("status = 'late'").count() == late > 0
 
 
+def test_rows_of_closed_windows(arrivals):
+    counts, diverted = lateness.window_late_split(arrivals, "product_id")
+    assert diverted.rdd.getNumPartitions() == ROWS // TASK
+    assert counts.agg(F.sum("cnt")).first()[0] + diverted.count() == ROWS
+
+
 def test_few_keys(arrivals):
     sums = aggregates.running_sum(arrivals, F.col("seq") % 3, "seq", "seq")
     assert sums.rdd.getNumPartitions() == ROWS // TASK
