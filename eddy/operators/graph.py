@@ -3,7 +3,8 @@
 Paths are grown breadth-first by joining the frontier with the edge table
 once per hop.  The loop runs on the driver but only counts rows; the paths
 themselves stay distributed, and every hop's frontier is checkpointed to the
-shared work folder so lineage does not grow with the depth.
+shared work folder so lineage does not grow with the depth.  Joins with the
+edges go by shuffle: a broadcast would pass them through the driver at every hop.
 """
 
 from __future__ import annotations
@@ -37,13 +38,13 @@ def dag_paths(edges: DataFrame, src: str = "src", dst: str = "dst", sep: str = "
     finished: list[DataFrame] = []
     hops = 0
     while True:
-        step = frontier.join(e, frontier["_last"] == e["_s"], "inner").select(
+        step = frontier.join(e.hint("merge"), frontier["_last"] == e["_s"], "inner").select(
             F.when(F.array_contains(F.col("_p"), F.col("_d")), F.raise_error(F.lit("cycle in dependency graph")))
             .otherwise(F.concat(F.col("_p"), F.array(F.col("_d"))))
             .alias("_p"),
             F.col("_d").alias("_last"),
         )
-        step = step.join(has_out, "_last", "left").checkpoint()
+        step = step.join(has_out.hint("merge"), "_last", "left").checkpoint()
         hops += 1
         if step.isEmpty():
             break

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from eddy.operators import aggregates, lateness, running
+from eddy.operators import aggregates, graph, lateness, running
 
 ROWS, TASK = 12_000, 1_000
 
@@ -36,3 +36,19 @@ def test_few_keys(arrivals):
     sums = aggregates.running_sum(arrivals, F.col("seq") % 3, "seq", "seq")
     assert sums.rdd.getNumPartitions() == ROWS // TASK
     assert sums.where(f"seq = {ROWS - 1}").first().running_sum == sum(range(2, ROWS, 3))
+
+
+def test_edges_are_never_broadcast(spark):
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("a", "c")], "src string, dst string")
+    joins = []
+    frame = type(edges)
+    checkpoint = frame.checkpoint
+
+    def watched(df, *given, **named):
+        joins.append(df._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(df, *given, **named)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "checkpoint", watched)
+        assert sorted(r.path for r in graph.dag_paths(edges).collect()) == ["a => b => c", "a => c"]
+    assert any("SortMergeJoin" in plan for plan in joins) and not any("BroadcastHashJoin" in plan for plan in joins)
