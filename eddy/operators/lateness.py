@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eddy.functions.time import epoch_us, from_us, micros
-from eddy.operators.running import Running, running
+from eddy.operators.running import Running, running, tasks_for
 from eddy.operators.windows import with_tumbling_window
 
 ON_TIME, LATE = "on_time", "late"
@@ -62,13 +62,13 @@ def allowed_lateness(df: DataFrame, key: str, size="5 seconds", grace="5 seconds
     ``(emits(key, window_start, window_end, emit, seq, cnt), too_late rows)``.
     """
     d = with_arrival_watermark(df, ts, order, delay, bucket_width, "_wm")
-    emits, too_late = counts_with_grace(d, key, size, grace, ts, order, "_wm")
+    emits, too_late = counts_with_grace(d, key, size, grace, ts, order, "_wm", tasks_for(df.count()))
     return emits, too_late.drop("_wm")
 
 
 def counts_with_grace(df: DataFrame, key: str, size="5 seconds", grace="5 seconds", ts: str = "ts", order: str = "seq",
-                      wm: str = "wm") -> tuple[DataFrame, DataFrame]:
-    """``allowed_lateness`` over rows that carry the watermark of their arrival in ``wm``."""
+                      wm: str = "wm", tasks: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """``allowed_lateness`` over rows that carry the watermark of their arrival in ``wm``, shared by ``tasks`` if given."""
     g = micros(grace)
     d = with_tumbling_window(df, ts, size)
     c = epoch_us("window_end") - F.lit(1000)
@@ -80,6 +80,8 @@ def counts_with_grace(df: DataFrame, key: str, size="5 seconds", grace="5 second
     d = d.withColumn("_kind", kind)
     too_late = d.where(F.col("_kind") == 2).drop("_kind", "window_start", "window_end")
     kept = d.where(F.col("_kind") < 2)
+    if tasks:
+        kept = kept.repartition(tasks, key, "window_start")
     whole = Window.partitionBy(key, "window_start")
     upto = whole.orderBy(order, "_kind").rowsBetween(Window.unboundedPreceding, 0)
     kept = kept.select(

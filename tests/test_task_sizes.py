@@ -32,6 +32,12 @@ def test_rows_of_closed_windows(arrivals):
     assert counts.agg(F.sum("cnt")).first()[0] + diverted.count() == ROWS
 
 
+def test_counts_with_grace(arrivals):
+    emits, _ = lateness.allowed_lateness(arrivals, "product_id")
+    plan = emits.where("emit = 'late'")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(f", {ROWS // TASK}), REPARTITION_BY_NUM") == 2  # for the watermark, and for the windows
+
+
 def test_few_keys(arrivals):
     sums = aggregates.running_sum(arrivals, F.col("seq") % 3, "seq", "seq")
     assert sums.rdd.getNumPartitions() == ROWS // TASK
