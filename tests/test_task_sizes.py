@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eddy.operators import aggregates, graph, lateness, running
+from eddy.streaming import jobs
 
 ROWS, TASK = 12_000, 1_000
 
@@ -44,6 +45,21 @@ def test_few_keys(arrivals):
     assert sums.where(f"seq = {ROWS - 1}").first().running_sum == sum(range(2, ROWS, 3))
 
 
+def test_late_rows_of_a_stream(arrivals, spark, tmp_path, monkeypatch):
+    tasks, real = [], jobs.running
+
+    def watched(*given, **named):
+        found = real(*given, **named)
+        tasks.append(found.rdd.getNumPartitions())
+        return found
+
+    monkeypatch.setattr(jobs, "running", watched)
+    arrivals.write.parquet(f"{tmp_path}/in")
+    stream = spark.readStream.schema(arrivals.schema).parquet(f"{tmp_path}/in")
+    jobs.late_split_stream(stream, f"{tmp_path}/out", f"{tmp_path}/ck", trigger=None).awaitTermination(120)
+    assert tasks == [ROWS // TASK]
+
+
 def test_edges_are_never_broadcast(spark):
     edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("a", "c")], "src string, dst string")
     joins = []
