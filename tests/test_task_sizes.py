@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eddy.operators import aggregates, graph, lateness, running
+from eddy.plans import analysis
 from eddy.streaming import jobs
 
 ROWS, TASK = 12_000, 1_000
@@ -45,6 +46,14 @@ def test_few_keys(arrivals):
     assert sums.where(f"seq = {ROWS - 1}").first().running_sum == sum(range(2, ROWS, 3))
 
 
+def test_disorder(arrivals, spark, tmp_path):
+    full = arrivals.select("seq", F.lit(1).cast("long").alias("user_id"), "product_id", F.lit(1).cast("long").alias("category_id"), F.lit("pv").alias("type"), "ts")
+    full.write.parquet(f"{tmp_path}/user_behavior.parquet")
+    found = analysis.disorder_profile(spark, str(tmp_path))
+    assert f", {ROWS // TASK}), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    assert found.agg(F.sum("cnt")).first()[0] == ROWS
+
+
 def test_late_rows_of_a_stream(arrivals, spark, tmp_path, monkeypatch):
     tasks, real = [], jobs.running
 
