@@ -34,6 +34,11 @@ def test_rows_of_closed_windows(arrivals):
     assert counts.agg(F.sum("cnt")).first()[0] + diverted.count() == ROWS
 
 
+def test_watermarks(arrivals):
+    marked = lateness.with_arrival_watermark(arrivals, delay="5 seconds")
+    assert marked.rdd.getNumPartitions() == ROWS // TASK and marked.where("wm is null").count() == 1
+
+
 def test_counts_with_grace(arrivals):
     emits, _ = lateness.allowed_lateness(arrivals, "product_id")
     plan = emits.where("emit = 'late'")._jdf.queryExecution().executedPlan().toString()
