@@ -73,6 +73,22 @@ def test_language_model(spark, texts):
     assert classlm.score(docs, classlm.fit(docs.limit(0))).where("n_known = 0").count() == len(texts)
 
 
+def test_rare_words_have_classes(spark, monkeypatch):
+    rng = random.Random(3)
+    made = [" ".join(f"the n{int(60 * rng.random() ** 2)} will v{int(60 * rng.random() ** 2)}" for _ in range(50)) for _ in range(40)]
+    docs = table(spark, made)
+    model = classlm.fit(docs, clustered=22, classes=6)
+    of = {bytes(r.word).decode(): r["class"] for r in model.words.collect()}
+    nouns, verbs = ({c for w, c in of.items() if w.startswith(kind) and w[1:].isdigit()} for kind in "nv")
+    assert len(of) > 120 and len(nouns) == len(verbs) == 1 and nouns != verbs
+    # words that the tasks don't know by heart count the same
+    want = {r.doc_id: r.score for r in classlm.score(docs, model).collect()}
+    monkeypatch.setattr(classlm, "SENT", 10)
+    joined = classlm.fit(docs, clustered=22, classes=6)
+    assert len(joined.frequent) <= 11 and np.allclose(joined.transitions, model.transitions)
+    assert all(math.isclose(r.score, want[r.doc_id], rel_tol=1e-9) for r in classlm.score(docs, joined).collect())
+
+
 def test_toxicity(spark):
     rng = random.Random(2)
     toxic = [k % 3 == 0 for k in range(240)]
