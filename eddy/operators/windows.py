@@ -7,7 +7,8 @@ Design notes for large inputs:
   per-pane partial counts are expanded into the ``size / slide`` windows that
   contain them.  The expansion therefore multiplies the number of (key, pane)
   groups, not the number of input rows, and the per-pane count is a partial
-  aggregation that Spark combines map-side before the shuffle.
+  aggregation that Spark combines map-side before the shuffle.  Neighbouring
+  panes of a key are brought together first, so the expansion stays in its task.
 * Session windows are built in two levels so a hot key does not put all its
   rows into one task: sessions are first cut inside (key, time bucket) groups,
   then the few local sessions of each key are merged across bucket borders.
@@ -21,9 +22,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eddy.functions.time import epoch_us, from_us, micros
+from eddy.operators.running import tasks_for
 
 Duration = str | int | timedelta
 
+#: Window sizes of neighbouring windows that one task counts for a key.
+SPAN = 8
+
 
 def _cols(keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -65,7 +70,7 @@ def sliding_count(df: DataFrame, keys, ts: str, size: Duration, slide: Duration)
             .agg(F.count(F.lit(1)).alias("cnt"))
             .select(*k, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cnt")
         )
-    return windows_from_panes(pane_counts(df, k, ts, slide), k, size, slide)
+    return windows_from_panes(pane_counts(df, k, ts, slide), k, size, slide, rows=df.count())
 
 
 def pane_counts(df: DataFrame, keys, ts: str, slide: Duration, name: str = "_n") -> DataFrame:
@@ -76,16 +81,28 @@ def pane_counts(df: DataFrame, keys, ts: str, slide: Duration, name: str = "_n")
         F.count(F.lit(1)).alias(name))
 
 
-def windows_from_panes(panes: DataFrame, keys, size: Duration, slide: Duration, n: str = "_n") -> DataFrame:
+def windows_from_panes(panes: DataFrame, keys, size: Duration, slide: Duration, n: str = "_n", rows: int | None = None) -> DataFrame:
     """Sum pane counts (``pane_counts``, possibly several partials per pane) into the
-    ``size / slide`` windows that hold each pane: ``keys..., window_start, window_end, cnt``."""
+    ``size / slide`` windows that hold each pane: ``keys..., window_start, window_end, cnt``.
+
+    With ``rows``, the most panes there can be, panes are shuffled instead of their
+    windows, into tasks of a fixed number of windows.
+    """
     k = _cols(keys)
     size_us, slide_us = micros(size), micros(slide)
     if size_us % slide_us:
         raise ValueError("size must be a multiple of slide")
     per = size_us // slide_us
-    expanded = panes.select(*k, F.explode(F.sequence(F.col("_pane") - F.lit(per - 1), F.col("_pane"))).alias("_w"), n)
-    counts = expanded.groupBy(*k, "_w").agg(F.sum(n).cast("long").alias("cnt"))
+    first, last, together = F.col("_pane") - F.lit(per - 1), F.col("_pane"), []
+    if rows is not None:
+        width, together = F.lit(SPAN * per), ["_span"]
+        span = [F.floor(w / width).cast("long") for w in (first, last)]
+        panes = panes.select(*k, "_pane", n, F.explode(F.sequence(*span)).alias("_span"))
+        tasks = tasks_for(rows * per)
+        panes = panes.repartition(*([tasks] if tasks else []), *k, "_span")
+        first, last = F.greatest(first, F.col("_span") * width), F.least(last, (F.col("_span") + 1) * width - 1)
+    expanded = panes.select(*k, *together, F.explode(F.sequence(first, last)).alias("_w"), n)
+    counts = expanded.groupBy(*k, *together, "_w").agg(F.sum(n).cast("long").alias("cnt"))
     start = F.col("_w") * F.lit(slide_us)
     return counts.select(
         *k, from_us(start).alias("window_start"), from_us(start + F.lit(size_us)).alias("window_end"), "cnt"

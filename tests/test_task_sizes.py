@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from eddy.operators import aggregates, graph, lateness, running
+from eddy.operators import aggregates, graph, lateness, running, windows
 from eddy.plans import analysis
 from eddy.streaming import jobs
 
@@ -45,6 +45,15 @@ def test_counts_with_grace(arrivals):
     assert plan.count(f", {ROWS // TASK}), REPARTITION_BY_NUM") == 2  # for the watermark, and for the windows
 
 
+def test_sliding_windows(arrivals):
+    counts = windows.sliding_count(arrivals, "product_id", "ts", "1 minute", "5 seconds")
+    assert counts.rdd.getNumPartitions() == 12 * ROWS // TASK
+    # panes are shuffled, and their windows stay where they are made
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("Generate explode")]
+    assert counts.agg(F.sum("cnt")).first()[0] == 12 * ROWS
+
+
 def test_few_keys(arrivals):
     sums = aggregates.running_sum(arrivals, F.col("seq") % 3, "seq", "seq")
     assert sums.rdd.getNumPartitions() == ROWS // TASK
