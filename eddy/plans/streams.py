@@ -16,6 +16,7 @@ from eddy.functions.time import epoch_us, micros
 from eddy.operators.joins import as_of_filter
 from eddy.operators.patterns import deadlines
 from eddy.operators.ranking import top_n_by_count
+from eddy.operators.running import tasks_for
 from eddy.operators.reconcile import reconcile
 from eddy.operators.transforms import tokenize
 from eddy.operators.windows import gapped_count, tumbling_count
@@ -176,7 +177,8 @@ def stream_as_view(spark: SparkSession, folder: str, view: str | None = None) ->
 
 
 # Views are counted per 5-minute pane in each micro-batch; only these pane counts are committed, and
-# they are expanded into the 12 hopping windows holding each pane when windows are read.
+# they are expanded into the 12 hopping windows holding each pane when windows are read.  A product's panes
+# of 8 hours meet in one task first, so that panes are shuffled and not their windows.
 PANE_COUNTS_SQL = """
 SELECT product_id, CAST(floor(unix_micros(ts) / 300000000) AS BIGINT) AS pane, count(*) AS n
 FROM {view} WHERE type = 'pv' GROUP BY 1, 2
@@ -185,10 +187,19 @@ FROM {view} WHERE type = 'pv' GROUP BY 1, 2
 HOP_FROM_PANES_SQL = """
 SELECT product_id, CAST(sum(n) AS BIGINT) AS cnt, timestamp_micros(w * 300000000) AS window_start,
        timestamp_micros(w * 300000000 + 3600000000) AS window_end
-FROM {panes} LATERAL VIEW explode(sequence(pane - 11, pane)) t AS w
-GROUP BY product_id, w
+FROM (SELECT /*+ REPARTITION({tasks}product_id, span) */ product_id, pane, n, span
+      FROM {panes} LATERAL VIEW explode(sequence(floor((pane - 11) / 96), floor(pane / 96))) s AS span)
+LATERAL VIEW explode(sequence(greatest(pane - 11, span * 96), least(pane, span * 96 + 95))) t AS w
+GROUP BY product_id, span, w
 """
 
+
+def hop_counts(spark: SparkSession, panes: str) -> DataFrame:
+    """Views per product and hopping window, from a view of pane counts."""
+    tasks = tasks_for(12 * spark.table(panes).count())
+    return spark.sql(HOP_FROM_PANES_SQL.format(panes=panes, tasks=f"{tasks}, " if tasks else ""))
+
+
 PANE_SCHEMA = "product_id long, pane long, n long"
 
 
@@ -200,7 +211,7 @@ def sql_hop_view_counts(spark: SparkSession, folder: str) -> DataFrame:
     await_done(jobs.sql_partials(stream, view, PANE_COUNTS_SQL.format(view=view), out, ck))
     panes = _view_name(out, "behavior_pane_counts")
     read_log(spark, f"{out}/partials", PANE_SCHEMA).createOrReplaceTempView(panes)
-    return spark.sql(HOP_FROM_PANES_SQL.format(panes=panes)).select(
+    return hop_counts(spark, panes).select(
         "product_id", "cnt", "window_start", "window_end")
 
 
@@ -249,7 +260,7 @@ def run_sql_top(spark: SparkSession, stream: DataFrame, trigger: str | None = No
             earlier = read_log(s, f"{out}/partials", PANE_SCHEMA).where(F.col("batch_id") < bid).drop("batch_id")
             needed = earlier.join(panes, "pane", "left_semi").unionByName(part)
             needed.createOrReplaceTempView(f"{view}_panes_{bid}")
-            totals = s.sql(HOP_FROM_PANES_SQL.format(panes=f"{view}_panes_{bid}")).join(
+            totals = hop_counts(s, f"{view}_panes_{bid}").join(
                 windows.select(F.timestamp_micros(F.col("w") * F.lit(300000000)).alias("window_start")), "window_start",
                 "left_semi")
             totals.createOrReplaceTempView(f"{view}_counts_{bid}")

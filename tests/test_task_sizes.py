@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eddy.operators import aggregates, graph, lateness, running, windows
-from eddy.plans import analysis
+from eddy.plans import analysis, streams
 from eddy.streaming import jobs
 
 ROWS, TASK = 12_000, 1_000
@@ -54,6 +54,16 @@ def test_sliding_windows(arrivals):
     assert counts.agg(F.sum("cnt")).first()[0] == 12 * ROWS
 
 
+def test_windows_in_sql(arrivals, spark):
+    panes = windows.pane_counts(arrivals, "product_id", "ts", "5 minutes", "n").withColumnRenamed("_pane", "pane")
+    panes.createOrReplaceTempView("panes_of_arrivals")
+    counts = streams.hop_counts(spark, "panes_of_arrivals")
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("Generate explode")]
+    want = windows.sliding_count(arrivals, "product_id", "ts", "1 hour", "5 minutes").select(counts.columns)
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_few_keys(arrivals):
     sums = aggregates.running_sum(arrivals, F.col("seq") % 3, "seq", "seq")
     assert sums.rdd.getNumPartitions() == ROWS // TASK
