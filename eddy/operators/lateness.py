@@ -45,7 +45,10 @@ def window_late_split(df: DataFrame, key: str, size="5 seconds", ts: str = "ts",
     d = with_tumbling_window(with_arrival_watermark(df, ts, order, delay, bucket_width, "_wm"), ts, size)
     closed = F.col("_wm").isNotNull() & (epoch_us("window_end") - F.lit(1000) <= epoch_us("_wm"))
     d = d.withColumn("_closed", closed)
-    counts = d.where(~F.col("_closed")).groupBy(key, "window_start", "window_end").agg(F.count(F.lit(1)).alias("cnt"))
+    kept, tasks = d.where(~F.col("_closed")), tasks_for(df.count())
+    if tasks:
+        kept = kept.repartition(tasks, key, "window_start")
+    counts = kept.groupBy(key, "window_start", "window_end").agg(F.count(F.lit(1)).alias("cnt"))
     diverted = d.where(F.col("_closed")).drop("_closed", "_wm", "window_start", "window_end")
     return counts, diverted
 

@@ -34,6 +34,12 @@ def test_rows_of_closed_windows(arrivals):
     assert counts.agg(F.sum("cnt")).first()[0] + diverted.count() == ROWS
 
 
+def test_counts_of_open_windows(arrivals):
+    counts, _ = lateness.window_late_split(arrivals, "product_id")
+    assert counts.rdd.getNumPartitions() == ROWS // TASK
+    assert counts.count() == counts.select("product_id", "window_start").distinct().count() > 0
+
+
 def test_watermarks(arrivals):
     marked = lateness.with_arrival_watermark(arrivals, delay="5 seconds")
     assert marked.rdd.getNumPartitions() == ROWS // TASK and marked.where("wm is null").count() == 1
