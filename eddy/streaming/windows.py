csv_sliding_view_counts: count completed windows without joins

Symptom: csv_sliding_view_counts spilled 2,198 MB (137 MB on disk) over 810,000 landed lines with a 3 GB heap.
Evidence: Every pane was expanded into its 12 windows and these into 12 panes again, to join back to the panes they came from; reading the result then sorted all windows by version.
Fix: Windows that time completes are counted straight from their panes and logged once. Only complete windows that a late row changes are looked up by joins and have versions to compare.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2362 -> 523 s, shuffle 5.67 -> 0.10 GB, spill 1.50 -> 0.00 GB, read 0.51 -> 0.45 GB, longest task 79 -> 8 s, peak JVM execution memory of a task 2517 -> 101 MB; at 6 GB of input CPU 11295 -> 1512 s, shuffle 38.17 -> 0.61 GB, spill 15.30 -> 0.00 GB, read 3.51 -> 2.73 GB, longest task 55 -> 19 s, peak JVM execution memory of a task 1644 -> 201 MB; with hot keys, at 1 GB of input CPU 1960 -> 480 s, shuffle 5.67 -> 0.10 GB, spill 1.50 -> 0.00 GB, read 0.51 -> 0.45 GB, longest task 63 -> 9 s, peak JVM execution memory of a task 2517 -> 101 MB.

@@ -1,11 +1,12 @@
 """Window results kept current while a stream runs.
 
 Rows are counted per pane (one slide of a window), and only these counts are logged.
-Each micro-batch then works out the windows it must publish: those that time has just
-completed, and complete ones that a late row changes.  They are written whole as a
-newer version, which replaces the one before, so a late row corrects what was
-published and a replayed batch overwrites its own parts.  Windows that are complete
-and unchanged are never read again.
+Each micro-batch then works out the windows it must publish.  Those that time has just
+completed go to ``completed``, each window once.  Complete ones that a late row changes
+go to ``windows``, written whole as a newer version, which replaces the one before.  So a
+late row corrects what was published, a replayed batch overwrites its own parts, and only
+corrected windows have versions to compare.  Windows that are complete and unchanged are
+never read again.
 """
 
 from __future__ import annotations
@@ -67,8 +68,13 @@ class WindowTable:
             mark = lambda b: read_log(spark, f"{out}/marks", "last_us long").where(F.col("batch_id") == b).select("last_us")
             last = lambda b: (mark(b).first() or [None])[0]
             marks = lambda: batch.select(F.max(epoch_us("ts")).alias("last_us")).unionByName(mark(bid - 1)).agg(F.max("last_us").alias("last_us"))
-            return {**{name: make(batch) for name, make in (aside or {}).items()}, "panes": pane_counts(rows(batch), self.name, "ts", self.slide),
-                    "marks": marks, "windows": lambda: self._due(self._panes(spark, out).where(F.col("batch_id") <= bid), bid, last)}
+            log = lambda: self._panes(spark, out).where(F.col("batch_id") <= bid)
+            until = lambda b: self.complete_until(last(b))
+            parts = {name: make(batch) for name, make in (aside or {}).items()}
+            parts |= {"panes": pane_counts(rows(batch), self.name, "ts", self.slide), "marks": marks}
+            if self.delay is not None:
+                parts["completed"] = lambda: self._between(log(), until(bid - 1), until(bid))
+            return parts | {"windows": lambda: self._changed(log(), bid, until)}
 
         w = stream.writeStream.foreachBatch(BatchLog(out, derive)).option("checkpointLocation", checkpoint)
         return with_trigger(w, trigger).start()
@@ -80,25 +86,35 @@ class WindowTable:
         within = F.explode(F.sequence(F.col("_pane") - F.lit(self.per - 1), F.col("_pane"))).alias("_w")
         return panes.select(*self.group[:-1], within)
 
-    def _due(self, log: DataFrame, bid: int, last: Callable[[int], int | None]) -> DataFrame:
-        """Results of the windows that batch ``bid`` completes, and of complete ones it changes."""
-        due = self._windows_of(log.where(F.col("batch_id") == bid))
+    def _between(self, log: DataFrame, after: int | None, until: int | None) -> DataFrame:
+        """Results of all windows later than ``after``, up to ``until``; ``None`` sets no bound."""
+        start = lambda w: from_us(F.lit(w * micros(self.slide)))
+        near, within = log.where(F.lit(after is None or after != until)), F.lit(True)
+        if not self.publish:
+            near = near.where(F.col(self.name).isNotNull())
+        if after is not None:
+            near, within = near.where(F.col("_pane") > after), F.col("window_start") > start(after)
+        if until is not None:
+            near, within = near.where(F.col("_pane") < until + self.per), within & (F.col("window_start") <= start(until))
+        return self._published(windows_from_panes(near, self.name, self.size, self.slide).where(within))
+
+    def _changed(self, log: DataFrame, bid: int, until: Callable[[int], int | None]) -> DataFrame:
+        """Results of the windows with rows in batch ``bid``; with a ``delay``, of those complete before it."""
+        panes = log.where(F.col("batch_id") == bid)
+        due = self._windows_of(panes)
         if self.delay is not None:
-            was, now = self.complete_until(last(bid - 1)), self.complete_until(last(bid))
-            due = due.where(F.lit(False) if now is None else F.col("_w") <= now)
-            if now is not None and (was is None or now > was):
-                fresh = F.col("_w") <= now if was is None else F.col("_w").between(was + 1, now)
-                near = F.col("_pane") < now + self.per if was is None else F.col("_pane").between(was + 1, now + self.per - 1)
-                due = due.unionByName(self._windows_of(log.where(near)).where(fresh))
-        return self._results(log, due.distinct())
-
-    def _results(self, log: DataFrame, due: DataFrame) -> DataFrame:
+            was = until(bid - 1)
+            late = F.lit(False) if was is None else F.col("_pane") < was + self.per
+            due = self._windows_of(panes.where(late)).where(F.col("_w") <= F.lit(was))
+        due = due.distinct()
         first, last = due.agg(F.min("_w"), F.max("_w")).first()
         near = log.where(F.col("_pane").between(first, last + self.per - 1) if first is not None else F.lit(False))
         held = due.select(*self.group[:-1], F.explode(F.sequence(F.col("_w"), F.col("_w") + F.lit(self.per - 1))).alias("_pane")).distinct()
         near = near.join(held, [*self.group[:-1], "_pane"], "left_semi")
         wanted = due.withColumn("window_start", from_us(F.col("_w") * F.lit(micros(self.slide)))).drop("_w")
-        counts = windows_from_panes(near, self.name, self.size, self.slide).join(wanted, self.group, "left_semi")
+        return self._published(windows_from_panes(near, self.name, self.size, self.slide).join(wanted, self.group, "left_semi"))
+
+    def _published(self, counts: DataFrame) -> DataFrame:
         counts = counts.select(self.name, "window_start", "window_end", "cnt")
         return self.publish(counts) if self.publish else counts
 
@@ -108,10 +124,11 @@ class WindowTable:
         written = read_log(spark, f"{out}/windows", schema)
         newest = F.max("batch_id").over(Window.partitionBy(*self.group))
         found = written.withColumn("_newest", newest).where("batch_id = _newest").drop("batch_id", "_newest")
-        if not ended or self.delay is None:
+        if self.delay is None:
+            return found
+        completed = read_log(spark, f"{out}/completed", schema).drop("batch_id")
+        found = completed.join(written.select(*self.group), self.group, "left_anti").select(found.columns).unionByName(found)
+        if not ended:
             return found
         until = self.complete_until(read_log(spark, f"{out}/marks", "last_us long").agg(F.max("last_us")).first()[0])
-        panes = self._panes(spark, out)
-        open_windows = self._windows_of(panes if until is None else panes.where(F.col("_pane") > until))
-        rest = open_windows if until is None else open_windows.where(F.col("_w") > until)
-        return found.unionByName(self._results(panes, rest.distinct()).select(found.columns))
+        return found.unionByName(self._between(self._panes(spark, out), until, None).select(found.columns))

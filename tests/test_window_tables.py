@@ -13,6 +13,8 @@ from eddy.plans import streams
 from eddy.session import work_path
 from eddy.sources.landing import classify_behavior, classify_keyed
 from eddy.sources.tables import schema_of
+from eddy.streaming.runner import read_log
+from eddy.streaming.windows import WindowTable
 
 START = dt.datetime(2026, 3, 2)
 
@@ -74,3 +76,24 @@ def test_line_windows_over_restarts(spark, job):
             want = top_n_by_count(want, ["window_start"], "product_id", 3)
         assert spark_rows(table.result(spark, out, ended=True).select(want.columns)) == spark_rows(want)
         assert spark.read.parquet(f"{out}/quarantine").count() == classify(lines).where("NOT valid").count() > 0
+
+
+def test_only_corrected_windows_have_versions(spark):
+    views = lambda start, *minutes: [("landing/behavior/a.csv", start + k, f"u,7,1,pv,{1772409600 + 60 * m}") for k, m in enumerate(minutes)]
+    broken = [("landing/behavior/a.csv", 0, "broken")]
+    run = lambda *a: streams.run_csv_windows(streams.CSV_VIEW_COUNTS, *a)
+    versions, found = [], []
+    for out, *_ in in_pieces(spark, "landing_lines", [broken, views(1, 0, 200), views(3, 400), views(4, 2)], run):
+        versions.append(read_log(spark, f"{out}/windows", "product_id string, window_start timestamp, cnt long").count())
+        found.append(streams.CSV_VIEW_COUNTS.result(spark, out).agg(F.count("*"), F.sum("cnt")).first())
+    assert versions == [0, 0, 0, 12]  # only the last view came after its windows were complete
+    assert [tuple(f) for f in found] == [(0, None), (12, 12), (24, 24), (24, 36)]
+
+
+@pytest.mark.parametrize("publish, kept", [(None, 1), (lambda counts: counts, 2)])
+def test_rows_without_a_key(spark, publish, kept):
+    """Counts of one key need the key; where keys are compared, rows without one form their own group."""
+    table = WindowTable("product_id long", "1 hour", "1 hour", "5 seconds", publish)
+    rows = [(k, 1, key, None, "pv", at(seconds)) for k, (key, seconds) in enumerate([(None, 0), (7, 0), (None, 9000), (7, 9000)])]
+    for out, *_ in in_pieces(spark, "user_behavior", [rows], table.run):
+        assert table.result(spark, out).count() == kept and table.result(spark, out, ended=True).count() == 2 * kept
