streaming_hot_items_top_n: shuffle panes instead of their windows

Symptom: streaming_hot_items_top_n spilled 3,364 MB (245 MB on disk) over 4.9 million behaviour rows with a 3 GB heap.
Evidence: Each pane became 12 windows before the shuffle; the two stages on either side of it did all the spilling, in 6 and 10 tasks that grow with the input.
Fix: Neighbouring panes of a product are shuffled into tasks of a fixed number of windows, and their windows are counted there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1659 -> 706 s, shuffle 2.92 -> 0.58 GB, spill 1.44 -> 0.00 GB, read 1.28 -> 1.20 GB, longest task 40 -> 8 s, peak JVM execution memory of a task 1074 -> 201 MB; at 6 GB of input CPU 7191 -> 3025 s, shuffle 17.42 -> 3.61 GB, spill 11.21 -> 0.00 GB, read 7.59 -> 7.13 GB, longest task 200 -> 12 s, peak JVM execution memory of a task 2986 -> 671 MB; with hot keys, at 1 GB of input CPU 1172 -> 682 s, shuffle 2.47 -> 0.49 GB, spill 1.20 -> 0.00 GB, read 1.19 -> 1.11 GB, longest task 26 -> 7 s, peak JVM execution memory of a task 1174 -> 168 MB.

@@ -96,7 +96,8 @@ class WindowTable:
             near, within = near.where(F.col("_pane") > after), F.col("window_start") > start(after)
         if until is not None:
             near, within = near.where(F.col("_pane") < until + self.per), within & (F.col("window_start") <= start(until))
-        return self._published(windows_from_panes(near, self.name, self.size, self.slide).where(within))
+        counts = windows_from_panes(near, self.name, self.size, self.slide, rows=near.count())
+        return self._published(counts.where(within))
 
     def _changed(self, log: DataFrame, bid: int, until: Callable[[int], int | None]) -> DataFrame:
         """Results of the windows with rows in batch ``bid``; with a ``delay``, of those complete before it."""

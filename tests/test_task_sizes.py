@@ -1,11 +1,13 @@
 """Larger tables are shared by more tasks, with the same results."""
 
 import pytest
+from oracle import spark_rows
 from pyspark.sql import functions as F
 
 from eddy.operators import aggregates, graph, lateness, running, windows
 from eddy.plans import analysis, streams
 from eddy.streaming import jobs
+from eddy.streaming.windows import WindowTable
 
 ROWS, TASK = 12_000, 1_000
 
@@ -70,6 +72,17 @@ def test_windows_in_sql(arrivals, spark):
     assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_windows_of_a_stream(arrivals, spark, tmp_path):
+    table = WindowTable("product_id long", "1 minute", "5 seconds", "1 hour")
+    arrivals.write.parquet(f"{tmp_path}/in")
+    stream = spark.readStream.schema(arrivals.schema).parquet(f"{tmp_path}/in")
+    table.run(stream, f"{tmp_path}/out", f"{tmp_path}/ck").awaitTermination(120)
+    files = list(tmp_path.glob("out/completed/batch_id=0/*.parquet"))  # one for each task with rows
+    assert len(files) > ROWS // TASK
+    want = windows.sliding_count(arrivals, "product_id", "ts", "1 minute", "5 seconds")
+    assert spark_rows(table.result(spark, f"{tmp_path}/out", ended=True).select(want.columns)) == spark_rows(want)
+
+
 def test_few_keys(arrivals):
     sums = aggregates.running_sum(arrivals, F.col("seq") % 3, "seq", "seq")
     assert sums.rdd.getNumPartitions() == ROWS // TASK
