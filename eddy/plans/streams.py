@@ -265,7 +265,7 @@ def run_sql_top(spark: SparkSession, stream: DataFrame, trigger: str | None = No
                 "left_semi")
             totals.createOrReplaceTempView(f"{view}_counts_{bid}")
             new = s.sql(TOP_ROWS_SQL.format(counts=f"{view}_counts_{bid}"))
-            touched = new.select("window_end").distinct()
+            touched = windows.select(F.timestamp_micros((F.col("w") + F.lit(12)) * F.lit(300000000)).alias("window_end"))
             prev_log = read_log(s, f"{out}/changelog", log_schema).where(F.col("batch_id") < bid)
             prev = jobs.applied_changelog(prev_log, keys, values).join(touched, "window_end", "left_semi")
             return jobs.changelog_from_snapshots(prev, new, keys, values)

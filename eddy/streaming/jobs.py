@@ -147,17 +147,18 @@ def late_split_stream(rows: DataFrame, out: str, checkpoint: str, ts: str = "ts"
 
 def changelog_from_snapshots(prev: DataFrame, new: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """Changelog rows turning ``prev`` images into ``new`` ones: ``+I`` for a new key,
-    ``-U``/``+U`` for a changed one, ``-D`` for a key that disappeared."""
+    ``-U``/``+U`` for a changed one, ``-D`` for a key that disappeared.
+
+    Each snapshot is read once: a branch for every kind of change would compute both anew."""
     p = prev.select(*keys, *[F.col(v).alias(f"_p_{v}") for v in values], F.lit(True).alias("_had"))
     j = new.withColumn("_has", F.lit(True)).join(p, keys, "full_outer")
     changed = F.lit(False)
     for v in values:
         changed = changed | ~F.col(v).eqNullSafe(F.col(f"_p_{v}"))
-    ins = j.where(F.col("_had").isNull()).select(F.lit("+I").alias("op"), *keys, *values)
-    before = j.where(F.col("_had") & F.col("_has") & changed).select(F.lit("-U").alias("op"), *keys, *[F.col(f"_p_{v}").alias(v) for v in values])
-    after = j.where(F.col("_had") & F.col("_has") & changed).select(F.lit("+U").alias("op"), *keys, *values)
-    gone = j.where(F.col("_has").isNull()).select(F.lit("-D").alias("op"), *keys, *[F.col(f"_p_{v}").alias(v) for v in values])
-    return ins.unionByName(before).unionByName(after).unionByName(gone)
+    ops = (F.when(F.col("_had").isNull(), F.array(F.lit("+I"))).when(F.col("_has").isNull(), F.array(F.lit("-D")))
+           .when(changed, F.array(F.lit("-U"), F.lit("+U"))))
+    image = lambda v: F.when(F.col("op").isin("-U", "-D"), F.col(f"_p_{v}")).otherwise(F.col(v)).alias(v)
+    return j.select("*", F.explode(ops).alias("op")).select("op", *keys, *map(image, values))
 
 
 def count_changelog(stream: DataFrame, key: str, order: str, out: str, checkpoint: str,

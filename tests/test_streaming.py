@@ -12,6 +12,7 @@ from eddy.plans import streams
 from eddy.plans.alerts import failed_again
 from eddy.session import work_path
 from eddy.sources.tables import schema_of
+from eddy.streaming import jobs
 from eddy.streaming.upsert import UpsertByKey
 
 
@@ -242,6 +243,30 @@ def test_sql_top_changelog_across_batches(spark):
     assert got == want
 
 
+def test_sql_top_counts_the_windows_of_a_batch_once(spark, monkeypatch):
+    plans, real = [], jobs.changelog_from_snapshots
+
+    def watched(*given):
+        found = real(*given)
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    monkeypatch.setattr(jobs, "changelog_from_snapshots", watched)
+    folder = work_path(spark, "in_top_once")
+    land(spark, folder, "user_behavior", [[(0, 1, 7, 4, "pv", ts(10))], [(1, 1, 8, 4, "pv", ts(20))]])
+    streams.run_sql_top(spark, stream_of(spark, folder, "user_behavior"))
+    assert [plan.count("Generate explode(sequence(greatest(") for plan in plans] == [1] * len(plans) and plans
+
+
+def test_changelog_of_every_kind_of_change(spark):
+    prev = spark.createDataFrame([("kept", 1, None), ("changed", 1, 5), ("emptied", 1, 5), ("gone", 1, None), (None, 1, 5)], "k string, a int, b int")
+    new = spark.createDataFrame([("kept", 1, None), ("changed", 2, 5), ("emptied", 1, None), ("added", None, 3), (None, 1, 5)], "k string, a int, b int")
+    found = jobs.changelog_from_snapshots(prev, new, ["k"], ["a", "b"])
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted([
+        ("-U", "changed", 1, 5), ("+U", "changed", 2, 5), ("-U", "emptied", 1, 5), ("+U", "emptied", 1, None),
+        ("-D", "gone", 1, None), ("+I", "added", None, 3), ("-D", None, 1, 5), ("+I", None, 1, 5)], key=repr)
+
+
 def test_interval_join_restart_neither_loses_nor_repeats_pairs(spark):
     from eddy.operators.joins import interval_join
 
